@@ -1,42 +1,65 @@
-"""Dense-vector arithmetic on array columns, kept inside Spark SQL."""
+"""Dense-vector arithmetic on array columns.
+
+Dot products are written as flat sums of element products when the length
+is known, so they stay inside whole-stage code generation.  Nearest-centre
+search compares every point with every centre; higher-order SQL lambdas run
+interpreted and are two orders of magnitude slower for it, so it is an
+Arrow-batched pandas UDF doing the arithmetic in numpy, with the (small,
+checked) centre matrix captured in the closure.
+"""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Bound on batch rows x centres x dimensions held at once while comparing.
+_CHUNK_CELLS = 4_000_000
 
-def dot(a: Column, b: Column) -> Column:
-    """Dot product of two equal-length numeric arrays, summed in double."""
-    return F.aggregate(
-        F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")),
-        F.lit(0.0).cast("double"),
-        lambda acc, v: acc + v,
-    )
 
+def dot(a: Column, b: Column, size: int | None = None) -> Column:
+    """Dot product of two numeric arrays, summed in double.
 
-def squared_distance(a: Column, b: Column) -> Column:
+    With ``size`` the sum is a flat expression over elements 0..size-1 (code
+    generated); without it a zip/aggregate over whatever length the arrays have.
+    """
+    if size is not None:
+        terms = [a[j].cast("double") * b[j].cast("double") for j in range(size)]
+        total = terms[0]
+        for t in terms[1:]:
+            total = total + t
+        return total
     return F.aggregate(
-        F.zip_with(a, b, lambda x, y: (x.cast("double") - y.cast("double")) * (x.cast("double") - y.cast("double"))),
+        F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")),
         F.lit(0.0).cast("double"),
         lambda acc, v: acc + v,
     )
 
 
-def literal_matrix(rows) -> Column:
-    """A small matrix (list of float lists) as an array<array<double>> literal."""
-    return F.array(*[F.array(*[F.lit(float(v)) for v in row]) for row in rows])
-
-
-def nearest_index(features: Column, centres, tolerance: float = 0.0) -> Column:
+def nearest_centre(features: Column | str, centres, tolerance: float = 0.0) -> Column:
     """0-based index of the nearest centre by Euclidean distance.
 
-    ``centres`` is a small driver-side list of vectors, inlined as a literal so
-    the assignment is a projection rather than a join.  Distances within
-    ``tolerance`` of the minimum count as equal and the lowest index wins.
+    Distances within ``tolerance`` of the minimum count as equal and the
+    lowest index wins.
     """
-    mat = literal_matrix(centres)
-    dists = F.transform(mat, lambda c: F.sqrt(squared_distance(features, c)))
-    best = F.array_min(dists)
-    hit = F.transform(dists, lambda d: d <= best + F.lit(float(tolerance)))
-    return (F.array_position(hit, True) - 1).cast("int")
+    mat = np.asarray(centres, dtype=float)
+    k, dim = mat.shape
+    tol = float(tolerance)
+
+    @F.pandas_udf("int")
+    def nearest(vectors: pd.Series) -> pd.Series:
+        if len(vectors) == 0:
+            return pd.Series([], dtype="int32")
+        x = np.stack(vectors.to_numpy()).astype(float)
+        step = max(1, _CHUNK_CELLS // max(1, len(x) * dim))
+        dist = np.empty((len(x), k))
+        for lo in range(0, k, step):
+            diff = x[:, None, :] - mat[None, lo:lo + step, :]
+            dist[:, lo:lo + step] = np.sqrt((diff * diff).sum(axis=2))
+        best = dist.min(axis=1, keepdims=True)
+        return pd.Series((dist <= best + tol).argmax(axis=1).astype("int32"))
+
+    col = F.col(features) if isinstance(features, str) else features
+    return nearest(col.cast("array<double>"))

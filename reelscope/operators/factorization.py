@@ -72,7 +72,7 @@ def item_factors(model: ALSModel) -> DataFrame:
 
 
 def score_pairs(pairs: DataFrame, users: DataFrame, items: DataFrame,
-                out: str = "prediction", out_type: str = "double") -> DataFrame:
+                out: str = "prediction", out_type: str = "double", rank: int | None = None) -> DataFrame:
     """Dot product of the user and item factors for each pair; pairs lacking either drop out.
 
     ``users`` is (user_id, features), ``items`` is (item_id, features).  The
@@ -81,12 +81,12 @@ def score_pairs(pairs: DataFrame, users: DataFrame, items: DataFrame,
     u = users.select("user_id", F.col("features").alias("_uf"))
     i = items.select("item_id", F.col("features").alias("_if"))
     scored = pairs.join(u, ["user_id"], "inner").join(i, ["item_id"], "inner")
-    return scored.withColumn(out, dot(F.col("_uf"), F.col("_if")).cast(out_type)).drop("_uf", "_if")
+    return scored.withColumn(out, dot(F.col("_uf"), F.col("_if"), rank).cast(out_type)).drop("_uf", "_if")
 
 
 def predict(model: ALSModel, rows: DataFrame) -> DataFrame:
     """Score rows with a fitted model; rows with an unseen user or item drop out."""
-    scored = score_pairs(rows, user_factors(model), item_factors(model), out_type="float")
+    scored = score_pairs(rows, user_factors(model), item_factors(model), out_type="float", rank=model.rank)
     return scored.select(*rows.columns, "prediction")
 
 

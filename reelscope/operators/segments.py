@@ -2,7 +2,7 @@
 
 Cluster labels are arbitrary, so sizes are always reported by size rank
 (descending size, ties to the lower cluster_id).  Assignment to the nearest
-centre is a projection with the centres inlined as a literal, never a join;
+centre is a projection (the centres travel with the task, never a join);
 the number of centres is small and checked.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from reelscope.functions.vectors import nearest_index
+from reelscope.functions.vectors import nearest_centre
 
 MAX_INLINE_CENTRES = 10_000
 
@@ -51,7 +51,7 @@ def collect_centres(centres: DataFrame, id_col: str = "cluster_id", vec_col: str
 def assign_nearest(points: DataFrame, centres: list[list[float]], id_col: str = "user_id",
                    features: str = "features", tolerance: float = 0.0) -> DataFrame:
     """id and cluster_id of the nearest centre, ties to the lower cluster id."""
-    return points.select(id_col, nearest_index(F.col(features), centres, tolerance).alias("cluster_id"))
+    return points.select(id_col, nearest_centre(F.col(features), centres, tolerance).alias("cluster_id"))
 
 
 def lloyd(points: DataFrame, initial_centres: list[list[float]], id_col: str = "user_id",
@@ -70,10 +70,10 @@ def lloyd(points: DataFrame, initial_centres: list[list[float]], id_col: str = "
     assigned = None
     pts = points.select(id_col, F.col(features).cast("array<double>").alias("_f"))
     for _ in range(max_iter):
-        label = nearest_index(F.col("_f"), centres, tolerance)
+        label = nearest_centre(F.col("_f"), centres, tolerance)
         cols = [id_col, "_f", label.alias("cluster_id")]
         if previous is not None:
-            cols.append(nearest_index(F.col("_f"), previous, tolerance).alias("_prev"))
+            cols.append(nearest_centre(F.col("_f"), previous, tolerance).alias("_prev"))
         assigned = pts.select(*cols)
         changed = (F.sum(F.when(F.col("_prev") != F.col("cluster_id"), 1).otherwise(0))
                    if previous is not None else F.lit(None))
@@ -87,7 +87,7 @@ def lloyd(points: DataFrame, initial_centres: list[list[float]], id_col: str = "
         for r in stats:
             new[int(r["cluster_id"])] = [float(r[f"m{j}"]) for j in range(dim)]
         previous, centres = centres, new
-    final = pts.select(id_col, nearest_index(F.col("_f"), previous if previous is not None else centres,
+    final = pts.select(id_col, nearest_centre(F.col("_f"), previous if previous is not None else centres,
                                              tolerance).alias("cluster_id"))
     return centres, final
 

@@ -206,9 +206,9 @@ checks AS (
   UNION ALL SELECT 'no_genre_marker', count(*) FILTER (WHERE genres = '(no genre)') FROM m
   UNION ALL SELECT 'repeated_genre', count(*) FILTER (WHERE len(list_distinct(g)) < len(g)) FROM m
   UNION ALL SELECT 'blank_in_genre', count(*) FILTER (
-    WHERE len(list_filter(g, x -> regexp_matches(x, '^ | $'))) > 0) FROM m
+    WHERE len(list_filter(g, lambda x: regexp_matches(x, '^ | $'))) > 0) FROM m
   UNION ALL SELECT 'not_title_case', count(*) FILTER (
-    WHERE len(list_filter(g, x -> regexp_matches(x, '^\\p{Ll}'))) > 0) FROM m
+    WHERE len(list_filter(g, lambda x: regexp_matches(x, '^\\p{Ll}'))) > 0) FROM m
   UNION ALL SELECT 'title_blank_edges', count(*) FILTER (WHERE regexp_matches(title, '^ | $')) FROM m
   UNION ALL SELECT 'title_over_120', count(*) FILTER (WHERE length(title) > 120) FROM m
   UNION ALL SELECT 'title_no_year', count(*) FILTER (
