@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from reelscope.session import ship_with_tasks
 
 # Bound on batch rows x centres x dimensions held at once while comparing.
 _CHUNK_CELLS = 4_000_000
@@ -63,3 +64,6 @@ def nearest_centre(features: Column | str, centres, tolerance: float = 0.0) -> C
 
     col = F.col(features) if isinstance(features, str) else features
     return nearest(col.cast("array<double>"))
+
+
+ship_with_tasks(__name__)

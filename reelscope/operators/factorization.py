@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.functions.vectors import dot
-from reelscope.session import checkpoint_root
+from reelscope.session import checkpoint_root, ship_with_tasks
 
 DEFAULT_SEED = 1765677
 DEFAULT_REG = 0.1
@@ -164,3 +164,6 @@ def alternating_least_squares(ratings: DataFrame, initial_items: DataFrame, rank
         users = solve_side(obs, items, "user_id", "item_id", rank, reg).checkpoint(eager=True)
         items = solve_side(obs, users, "item_id", "user_id", rank, reg).checkpoint(eager=True)
     return users, items
+
+
+ship_with_tasks(__name__)

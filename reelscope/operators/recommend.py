@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
+from reelscope.session import ship_with_tasks
 
 MAX_BLOCK_BYTES = 128 * 1024 * 1024
 TIE_SCALE = 1e12
@@ -97,3 +98,6 @@ def recommend_unseen(user_vectors: DataFrame, item_vectors: DataFrame, rated: Da
         w = Window.partitionBy("user_id").orderBy(F.desc(F.round(F.col("score") * TIE_SCALE)), "item_id")
         result = (result.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n))
     return result.select("user_id", F.col("rank").cast("int"), "item_id", F.col("score").cast(score_type))
+
+
+ship_with_tasks(__name__)

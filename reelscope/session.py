@@ -9,13 +9,24 @@ from __future__ import annotations
 
 import hashlib
 import os
+import sys
 import tempfile
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOTS: dict[str, str] = {}
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Pickle a module's functions by value, so tasks run them without the package installed.
+
+    Modules whose functions run inside Python workers (UDF bodies and their
+    helpers) call this once at import.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, setting one only for local sessions."""
     sc = spark.sparkContext

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from reelscope.session import ship_with_tasks
 
 CATALOG_HEADER = "movieId,title,genres"
 CATALOG_FIELDS = 3
@@ -112,3 +113,6 @@ def parsed_movies(classified: DataFrame) -> DataFrame:
 def rejected_lines(classified: DataFrame) -> DataFrame:
     return (classified.filter(F.col("status") == "reject")
             .select("file_name", "line_no", "line", "reason"))
+
+
+ship_with_tasks(__name__)
