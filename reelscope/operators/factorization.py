@@ -28,28 +28,33 @@ DEFAULT_REG = 0.1
 DEFAULT_ITER = 10
 
 
-def als_input(train: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Training rows with 32-bit ids, laid out reproducibly for the fit.
+def als_input(train: DataFrame) -> DataFrame:
+    """Training rows with 32-bit ids, as MLlib ALS requires.
 
-    ALS ids must fit in 32 bits; the ANSI cast fails loudly on overflow.  A
-    fixed hash layout and sort make the fit repeatable for a given seed.
+    The ANSI cast fails loudly on an id that does not fit.  ALS shuffles the
+    rows into its own user and item blocks, so no layout is imposed here; the
+    study reads training rows from a persisted table, so their order, and with
+    it the fit for a given seed, is stable.
     """
-    spark = train.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (train.select(F.col("user_id").cast("int").alias("user_id"),
-                         F.col("item_id").cast("int").alias("item_id"),
-                         F.col("rating").cast("float").alias("rating"))
-            .repartition(n, "user_id", "item_id")
-            .sortWithinPartitions("user_id", "item_id", "rating"))
+    return train.select(F.col("user_id").cast("int").alias("user_id"),
+                        F.col("item_id").cast("int").alias("item_id"),
+                        F.col("rating").cast("float").alias("rating"))
+
+
+def default_blocks(spark) -> int:
+    """ALS blocks per side: MLlib's default of 10, or one per core on larger clusters."""
+    return max(10, spark.sparkContext.defaultParallelism)
 
 
 def fit_als(train: DataFrame, rank: int = 10, max_iter: int = DEFAULT_ITER, reg: float = DEFAULT_REG,
-            seed: int = DEFAULT_SEED, blocks: int = 10, checkpoint_interval: int = 5) -> ALSModel:
+            seed: int = DEFAULT_SEED, blocks: int | None = None, checkpoint_interval: int = 10) -> ALSModel:
     """Fit explicit ALS; factor lineage is checkpointed to the shared checkpoint folder."""
-    checkpoint_root(train.sparkSession)
+    spark = train.sparkSession
+    checkpoint_root(spark)
+    n_blocks = blocks or default_blocks(spark)
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, implicitPrefs=False,
               nonnegative=False, userCol="user_id", itemCol="item_id", ratingCol="rating",
-              coldStartStrategy="drop", numUserBlocks=blocks, numItemBlocks=blocks,
+              coldStartStrategy="drop", numUserBlocks=n_blocks, numItemBlocks=n_blocks,
               checkpointInterval=checkpoint_interval)
     return als.fit(als_input(train))
 

@@ -24,7 +24,7 @@ from the test set.  Training sets of increasing ratios nest by construction.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -101,7 +101,6 @@ class _Probe:
     count: int
     below: int = 0
     done: bool = False
-    children: list = field(default_factory=list)
 
 
 def _is_float(df: DataFrame, col: str) -> bool:
@@ -137,7 +136,9 @@ def _bucket_expr(df, order, probe: _Probe, buckets: int) -> Column:
     if span <= buckets:
         return c - F.lit(int(probe.lo))
     width = -(-span // buckets)
-    # Integer division of each side keeps the arithmetic inside 64 bits.
+    # floor(c / width) is non-decreasing in c, so buckets are contiguous value
+    # ranges; each bucket's own min and max bound the next round, so rounding
+    # in the division never loses rows, it can only merge neighbouring values.
     return F.floor(c / F.lit(width)).cast("long") - F.lit(int(probe.lo) // width)
 
 
@@ -180,22 +181,30 @@ def locate_cuts(valid: DataFrame, ratios=DEFAULT_RATIOS, order=SPLIT_ORDER,
     return [cuts[float(r)] for r in ratios]
 
 
+def _in_region(order, probe: _Probe, key: tuple) -> bool:
+    depth = len(probe.prefix)
+    if key[:depth] != tuple(probe.prefix):
+        return False
+    if depth == len(order):
+        return True
+    v = _sort_value(key[depth])
+    return _sort_value(probe.lo) <= v <= _sort_value(probe.hi)
+
+
 def _finish_small(valid: DataFrame, order, probes: dict[float, _Probe]) -> None:
-    # Probes with the same region share one fetch.
-    regions: dict[tuple, list[_Probe]] = {}
-    for p in probes.values():
-        regions.setdefault((p.prefix, p.lo, p.hi), []).append(p)
-    for (prefix, lo, hi), group in regions.items():
-        rows = (valid.filter(_probe_filter(order, group[0]))
-                .select(*order).collect())
-        keys = sorted((tuple(r) for r in rows), key=lambda t: tuple(_sort_value(v) for v in t))
-        for p in group:
-            key = keys[p.target - 1]
-            first = next(i for i, k in enumerate(keys) if k == key)
-            p.below += first
-            p.target -= first
-            p.prefix = key
-            p.done = True
+    """Fetch the few rows left in every small region with one job and finish locally."""
+    group = list(probes.values())
+    wanted = reduce(lambda a, b: a | b, [_probe_filter(order, p) for p in group])
+    rows = [tuple(r) for r in valid.filter(wanted).select(*order).collect()]
+    for p in group:
+        keys = sorted((k for k in rows if _in_region(order, p, k)),
+                      key=lambda t: tuple(_sort_value(v) for v in t))
+        key = keys[p.target - 1]
+        first = next(i for i, k in enumerate(keys) if k == key)
+        p.below += first
+        p.target -= first
+        p.prefix = key
+        p.done = True
 
 
 def _refine(valid: DataFrame, order, probes: dict[float, _Probe], buckets: int) -> None:

@@ -163,8 +163,10 @@ class Study:
         km = KMeans(k=self.n_clusters, seed=self.seed, maxIter=KMEANS_MAX_ITER, tol=KMEANS_TOL,
                     initMode="k-means||", initSteps=KMEANS_INIT_STEPS, featuresCol="features",
                     distanceMeasure="euclidean")
-        points = self.user_factors(ratio).select(array_to_vector("features").alias("features"))
+        # k-means passes over the points once per iteration; keep them in memory for the fit.
+        points = self.user_factors(ratio).select(array_to_vector("features").alias("features")).persist()
         model = km.fit(points)
+        points.unpersist()
         model.write().overwrite().save(path)
         return KMeansModel.load(path)
 
