@@ -14,14 +14,18 @@ pandas UDF.
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.functions.vectors import dot
-from reelscope.session import checkpoint_root, ship_with_tasks
+from reelscope.session import checkpoint_root, ship_with_tasks, workspace, write_table
 
 DEFAULT_SEED = 1765677
 DEFAULT_REG = 0.1
@@ -96,79 +100,203 @@ def predict(model: ALSModel, rows: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Alternating least squares from given item factors
+# Alternating least squares on DataFrames (skew-safe)
 # --------------------------------------------------------------------------
 
-
-def _triangle(rank: int) -> list[tuple[int, int]]:
-    return [(a, b) for a in range(rank) for b in range(a, rank)]
-
-
-def _solver(rank: int, reg: float):
-    tri = _triangle(rank)
-    rows_idx = np.array([a for a, _ in tri])
-    cols_idx = np.array([b for _, b in tri])
-
-    @F.pandas_udf("array<double>")
-    def solve(gram: pd.Series, rhs: pd.Series, n: pd.Series) -> pd.Series:
-        m = len(gram)
-        if m == 0:
-            return pd.Series([], dtype=object)
-        g = np.stack(gram.to_numpy())
-        a = np.zeros((m, rank, rank))
-        a[:, rows_idx, cols_idx] = g
-        a[:, cols_idx, rows_idx] = g
-        a[:, np.arange(rank), np.arange(rank)] += reg * n.to_numpy(dtype=float)[:, None]
-        b = np.stack(rhs.to_numpy())
-        x = np.linalg.solve(a, b[:, :, None])[:, :, 0]
-        return pd.Series(list(x))
-
-    return solve
+HOT_KEY_ROWS = 1_000_000
+SALTS = 32
+
+
+def hot_keys(ratings: DataFrame, key: str, threshold: int = HOT_KEY_ROWS) -> list:
+    """Keys with at least ``threshold`` rows; at most N / threshold of them exist."""
+    return [r[0] for r in ratings.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+            .filter(F.col("n") >= threshold).select(key).collect()]
+
+
+def _list_array(flat: np.ndarray, width: int) -> pa.Array:
+    offsets = np.arange(0, len(flat) + 1, width, dtype=np.int32) if width else np.zeros(1, dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat, type=pa.float64()))
+
+
+def _runs(keys: np.ndarray, salts: np.ndarray | None = None) -> np.ndarray:
+    change = keys[1:] != keys[:-1]
+    if salts is not None:
+        change |= salts[1:] != salts[:-1]
+    return np.concatenate(([0], np.flatnonzero(change) + 1))
+
+
+def _partial_normal_equations(rank: int):
+    """Per run of equal (key, salt) in a sorted batch: row count, Gram matrix and y * rating sums."""
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            keys = batch.column("_k").to_numpy()
+            salts = batch.column("_s").to_numpy()
+            y = batch.column("_y").flatten().to_numpy().reshape(-1, rank)
+            r = batch.column("rating").to_numpy()
+            starts = _runs(keys, salts)
+            ends = np.append(starts[1:], len(keys))
+            gram = np.empty((len(starts), rank * rank))
+            for g, (a, b) in enumerate(zip(starts, ends)):
+                block = y[a:b]
+                gram[g] = (block.T @ block).ravel()
+            rhs = np.add.reduceat(y * r[:, None], starts, axis=0)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys[starts]), pa.array((ends - starts).astype(np.int64)),
+                 _list_array(gram.ravel(), rank * rank), _list_array(rhs.ravel(), rank)],
+                names=["_k", "n", "gram", "rhs"])
+    return run
+
+
+def _solve_runs(rank: int, reg: float):
+    """Sum the partial equations of each key (rows sorted by key) and solve them in one batch."""
+    def solve(keys, n, gram, rhs):
+        starts = _runs(keys)
+        g = np.add.reduceat(gram, starts, axis=0).reshape(-1, rank, rank)
+        b = np.add.reduceat(rhs, starts, axis=0)
+        counts = np.add.reduceat(n.astype(float), starts)
+        g[:, np.arange(rank), np.arange(rank)] += reg * counts[:, None]
+        x = np.linalg.solve(g, b[:, :, None])[:, :, 0]
+        return pa.RecordBatch.from_arrays([pa.array(keys[starts]), _list_array(x.ravel(), rank)],
+                                          names=["id", "features"])
+
+    def run(batches):
+        carry = None
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            part = (batch.column("_k").to_numpy(), batch.column("n").to_numpy(),
+                    batch.column("gram").flatten().to_numpy().reshape(-1, rank * rank),
+                    batch.column("rhs").flatten().to_numpy().reshape(-1, rank))
+            if carry is not None:
+                part = tuple(np.concatenate([c, p]) for c, p in zip(carry, part))
+            keys = part[0]
+            # The last key may continue in the next batch; hold it back.
+            cut = int(np.searchsorted(keys, keys[-1], side="left"))
+            carry = tuple(a[cut:] for a in part)
+            if cut > 0:
+                yield solve(*(a[:cut] for a in part))
+        if carry is not None and len(carry[0]):
+            yield solve(*carry)
+    return run
 
 
 def solve_side(ratings: DataFrame, fixed: DataFrame, key: str, other: str, rank: int,
-               reg: float = DEFAULT_REG) -> DataFrame:
+               reg: float = DEFAULT_REG, hot: list | None = None, salts: int = SALTS) -> DataFrame:
     """New factors for every ``key`` given fixed factors of ``other``.
 
     Minimises sum (r - x . y)^2 + reg * n * |x|^2 per key, where n is the
-    key's row count: (sum y y^T + reg n I) x = sum r y.  The Gram matrix is
-    summed as rank*(rank+1)/2 plain columns, so Spark combines partial sums
-    on the map side before the shuffle.
+    key's row count: (sum y y^T + reg n I) x = sum r y.  Rows of a hot key
+    are spread over ``salts`` sub-groups by the other id, so no task holds
+    all of one key's rows; each sub-group's Gram matrix and right-hand side
+    are summed in numpy, and the few partial sums per key are combined and
+    solved in a second, small shuffle.
     """
-    y = F.col("_y")
+    spark = ratings.sparkSession
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     joined = ratings.select(key, other, "rating").join(
         fixed.select(F.col("id").alias(other), F.col("features").cast("array<double>").alias("_y")),
         [other], "inner")
-    tri = _triangle(rank)
-    aggs = [F.sum(y[a] * y[b]).alias(f"g{a}_{b}") for a, b in tri]
-    aggs += [F.sum(F.col("rating") * y[a]).alias(f"r{a}") for a in range(rank)]
-    aggs.append(F.count(F.lit(1)).alias("_n"))
-    normal = joined.groupBy(key).agg(*aggs)
-    solve = _solver(rank, reg)
-    return normal.select(
-        F.col(key).alias("id"),
-        solve(F.array(*[F.col(f"g{a}_{b}") for a, b in tri]),
-              F.array(*[F.col(f"r{a}") for a in range(rank)]),
-              F.col("_n")).alias("features"))
+    salt = F.lit(0)
+    if hot:
+        salt = F.when(F.col(key).isin(hot), F.pmod(F.xxhash64(other), F.lit(salts))).otherwise(F.lit(0))
+    rows = (joined.select(F.col(key).cast("bigint").alias("_k"), salt.cast("int").alias("_s"),
+                          F.col("rating").cast("double").alias("rating"), "_y")
+            .repartition(n_parts, "_k", "_s").sortWithinPartitions("_k", "_s"))
+    partial = rows.mapInArrow(_partial_normal_equations(rank),
+                              "_k BIGINT, n BIGINT, gram ARRAY<DOUBLE>, rhs ARRAY<DOUBLE>")
+    combined = partial.repartition(n_parts, "_k").sortWithinPartitions("_k")
+    return combined.mapInArrow(_solve_runs(rank, reg), "id BIGINT, features ARRAY<DOUBLE>")
+
+
+def seeded_factors(ids: DataFrame, id_col: str, rank: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Deterministic small starting factors per id, uniform in (-0.5, 0.5) / sqrt(rank)."""
+    scale = 1.0 / float(np.sqrt(rank))
+    values = [((F.pmod(F.xxhash64(F.col(id_col), F.lit(seed), F.lit(j)), F.lit(1_000_003)) / F.lit(1_000_003.0))
+               - F.lit(0.5)) * F.lit(scale) for j in range(rank)]
+    return ids.select(F.col(id_col).alias("id"), F.array(*values).alias("features"))
 
 
 def alternating_least_squares(ratings: DataFrame, initial_items: DataFrame, rank: int,
-                              reg: float = DEFAULT_REG, sweeps: int = DEFAULT_ITER):
+                              reg: float = DEFAULT_REG, sweeps: int = DEFAULT_ITER,
+                              hot_threshold: int = HOT_KEY_ROWS):
     """Run ``sweeps`` of users-then-items updates from the given item factors.
 
     ``ratings`` is (user_id, item_id, rating), each row one observation;
     ``initial_items`` is (id, features).  Each half-sweep's factors are
-    checkpointed so lineage stays short and a lost executor recomputes one
-    step only.  Returns (user factors, item factors) as (id, features).
+    written as a table under the checkpoint folder and read back, so lineage
+    stays short, each step is computed once, and a lost executor recomputes
+    one step only.  Returns (user factors, item factors) as (id, features).
     """
-    checkpoint_root(ratings.sparkSession)
+    spark = ratings.sparkSession
+    root = workspace(spark, "als", uuid.uuid4().hex)
     obs = ratings.select("user_id", "item_id", F.col("rating").cast("double"))
+    hot_users = hot_keys(obs, "user_id", hot_threshold)
+    hot_items = hot_keys(obs, "item_id", hot_threshold)
     items = initial_items.select("id", F.col("features").cast("array<double>"))
     users = None
-    for _ in range(sweeps):
-        users = solve_side(obs, items, "user_id", "item_id", rank, reg).checkpoint(eager=True)
-        items = solve_side(obs, users, "item_id", "user_id", rank, reg).checkpoint(eager=True)
+    for sweep in range(sweeps):
+        users = write_table(solve_side(obs, items, "user_id", "item_id", rank, reg, hot_users),
+                            f"{root}/users-{sweep}")
+        items = write_table(solve_side(obs, users, "item_id", "user_id", rank, reg, hot_items),
+                            f"{root}/items-{sweep}")
     return users, items
 
 
+# --------------------------------------------------------------------------
+# Factor models, whichever way they were fitted
+# --------------------------------------------------------------------------
+
+
+@dataclass
+class FactorModel:
+    """Learned factors: users (user_id, features), items (item_id, features)."""
+
+    users: DataFrame
+    items: DataFrame
+    rank: int
+
+
+MAX_ROWS_PER_KEY = 20_000_000
+
+
+def largest_key_rows(train: DataFrame) -> int:
+    """Rows of the most active user or most rated item."""
+    per_user = train.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
+    per_item = train.groupBy("item_id").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
+    return int(max(per_user, per_item))
+
+
+def fit_factors(train: DataFrame, rank: int = 10, max_iter: int = DEFAULT_ITER, reg: float = DEFAULT_REG,
+                seed: int = DEFAULT_SEED, max_rows_per_key: int = MAX_ROWS_PER_KEY) -> FactorModel:
+    """Fit explicit ALS by the fastest way that is safe for the data.
+
+    MLlib's blocked ALS builds each user's (and item's) equations inside one
+    task, which is fast but puts a hot key's rows in a single task.  When no
+    user or item has more than ``max_rows_per_key`` rows it is used; beyond
+    that bound the DataFrame ALS above, which spreads hot keys over salted
+    sub-groups, fits the same objective from seeded starting factors.
+    """
+    if largest_key_rows(train) <= max_rows_per_key:
+        model = fit_als(train, rank=rank, max_iter=max_iter, reg=reg, seed=seed)
+        return FactorModel(user_factors(model), item_factors(model), rank)
+    items0 = seeded_factors(train.select("item_id").distinct(), "item_id", rank, seed)
+    users, items = alternating_least_squares(train, items0, rank, reg, max_iter)
+    return FactorModel(users.withColumnRenamed("id", "user_id"), items.withColumnRenamed("id", "item_id"), rank)
+
+
+def model_factor_table(model: FactorModel) -> DataFrame:
+    """side ('user' or 'item'), id, features."""
+    return (model.users.select(F.lit("user").alias("side"), F.col("user_id").cast("bigint").alias("id"), "features")
+            .unionByName(model.items.select(F.lit("item").alias("side"),
+                                            F.col("item_id").cast("bigint").alias("id"), "features")))
+
+
+def predict_with(model: FactorModel, rows: DataFrame) -> DataFrame:
+    """Score rows with learned factors (float predictions); unseen users or items drop out."""
+    scored = score_pairs(rows, model.users, model.items, out_type="float", rank=model.rank)
+    return scored.select(*rows.columns, "prediction")
+
+
 ship_with_tasks(__name__)

@@ -134,11 +134,11 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def als_fit_default(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fz.factor_table(Study.of(spark, data_dir).model("rank10", SEGMENT_RATIO))
+    return fz.model_factor_table(Study.of(spark, data_dir).model("rank10", SEGMENT_RATIO))
 
 
 def als_fit_rank25(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fz.factor_table(Study.of(spark, data_dir).model("rank25", SEGMENT_RATIO))
+    return fz.model_factor_table(Study.of(spark, data_dir).model("rank25", SEGMENT_RATIO))
 
 
 def als_predict_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,8 +167,7 @@ def planted_taste_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     for r in study.ratios:
         rows = study.scorable(r).filter(F.col("user_id") != SHARED_ACCOUNT)
         mean = study.train(r).agg(F.avg("rating")).scalar()
-        model = study.model("rank25", r)
-        scored = fz.predict(model, rows)
+        scored = fz.predict_with(study.model("rank25", r), rows)
         err_m = F.col("rating") - F.col("prediction").cast("double")
         err_b = F.col("rating") - mean
         parts.append(scored.agg(
@@ -183,9 +182,8 @@ def recommend_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unrated catalogue movies per training user, by the rank-25 model's score."""
     study = Study.of(spark, data_dir)
     model = study.model("rank25", SEGMENT_RATIO)
-    candidates = fz.item_factors(model).join(study.movies().select("item_id"), ["item_id"], "left_semi")
-    return recommend_unseen(fz.user_factors(model), candidates, study.train(SEGMENT_RATIO), n=10,
-                            score_type="float")
+    candidates = model.items.join(study.movies().select("item_id"), ["item_id"], "left_semi")
+    return recommend_unseen(model.users, candidates, study.train(SEGMENT_RATIO), n=10, score_type="float")
 
 
 # ------------------------------------------------------------------ segments

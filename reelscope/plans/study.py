@@ -15,7 +15,6 @@ from dataclasses import asdict, dataclass
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,19 +124,24 @@ class Study:
     def config(self, name: str) -> ModelConfig:
         return next(c for c in self.configs if c.name == name)
 
-    def model(self, config: str, ratio: float) -> ALSModel:
-        """The fitted model of one config and ratio, fitted once and saved."""
+    def model(self, config: str, ratio: float) -> fz.FactorModel:
+        """The learned factors of one config and ratio, fitted once and kept as tables."""
         cfg = self.config(config)
         path = f"{self.root}/models/{cfg.name}/ratio={ratio}"
-        if path_exists(self.spark, path + "/metadata/_SUCCESS"):
-            return ALSModel.load(path)
-        model = fz.fit_als(self.train(ratio), rank=cfg.rank, max_iter=cfg.max_iter, reg=cfg.reg,
-                           seed=cfg.seed)
-        model.write().overwrite().save(path)
-        return ALSModel.load(path)
+        done = all(path_exists(self.spark, f"{path}/{side}/_SUCCESS") for side in ("users", "items"))
+        if not done:
+            fitted = fz.fit_factors(self.train(ratio), rank=cfg.rank, max_iter=cfg.max_iter, reg=cfg.reg,
+                                    seed=cfg.seed)
+            as_float = F.col("features").cast("array<float>").alias("features")
+            fitted.users.select("user_id", as_float).write.mode("overwrite").parquet(f"{path}/users")
+            fitted.items.select("item_id", as_float).write.mode("overwrite").parquet(f"{path}/items")
+        read = self.spark.read
+        return fz.FactorModel(read.schema("user_id BIGINT, features ARRAY<FLOAT>").parquet(f"{path}/users"),
+                              read.schema("item_id BIGINT, features ARRAY<FLOAT>").parquet(f"{path}/items"),
+                              cfg.rank)
 
     def predictions(self, config: str, ratio: float) -> DataFrame:
-        return fz.predict(self.model(config, ratio), self.scorable(ratio))
+        return fz.predict_with(self.model(config, ratio), self.scorable(ratio))
 
     def grid(self) -> DataFrame:
         """Held-out errors per config and ratio; finished rows are kept across runs."""
@@ -154,7 +158,7 @@ class Study:
 
     # ------------------------------------------------------------- segments
     def user_factors(self, ratio: float) -> DataFrame:
-        return fz.user_factors(self.model(self.segment_config, ratio))
+        return self.model(self.segment_config, ratio).users
 
     def kmeans(self, ratio: float) -> KMeansModel:
         path = f"{self.root}/kmeans/ratio={ratio}"

@@ -35,6 +35,11 @@ def test_alternating_least_squares_matches_numpy(spark):
     init_df = spark.createDataFrame([(i, v) for i, v in init.items()], "id BIGINT, features ARRAY<DOUBLE>")
     users, items = fz.alternating_least_squares(ratings_df(spark, rows), init_df, rank=rank, reg=0.1, sweeps=4)
     ref_x, ref_y = numpy_als(rows, init, rank, 0.1, 4)
+    # Salting every key with at least 5 rows must not change the solution.
+    s_users, s_items = fz.alternating_least_squares(ratings_df(spark, rows), init_df, rank=rank, reg=0.1,
+                                                    sweeps=4, hot_threshold=5)
+    salted_x = {r.id: np.array(r.features) for r in s_users.collect()}
+    salted_y = {r.id: np.array(r.features) for r in s_items.collect()}
     got_x = {r.id: np.array(r.features) for r in users.collect()}
     got_y = {r.id: np.array(r.features) for r in items.collect()}
     assert set(got_x) == set(ref_x) and set(got_y) == set(ref_y)
@@ -42,6 +47,9 @@ def test_alternating_least_squares_matches_numpy(spark):
         assert np.allclose(got_x[u], ref_x[u], atol=1e-8)
     for i in ref_y:
         assert np.allclose(got_y[i], ref_y[i], atol=1e-8)
+        assert np.allclose(salted_y[i], ref_y[i], atol=1e-8)
+    for u in ref_x:
+        assert np.allclose(salted_x[u], ref_x[u], atol=1e-8)
 
 
 def planted_ratings(spark):
@@ -71,6 +79,19 @@ def test_als_learns_planted_taste(spark):
     assert all(len(r.features) == 10 for r in factors.collect())
 
 
+def test_skew_safe_fit_learns_planted_taste(spark):
+    df = planted_ratings(spark)
+    (cut,) = splits.locate_cuts(df, [0.8])
+    train, test = splits.train_set(df, cut), splits.test_set(df, cut)
+    model = fz.fit_factors(train, rank=10, max_iter=10, max_rows_per_key=10)
+    rows = splits.scorable(test, train)
+    (m,) = regression_metrics(fz.predict_with(model, rows)).collect()
+    mean = train.agg(F.avg("rating")).first()[0]
+    (b,) = regression_metrics(rows.withColumn("prediction", F.lit(mean))).collect()
+    assert m.rmse < 0.5 * b.rmse
+    assert model.users.count() == train.select("user_id").distinct().count()
+
+
 def test_table_scoring_matches_model_transform(spark):
     df = planted_ratings(spark)
     (cut,) = splits.locate_cuts(df, [0.8])
