@@ -262,14 +262,16 @@ MAX_ROWS_PER_KEY = 20_000_000
 
 
 def largest_key_rows(train: DataFrame) -> int:
-    """Rows of the most active user or most rated item."""
-    per_user = train.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
-    per_item = train.groupBy("item_id").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
-    return int(max(per_user, per_item))
+    """Rows of the most active user or most rated item, in one aggregation."""
+    keys = (train.select(F.lit("user").alias("side"), F.col("user_id").alias("key"))
+            .unionByName(train.select(F.lit("item").alias("side"), F.col("item_id").alias("key"))))
+    top = keys.groupBy("side", "key").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    return int(top or 0)
 
 
 def fit_factors(train: DataFrame, rank: int = 10, max_iter: int = DEFAULT_ITER, reg: float = DEFAULT_REG,
-                seed: int = DEFAULT_SEED, max_rows_per_key: int = MAX_ROWS_PER_KEY) -> FactorModel:
+                seed: int = DEFAULT_SEED, max_rows_per_key: int = MAX_ROWS_PER_KEY,
+                key_rows: int | None = None) -> FactorModel:
     """Fit explicit ALS by the fastest way that is safe for the data.
 
     MLlib's blocked ALS builds each user's (and item's) equations inside one
@@ -277,8 +279,10 @@ def fit_factors(train: DataFrame, rank: int = 10, max_iter: int = DEFAULT_ITER,
     user or item has more than ``max_rows_per_key`` rows it is used; beyond
     that bound the DataFrame ALS above, which spreads hot keys over salted
     sub-groups, fits the same objective from seeded starting factors.
+    ``key_rows`` may pass a known upper bound of the largest key's rows.
     """
-    if largest_key_rows(train) <= max_rows_per_key:
+    largest = key_rows if key_rows is not None else largest_key_rows(train)
+    if largest <= max_rows_per_key:
         model = fit_als(train, rank=rank, max_iter=max_iter, reg=reg, seed=seed)
         return FactorModel(user_factors(model), item_factors(model), rank)
     items0 = seeded_factors(train.select("item_id").distinct(), "item_id", rank, seed)

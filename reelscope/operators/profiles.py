@@ -91,3 +91,21 @@ def ratio_label(ratio_col: Column | str = "train_ratio") -> Column:
     """'pct40' style labels for pivoting by ratio (dots make poor column names)."""
     c = F.col(ratio_col) if isinstance(ratio_col, str) else ratio_col
     return F.concat(F.lit("pct"), F.round(c * 100).cast("int").cast("string"))
+
+
+def genre_lift(segment_counts: DataFrame, overall_counts: DataFrame, by: list[str]) -> DataFrame:
+    """Each genre's share among a segment's liked movies over its share among everyone's.
+
+    Both inputs are (by..., genre, genre_count); shares are taken within each
+    group of ``by``.  A lift above 1 means the segment likes the genre more
+    than users at large do.
+    """
+    seg_total = segment_counts.groupBy(*by).agg(F.sum("genre_count").alias("_seg_total"))
+    all_total = overall_counts.groupBy(*by).agg(F.sum("genre_count").alias("_all_total"))
+    base = overall_counts.join(all_total, by, "inner").select(
+        *by, "genre", (F.col("genre_count") / F.col("_all_total")).alias("overall_share"))
+    seg = segment_counts.join(seg_total, by, "inner").select(
+        *by, "genre", "genre_count", (F.col("genre_count") / F.col("_seg_total")).alias("segment_share"))
+    return seg.join(base, [*by, "genre"], "left").select(
+        *by, "genre", "genre_count", "segment_share", "overall_share",
+        (F.col("segment_share") / F.col("overall_share")).alias("lift"))

@@ -100,4 +100,23 @@ def recommend_unseen(user_vectors: DataFrame, item_vectors: DataFrame, rated: Da
     return result.select("user_id", F.col("rank").cast("int"), "item_id", F.col("score").cast(score_type))
 
 
+def nearest_neighbours(vectors: DataFrame, n: int = 10, max_block_bytes: int = MAX_BLOCK_BYTES) -> DataFrame:
+    """item_id, rank, neighbour_id, similarity: each item's n most cosine-similar other items.
+
+    Vectors are scaled to unit length in Spark (zero vectors have no
+    direction and drop out), then scored blockwise like top-N serving, with
+    each item excluding itself.
+    """
+    norm = F.sqrt(F.aggregate(F.col("features"), F.lit(0.0).cast("double"),
+                              lambda acc, v: acc + v.cast("double") * v.cast("double")))
+    unit = (vectors.select("item_id", F.col("features").cast("array<double>").alias("features"), norm.alias("_n"))
+            .filter(F.col("_n") > 0)
+            .select("item_id", F.transform("features", lambda v: v / F.col("_n")).alias("features")))
+    as_users = unit.withColumnRenamed("item_id", "user_id")
+    itself = unit.select(F.col("item_id").alias("user_id"), "item_id")
+    top = recommend_unseen(as_users, unit, itself, n=n, max_block_bytes=max_block_bytes)
+    return top.select(F.col("user_id").alias("item_id"), "rank", F.col("item_id").alias("neighbour_id"),
+                      F.col("score").alias("similarity"))
+
+
 ship_with_tasks(__name__)

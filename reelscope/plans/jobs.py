@@ -17,7 +17,7 @@ from reelscope.functions.genres import genre_elements
 from reelscope.functions.metrics import error_aggregates
 from reelscope.operators import approx, merge, profiles, quality, splits, stats
 from reelscope.operators import factorization as fz
-from reelscope.operators.recommend import recommend_unseen
+from reelscope.operators.recommend import nearest_neighbours, recommend_unseen
 from reelscope.plans import reports
 from reelscope.plans.study import Study
 from reelscope.session import fingerprint, input_fingerprint, workspace
@@ -186,6 +186,14 @@ def recommend_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend_unseen(model.users, candidates, study.train(SEGMENT_RATIO), n=10, score_type="float")
 
 
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each catalogued movie's ten nearest movies by cosine similarity of rank-25 item factors."""
+    study = Study.of(spark, data_dir)
+    items = study.model("rank25", SEGMENT_RATIO).items.join(study.movies().select("item_id"), ["item_id"],
+                                                              "left_semi")
+    return nearest_neighbours(items, n=10)
+
+
 # ------------------------------------------------------------------ segments
 
 
@@ -212,6 +220,11 @@ def segment_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study.of(spark, data_dir).genre_profile()
 
 
+def segment_genre_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ratio, each genre's share among the largest segment's liked movies relative to everyone's."""
+    return Study.of(spark, data_dir).genre_lift()
+
+
 def top_segments_genre_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study.of(spark, data_dir).top_segment_profiles(SEGMENT_RATIO)
 

@@ -64,6 +64,7 @@ class Study:
         key = fingerprint(input_fingerprint(table_path(data_dir, "ratings")), self.ratios)
         self.root = workspace(spark, "study", key)
         self._cuts = None
+        self._key_rows = None
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> "Study":
@@ -121,6 +122,12 @@ class Study:
         return splits.scorable(self.test(ratio), self.train(ratio))
 
     # ------------------------------------------------------------- models
+    def key_rows(self) -> int:
+        """Rows of the busiest user or item in the largest training set (training sets nest)."""
+        if self._key_rows is None:
+            self._key_rows = fz.largest_key_rows(self.train(max(self.ratios)))
+        return self._key_rows
+
     def config(self, name: str) -> ModelConfig:
         return next(c for c in self.configs if c.name == name)
 
@@ -131,7 +138,7 @@ class Study:
         done = all(path_exists(self.spark, f"{path}/{side}/_SUCCESS") for side in ("users", "items"))
         if not done:
             fitted = fz.fit_factors(self.train(ratio), rank=cfg.rank, max_iter=cfg.max_iter, reg=cfg.reg,
-                                    seed=cfg.seed)
+                                    seed=cfg.seed, key_rows=self.key_rows())
             as_float = F.col("features").cast("array<float>").alias("features")
             fitted.users.select("user_id", as_float).write.mode("overwrite").parquet(f"{path}/users")
             fitted.items.select("item_id", as_float).write.mode("overwrite").parquet(f"{path}/items")
@@ -200,16 +207,27 @@ class Study:
     def top_segments(self, n: int = TOP_SEGMENTS) -> DataFrame:
         return segments.top_clusters(self.segment_sizes(), n, by=["train_ratio"])
 
-    def genre_profile(self, top: int = TOP_GENRES) -> DataFrame:
+    def all_train(self) -> DataFrame:
+        """Training rows of every ratio, with train_ratio."""
+        return self.splits().filter(F.col("subset") == "train").drop("subset")
+
+    def genre_profile(self, top: int | None = TOP_GENRES) -> DataFrame:
         """Per ratio, the ranked genres the largest segment rates highly."""
         largest = segments.largest_cluster(self.segment_sizes(), by=["train_ratio"])
         members = self.assignments().join(largest.select("train_ratio", "cluster_id"),
                                           ["train_ratio", "cluster_id"], "left_semi")
-        train = self.splits().filter(F.col("subset") == "train").drop("subset")
-        ranked = profiles.segment_profile(train, members.select("train_ratio", "user_id"), self.movies(),
-                                          by=["train_ratio"], top=top)
+        ranked = profiles.segment_profile(self.all_train(), members.select("train_ratio", "user_id"),
+                                          self.movies(), by=["train_ratio"], top=top)
         return ranked.select("train_ratio", F.col("genre_rank").cast("int"), "genre", "genre_count")
 
+    def genre_lift(self) -> DataFrame:
+        """Per ratio, how much more the largest segment likes each genre than all training users do."""
+        seg = self.genre_profile(top=None).select("train_ratio", "genre", "genre_count")
+        liked = profiles.top_rated(profiles.item_means(self.all_train(), by=["train_ratio"]))
+        overall = profiles.genre_counts(liked.join(self.movies().select("item_id", "genres"), ["item_id"]),
+                                        by=["train_ratio"])
+        return profiles.genre_lift(seg, overall, ["train_ratio"])
+
     def top_segment_profiles(self, ratio: float = 0.8, n: int = TOP_SEGMENTS,
                              top: int = TOP_GENRES) -> DataFrame:
         """The n largest segments of one ratio, each with its ranked genres."""

@@ -50,3 +50,14 @@ def test_genre_list_is_ordered(spark):
                                    "train_ratio DOUBLE, genre_rank INT, genre STRING")
     (row,) = profiles.genre_list(ranked, ["train_ratio"]).collect()
     assert row.genres == ["A", "B", "C"]
+
+
+def test_genre_lift_compares_shares(spark):
+    seg = spark.createDataFrame([(0.8, "Drama", 3), (0.8, "War", 1)], "train_ratio DOUBLE, genre STRING, genre_count BIGINT")
+    overall = spark.createDataFrame([(0.8, "Drama", 5), (0.8, "War", 1), (0.8, "Comedy", 4)],
+                                    "train_ratio DOUBLE, genre STRING, genre_count BIGINT")
+    got = {r.genre: (r.segment_share, r.overall_share, r.lift)
+           for r in profiles.genre_lift(seg, overall, ["train_ratio"]).collect()}
+    assert got["Drama"] == (0.75, 0.5, 1.5)
+    assert got["War"] == (0.25, 0.1, 2.5)
+    assert "Comedy" not in got

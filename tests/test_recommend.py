@@ -22,3 +22,21 @@ def test_top_n_excludes_rated_and_breaks_ties_by_item(spark):
             cand = sorted(((round(float(v @ items[i]) * 1e12), i) for i in items if i not in seen),
                           key=lambda t: (-t[0], t[1]))[:5]
             assert sorted(by_user[u]) == [(k + 1, i) for k, (_, i) in enumerate(cand)]
+
+
+def test_nearest_neighbours_match_brute_force(spark):
+    from reelscope.operators.recommend import nearest_neighbours
+    rng = np.random.default_rng(9)
+    vecs = {i: rng.normal(size=4) for i in range(25)}
+    vecs[24] = np.zeros(4)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in vecs.items()], "item_id BIGINT, features ARRAY<DOUBLE>")
+    got = {}
+    for r in nearest_neighbours(df, n=3).collect():
+        got.setdefault(r.item_id, []).append((r.rank, r.neighbour_id, r.similarity))
+    assert 24 not in got
+    unit = {i: v / np.linalg.norm(v) for i, v in vecs.items() if i != 24}
+    for i, u in unit.items():
+        sims = sorted(((round(float(u @ w) * 1e12), j, float(u @ w)) for j, w in unit.items() if j != i),
+                      key=lambda t: (-t[0], t[1]))[:3]
+        assert [(k, j) for k, j, _ in got[i]] == [(k + 1, j) for k, (_, j, _) in enumerate(sims)]
+        assert all(abs(a[2] - b[2]) < 1e-9 for a, b in zip(got[i], sims))
