@@ -12,9 +12,14 @@ log in the checkpoint records them), so the replay replaces its own
 partition instead of adding to it.  Readers see the union of all batch
 partitions.
 
-Stateful steps keep their state in the checkpoint: the set of file names
-already taken (a re-delivered file is skipped), distinct rating tuples for
-de-duplication, and running aggregates per movie or per day.
+A file delivered again under the same name adds nothing: every line is
+identified by (file name, line number, text), and a line already taken is
+not taken again.  The ingest compares a re-delivered file with the lines
+recorded for it in earlier batches; the stateful views keep the identities
+of the lines taken as streaming state.  Other state in the checkpoint:
+distinct rating tuples for de-duplication and running aggregates per movie
+or per day.  For large feeds, run the stateful views with the RocksDB state
+store provider.
 """
 
 from __future__ import annotations
@@ -46,11 +51,6 @@ def delivered_files(spark: SparkSession, landing_dir: str,
                       F.col("value").alias("text"))
 
 
-def first_deliveries(files: DataFrame) -> DataFrame:
-    """Drop files whose name was already taken; the names are kept as checkpointed state."""
-    return files.dropDuplicates(["file_name"])
-
-
 def file_lines(files: DataFrame) -> DataFrame:
     """(file_name, line_no, line) for every line of every file, line numbers from 1."""
     text = F.col("text")
@@ -60,11 +60,14 @@ def file_lines(files: DataFrame) -> DataFrame:
             .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"))
 
 
+LINE_IDENTITY = ["file_name", "line_no", "line"]
+
+
 def valid_stream(spark: SparkSession, landing_dir: str,
                  files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
-    """Typed valid feed rows of each file's first delivery, as a stream."""
-    files = first_deliveries(delivered_files(spark, landing_dir, files_per_trigger))
-    return feed.valid_rows(feed.classify_lines(file_lines(files)))
+    """Typed valid feed rows, each distinct line once however often its file arrives."""
+    lines = file_lines(delivered_files(spark, landing_dir, files_per_trigger)).dropDuplicates(LINE_IDENTITY)
+    return feed.valid_rows(feed.classify_lines(lines))
 
 
 def _batch_path(table: str, batch_id: int) -> str:
@@ -94,9 +97,9 @@ def ingest(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir:
     """Process every file that has landed, then stop (``availableNow``).
 
     Writes, per micro-batch: ``deliveries`` (every arrival, for the audit),
-    ``lines`` (each line of a first delivery with its status), and, when
-    ``known_items`` (item_id) is given, ``held`` (valid rows whose movie is
-    not in it).  Valid rows and rejects are views over ``lines``.
+    ``lines`` (each line not taken in an earlier batch, with its status), and,
+    when ``known_items`` (item_id) is given, ``held`` (valid rows whose movie
+    is not in it).  Valid rows and rejects are views over ``lines``.
     """
     known = known_items.select("item_id").distinct() if known_items is not None else None
 
@@ -105,13 +108,13 @@ def ingest(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir:
         batch = batch.persist()
         arrivals = batch.select("file_name", "path")
         arrivals.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/deliveries", batch_id))
-        earlier = _read_batches(batch_spark, f"{out_dir}/deliveries",
-                                "file_name STRING, path STRING, batch_id BIGINT").filter(
-            F.col("batch_id") < batch_id).select("file_name")
-        firsts = (arrivals.join(earlier, ["file_name"], "left_anti")
-                  .groupBy("file_name").agg(F.min("path").alias("path")))
-        taken = batch.join(firsts, ["file_name", "path"], "left_semi")
-        classified = feed.classify_lines(file_lines(taken))
+        arrived = file_lines(batch).select(*LINE_IDENTITY).distinct()
+        # Lines of the same files recorded by earlier batches (only re-delivered names match).
+        earlier = (_read_batches(batch_spark, f"{out_dir}/lines", CLASSIFIED_SCHEMA)
+                   .filter(F.col("batch_id") < batch_id)
+                   .join(arrivals.select("file_name").distinct(), ["file_name"], "left_semi")
+                   .select(*LINE_IDENTITY))
+        classified = feed.classify_lines(arrived.join(earlier, LINE_IDENTITY, "left_anti"))
         classified.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/lines", batch_id))
         if known is not None:
             lines = batch_spark.read.parquet(_batch_path(f"{out_dir}/lines", batch_id))

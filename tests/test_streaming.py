@@ -68,3 +68,17 @@ def test_stateful_views_match_batch(spark, scratch):
     current = sorted(map(tuple, fs.current_ratings(spark, base, f"{scratch}/out").collect()))
     assert current == [(1, 10, 4.0, 1483300000), (2, 10, 5.0, 1483300100), (3, 11, 1.0, 1483300400),
                        (5, 13, 1.0, 1483400000)]
+
+
+def test_redelivery_with_a_changed_line_adds_only_that_line(spark, scratch):
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    write_file(landing, "d1", "c.csv", FILE_C, 1_000_000)
+    fs.ingest(spark, landing, out, ckpt, files_per_trigger=1)
+    changed = FILE_C[:1] + ["5,13,2.0,1483400000"]
+    write_file(landing, "d2", "c.csv", changed, 1_000_100)
+    write_file(landing, "d3", "c.csv", FILE_C, 1_000_200)
+    fs.ingest(spark, landing, out, ckpt, files_per_trigger=1)
+    got = sorted((r.line_no, r.rating) for r in fs.ingested_valid(spark, out).collect())
+    assert got == [(2, 1.0), (2, 2.0)]
+    (audit,) = fs.audit(spark, out).collect()
+    assert (audit.n_lines, audit.n_valid, audit.n_skipped, audit.delivered) == (3, 2, 1, 3)
