@@ -142,27 +142,45 @@ def _bucket_expr(df, order, probe: _Probe, buckets: int) -> Column:
     return F.floor(c / F.lit(width)).cast("long") - F.lit(int(probe.lo) // width)
 
 
+SECONDS_PER_DAY = 86400
+
+
 def locate_cuts(valid: DataFrame, ratios=DEFAULT_RATIOS, order=SPLIT_ORDER,
-                buckets: int = 4096, collect_limit: int = 20000) -> list[Cut]:
+                buckets: int = 4096, collect_limit: int = 20000,
+                first_width: int | None = SECONDS_PER_DAY) -> list[Cut]:
     """Find the key of row floor(N * r) for every ratio with a few small aggregates.
 
-    Each round runs one job for all unresolved ratios: a histogram of the next
-    key column over the rows still in question, carrying min and max of the
-    column and of the following one.  When at most ``collect_limit`` rows
-    remain for a ratio, those rows are fetched sorted and finished locally.
+    The first round groups the leading column into fixed-width buckets (a
+    day of timestamps, so the histogram is bounded by the calendar, not by
+    the data) and yields N as well.  Each later round runs one job for all
+    unresolved ratios: a histogram of the next key column over the rows
+    still in question, carrying min and max of the column and of the
+    following one.  When at most ``collect_limit`` rows remain for a ratio,
+    those rows are fetched and finished locally.
     """
     order = tuple(order)
     for r in ratios:
         check_ratio(r)
-    stats = valid.agg(
-        F.count(F.lit(1)).alias("n"), F.min(order[0]).alias("lo"), F.max(order[0]).alias("hi")
-    ).first()
-    n = int(stats["n"])
+    if first_width:
+        first = F.floor(F.col(order[0]) / F.lit(int(first_width))).cast("long")
+        hist = [dict(r.asDict()) for r in valid.groupBy(first.alias("bucket")).agg(
+            F.count(F.lit(1)).alias("n"), F.min(order[0]).alias("vlo"), F.max(order[0]).alias("vhi"),
+            F.min(order[1]).alias("wlo"), F.max(order[1]).alias("whi")).collect()]
+        n = int(sum(h["n"] for h in hist))
+    else:
+        stats = valid.agg(F.count(F.lit(1)).alias("n"), F.min(order[0]).alias("lo"),
+                          F.max(order[0]).alias("hi")).first()
+        n = int(stats["n"])
     cuts = {float(r): Cut(float(r), n, train_size(n, r)) for r in ratios}
     probes: dict[float, _Probe] = {}
     for r, cut in cuts.items():
         if cut.k > 0:
-            probes[r] = _Probe(cut.k, (), stats["lo"], stats["hi"], n)
+            if first_width:
+                probe = _Probe(cut.k, (), None, None, n)
+                _descend(probe, sorted(hist, key=lambda h: h["bucket"]), len(order))
+                probes[r] = probe
+            else:
+                probes[r] = _Probe(cut.k, (), stats["lo"], stats["hi"], n)
 
     while any(not p.done for p in probes.values()):
         open_probes = {r: p for r, p in probes.items() if not p.done}
@@ -181,6 +199,27 @@ def locate_cuts(valid: DataFrame, ratios=DEFAULT_RATIOS, order=SPLIT_ORDER,
     return [cuts[float(r)] for r in ratios]
 
 
+def _descend(p: _Probe, rows: list, depth_total: int) -> None:
+    """Move a probe into the histogram bucket (rows sorted by bucket) that holds its target row."""
+    seen = 0
+    for row in rows:
+        if seen + row["n"] >= p.target:
+            p.below += seen
+            p.target -= seen
+            p.count = int(row["n"])
+            if row["vlo"] == row["vhi"]:
+                p.prefix = p.prefix + (row["vlo"],)
+                if len(p.prefix) == depth_total:
+                    p.done = True
+                else:
+                    p.lo, p.hi = row["wlo"], row["whi"]
+            else:
+                p.lo, p.hi = row["vlo"], row["vhi"]
+            return
+        seen += row["n"]
+    raise RuntimeError("split histogram lost rows; input changed while splitting?")
+
+
 def _in_region(order, probe: _Probe, key: tuple) -> bool:
     depth = len(probe.prefix)
     if key[:depth] != tuple(probe.prefix):
@@ -208,50 +247,35 @@ def _finish_small(valid: DataFrame, order, probes: dict[float, _Probe]) -> None:
 
 
 def _refine(valid: DataFrame, order, probes: dict[float, _Probe], buckets: int) -> None:
-    items = list(probes.items())
-    tags = []
-    for i, (_, p) in enumerate(items):
-        tags.append(F.when(_probe_filter(order, p),
-                           F.struct(F.lit(i).alias("probe"),
-                                    _bucket_expr(valid, order, p, buckets).alias("bucket"))))
-    # Every probe in one round is at the same depth or deeper; group per depth.
+    """One histogram job for every distinct region still in question."""
+    regions: dict[tuple, list[_Probe]] = {}
+    for p in probes.values():
+        regions.setdefault((p.prefix, p.lo, p.hi), []).append(p)
+    heads = [group[0] for group in regions.values()]
     by_depth: dict[int, list[int]] = {}
-    for i, (_, p) in enumerate(items):
+    for i, p in enumerate(heads):
         by_depth.setdefault(len(p.prefix), []).append(i)
     for depth, idx in by_depth.items():
         col = order[depth]
         nxt = order[depth + 1] if depth + 1 < len(order) else col
+        tags = [F.when(_probe_filter(order, heads[i]),
+                       F.struct(F.lit(i).alias("region"),
+                                _bucket_expr(valid, order, heads[i], buckets).alias("bucket")))
+                for i in idx]
         tagged = valid.select(
-            F.explode(F.filter(F.array(*[tags[i] for i in idx]), lambda x: x.isNotNull())).alias("t"),
+            F.explode(F.filter(F.array(*tags), lambda x: x.isNotNull())).alias("t"),
             F.col(col).alias("v"), F.col(nxt).alias("w"))
-        hist = (tagged.groupBy("t.probe", "t.bucket")
+        hist = (tagged.groupBy("t.region", "t.bucket")
                 .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("vlo"), F.max("v").alias("vhi"),
                      F.min("w").alias("wlo"), F.max("w").alias("whi"))
                 .collect())
-        per_probe: dict[int, list] = {}
+        per_region: dict[int, list] = {}
         for row in hist:
-            per_probe.setdefault(row["probe"], []).append(row)
+            per_region.setdefault(row["region"], []).append(row)
         for i in idx:
-            p = items[i][1]
-            rows = sorted(per_probe.get(i, []), key=lambda r: r["bucket"])
-            seen = 0
-            for row in rows:
-                if seen + row["n"] >= p.target:
-                    p.below += seen
-                    p.target -= seen
-                    p.count = int(row["n"])
-                    if row["vlo"] == row["vhi"]:
-                        p.prefix = p.prefix + (row["vlo"],)
-                        if len(p.prefix) == len(order):
-                            p.done = True
-                        else:
-                            p.lo, p.hi = row["wlo"], row["whi"]
-                    else:
-                        p.lo, p.hi = row["vlo"], row["vhi"]
-                    break
-                seen += row["n"]
-            else:
-                raise RuntimeError("split histogram lost rows; input changed while splitting?")
+            rows = sorted(per_region.get(i, []), key=lambda r: r["bucket"])
+            for p in regions[(heads[i].prefix, heads[i].lo, heads[i].hi)]:
+                _descend(p, rows, len(order))
 
 
 # --------------------------------------------------------------------------

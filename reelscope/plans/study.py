@@ -11,6 +11,7 @@ segmentation) compute it once.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -42,6 +43,8 @@ KMEANS_TOL = 1e-4
 KMEANS_INIT_STEPS = 2
 TOP_SEGMENTS = 5
 TOP_GENRES = 10
+# Independent fits submitted at once; each fit's stages use only a few tasks.
+FIT_PARALLELISM = 3
 
 GRID_SCHEMA = "config STRING, train_ratio DOUBLE, n_scored BIGINT, rmse DOUBLE, mse DOUBLE, mae DOUBLE"
 
@@ -151,15 +154,25 @@ class Study:
         return fz.predict_with(self.model(config, ratio), self.scorable(ratio))
 
     def grid(self) -> DataFrame:
-        """Held-out errors per config and ratio; finished rows are kept across runs."""
+        """Held-out errors per config and ratio; finished rows are kept across runs.
+
+        The fits are independent, so up to ``FIT_PARALLELISM`` of them run at
+        once, like a parallel model search.
+        """
         base = f"{self.root}/grid"
-        for cfg in self.configs:
-            for r in self.ratios:
-                path = f"{base}/config={cfg.name}/train_ratio={r}"
-                if path_exists(self.spark, path + "/_SUCCESS"):
-                    continue
-                row = self.predictions(cfg.name, r).agg(*error_aggregates())
-                row.coalesce(1).write.mode("overwrite").parquet(path)
+        self.key_rows()
+
+        def grid_row(cfg: ModelConfig, r: float) -> None:
+            path = f"{base}/config={cfg.name}/train_ratio={r}"
+            if path_exists(self.spark, path + "/_SUCCESS"):
+                return
+            row = self.predictions(cfg.name, r).agg(*error_aggregates())
+            row.coalesce(1).write.mode("overwrite").parquet(path)
+
+        tasks = [(cfg, r) for cfg in self.configs for r in self.ratios]
+        with ThreadPoolExecutor(max_workers=FIT_PARALLELISM) as pool:
+            for done in [pool.submit(grid_row, cfg, r) for cfg, r in tasks]:
+                done.result()
         return (self.spark.read.schema(GRID_SCHEMA).parquet(base)
                 .select("config", "train_ratio", "n_scored", "rmse", "mse", "mae"))
 
@@ -191,6 +204,9 @@ class Study:
         """train_ratio, user_id, cluster_id for every training user of every ratio."""
         path = f"{self.root}/assignments"
         if not path_exists(self.spark, path + "/_SUCCESS"):
+            with ThreadPoolExecutor(max_workers=FIT_PARALLELISM) as pool:
+                for done in [pool.submit(self.kmeans, r) for r in self.ratios]:
+                    done.result()
             parts = []
             for r in self.ratios:
                 a = segments.assign_nearest(self.user_factors(r), self.centres(r))
