@@ -24,6 +24,7 @@ from the test set.  Training sets of increasing ratios nest by construction.
 from __future__ import annotations
 
 import math
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -31,6 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelscope.session import workspace, write_table
 from reelscope.sources.tables import RATING_COLUMNS
 
 SPLIT_ORDER = ("ts", "user_id", "item_id", "rating")
@@ -408,17 +410,16 @@ def chronological_order(valid: DataFrame, order=SPLIT_ORDER, partitions: int | N
     Rows are range-partitioned on the full key and sorted inside each
     partition; the position inside a partition comes from
     ``monotonically_increasing_id`` and each partition's offset from a prefix
-    sum over the (small) per-partition counts.  The indexed table is
-    checkpointed first so both passes see the same partitioning.
+    sum over the (small) per-partition counts.  The indexed rows are written
+    once as a table under the checkpoint folder, so both passes read the same
+    partitioning and lineage is cut.
     """
     spark = valid.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     local = (valid.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
              .withColumn("_pid", F.spark_partition_id())
              .withColumn("_mid", F.monotonically_increasing_id()))
-    from reelscope.session import checkpoint_root
-    checkpoint_root(spark)
-    local = local.checkpoint(eager=True)
+    local = write_table(local, workspace(spark, "order", uuid.uuid4().hex))
     sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     from pyspark.sql.window import Window
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
