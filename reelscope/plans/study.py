@@ -125,6 +125,11 @@ class Study:
         return splits.scorable(self.test(ratio), self.train(ratio))
 
     # ------------------------------------------------------------- models
+    def prepare_fits(self) -> None:
+        """Write the shared inputs of the fits before fits run concurrently."""
+        self.splits()
+        self.key_rows()
+
     def key_rows(self) -> int:
         """Rows of the busiest user or item in the largest training set (training sets nest)."""
         if self._key_rows is None:
@@ -160,7 +165,7 @@ class Study:
         once, like a parallel model search.
         """
         base = f"{self.root}/grid"
-        self.key_rows()
+        self.prepare_fits()
 
         def grid_row(cfg: ModelConfig, r: float) -> None:
             path = f"{base}/config={cfg.name}/train_ratio={r}"
@@ -204,6 +209,7 @@ class Study:
         """train_ratio, user_id, cluster_id for every training user of every ratio."""
         path = f"{self.root}/assignments"
         if not path_exists(self.spark, path + "/_SUCCESS"):
+            self.prepare_fits()
             with ThreadPoolExecutor(max_workers=FIT_PARALLELISM) as pool:
                 for done in [pool.submit(self.kmeans, r) for r in self.ratios]:
                     done.result()
