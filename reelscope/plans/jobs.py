@@ -220,6 +220,11 @@ def segment_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study.of(spark, data_dir).genre_profile()
 
 
+def headline_profile(spark: SparkSession, data_dir: str, ratio: float = SEGMENT_RATIO) -> DataFrame:
+    """The study's headline at one ratio (0.8 by default): genres its largest segment rates highly."""
+    return segment_genre_profile(spark, data_dir).filter(F.col("train_ratio") == F.lit(float(ratio)))
+
+
 def segment_genre_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ratio, each genre's share among the largest segment's liked movies relative to everyone's."""
     return Study.of(spark, data_dir).genre_lift()
@@ -328,13 +333,25 @@ def classified_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.classify_feed_lines(read_rating_feed(spark, data_dir))
 
 
+def append_load(df: DataFrame, path: str, load_id: str) -> DataFrame:
+    """Add df to a table as the load ``load_id``; loading the same input again replaces that load."""
+    (df.withColumn("load_id", F.lit(load_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(path))
+    return df.sparkSession.read.parquet(path).filter(F.col("load_id") == load_id).drop("load_id")
+
+
+def load_key(data_dir: str, table: str) -> str:
+    return fingerprint(input_fingerprint(table_path(data_dir, table)))
+
+
 def ingest_rating_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid feed lines as typed ratings; rejects go to a quarantine table."""
-    out = job_dir(spark, data_dir, "feed_ingest")
-    classified = classified_feed(spark, data_dir)
-    classified.write.mode("overwrite").partitionBy("status").parquet(out)
-    written = spark.read.schema(feed.CLASSIFIED_SCHEMA).parquet(out)
-    return feed.valid_rows(written)
+    """Valid feed lines appended to the typed feed table; rejects appended to the quarantine table."""
+    classified = classified_feed(spark, data_dir).persist()
+    load = load_key(data_dir, "rating_feed")
+    append_load(feed.rejected_rows(classified), workspace(spark, "tables", "feed_quarantine"), load)
+    typed = append_load(feed.valid_rows(classified), workspace(spark, "tables", "feed_ratings"), load)
+    classified.unpersist()
+    return typed.select("file_name", "line_no", "user_id", "item_id", "rating", "ts")
 
 
 def rating_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,6 +386,16 @@ def classified_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_catalog_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed correction rows; lines that fail to parse go to the catalogue quarantine table."""
+    classified = classified_catalog(spark, data_dir).persist()
+    load = load_key(data_dir, "catalog_updates")
+    append_load(catalog.rejected_lines(classified), workspace(spark, "tables", "catalog_quarantine"), load)
+    parsed = append_load(catalog.parsed_movies(classified), workspace(spark, "tables", "catalog_corrections"), load)
+    classified.unpersist()
+    return parsed.select("file_name", "line_no", "item_id", "title", "genres")
+
+
+def parsed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.parsed_movies(classified_catalog(spark, data_dir))
 
 
@@ -377,7 +404,7 @@ def catalog_update_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corrected_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merge.upsert_catalogue(read_movies(spark, data_dir), parse_catalog_updates(spark, data_dir))
+    return merge.upsert_catalogue(read_movies(spark, data_dir), parsed_corrections(spark, data_dir))
 
 
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
