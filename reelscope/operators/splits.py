@@ -320,13 +320,25 @@ def test_set(valid: DataFrame, cut: Cut, order=SPLIT_ORDER) -> DataFrame:
 
 
 def labelled_splits(valid: DataFrame, cuts: list[Cut], order=SPLIT_ORDER) -> DataFrame:
-    """All splits in long form: the rating columns plus train_ratio and subset."""
-    parts = []
-    for cut in cuts:
-        for subset, df in (("train", train_set(valid, cut, order)), ("test", test_set(valid, cut, order))):
-            parts.append(df.select(*RATING_COLUMNS, F.lit(cut.ratio).alias("train_ratio"),
-                                   F.lit(subset).alias("subset")))
-    return reduce(DataFrame.unionByName, parts)
+    """All splits in long form: the rating columns plus train_ratio and subset.
+
+    Every test set is a suffix of the same order, so one distinct over the
+    rows after the earliest cut serves them all: each distinct row is tagged
+    with the ratios whose test set it belongs to, and the tags are exploded.
+    One shuffle instead of one per ratio.
+    """
+    cols = list(RATING_COLUMNS)
+    parts = [train_set(valid, cut, order).select(*cols, F.lit(cut.ratio).alias("train_ratio"),
+                                                  F.lit("train").alias("subset"))
+             for cut in cuts]
+    earliest = min(cuts, key=lambda c: c.k)
+    after_earliest = test_set(valid, earliest, order)
+    tags = [F.when(F.lit(True) if c.k == 0 else _lex_compare(order, c.key, False), F.lit(c.ratio))
+            for c in cuts]
+    tests = after_earliest.select(
+        *cols, F.explode(F.filter(F.array(*tags), lambda x: x.isNotNull())).alias("train_ratio")
+    ).select(*cols, "train_ratio", F.lit("test").alias("subset"))
+    return reduce(DataFrame.unionByName, [*parts, tests])
 
 
 def temporal_splits(valid: DataFrame, ratios=DEFAULT_RATIOS) -> DataFrame:
@@ -358,23 +370,28 @@ def split_fractions(splits: DataFrame, n_rows: int) -> DataFrame:
 
 
 def split_boundary(splits: DataFrame, cuts: list[Cut]) -> DataFrame:
-    """Boundary ts per ratio and how many train and test rows share it."""
+    """Boundary ts per ratio and how many train and test rows share it.
+
+    The boundaries are known, so the rows at them are selected with a
+    predicate that prunes to each ratio's partition and reaches the scan.
+    """
     spark = splits.sparkSession
     bounds = spark.createDataFrame(
         [(c.ratio, c.boundary_ts) for c in cuts], "train_ratio DOUBLE, boundary_ts BIGINT")
-    at = (splits.join(F.broadcast(bounds), ["train_ratio"])
-          .filter(F.col("ts") == F.col("boundary_ts"))
-          .groupBy("train_ratio")
-          .agg(F.sum(F.when(F.col("subset") == "train", 1).otherwise(0)).alias("n_train"),
-               F.sum(F.when(F.col("subset") == "test", 1).otherwise(0)).alias("n_test")))
+    located = [c for c in cuts if c.boundary_ts is not None]
+    if located:
+        at_boundary = reduce(lambda a, b: a | b, [
+            (F.col("train_ratio") == F.lit(c.ratio)) & (F.col("ts") == F.lit(c.boundary_ts)) for c in located])
+        at = (splits.filter(at_boundary).groupBy("train_ratio")
+              .agg(F.count(F.when(F.col("subset") == "train", 1)).alias("n_train"),
+                   F.count(F.when(F.col("subset") == "test", 1)).alias("n_test")))
+    else:
+        at = spark.createDataFrame([], "train_ratio DOUBLE, n_train BIGINT, n_test BIGINT")
+    known = F.col("boundary_ts").isNotNull()
     return (bounds.join(at, ["train_ratio"], "left")
             .select("train_ratio", "boundary_ts",
-                    F.when(F.col("boundary_ts").isNull(), None)
-                    .otherwise(F.coalesce(F.col("n_train"), F.lit(0))).cast("bigint")
-                    .alias("n_train_at_boundary"),
-                    F.when(F.col("boundary_ts").isNull(), None)
-                    .otherwise(F.coalesce(F.col("n_test"), F.lit(0))).cast("bigint")
-                    .alias("n_test_at_boundary")))
+                    F.when(known, F.coalesce(F.col("n_train"), F.lit(0))).cast("bigint").alias("n_train_at_boundary"),
+                    F.when(known, F.coalesce(F.col("n_test"), F.lit(0))).cast("bigint").alias("n_test_at_boundary")))
 
 
 def scorable(test: DataFrame, train: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from reelscope.functions.metrics import error_aggregates
 from reelscope.operators import factorization as fz
 from reelscope.operators import profiles, segments, splits
-from reelscope.session import fingerprint, input_fingerprint, path_exists, workspace
+from reelscope.session import (fingerprint, input_fingerprint, path_exists, read_small_text, workspace,
+                               write_small_text)
 from reelscope.sources.tables import read_movies, read_ratings, table_path, usable_ratings
 
 
@@ -89,18 +90,17 @@ class Study:
 
     # ------------------------------------------------------------- splits
     def cuts(self) -> list[splits.Cut]:
+        """Where each ratio cuts the log; located once and kept as a small JSON file."""
         if self._cuts is None:
-            path = f"{self.root}/cuts"
-            if path_exists(self.spark, path + "/_SUCCESS"):
-                rows = self.spark.read.text(path).collect()
-                loaded = [json.loads(r[0]) for r in rows]
-                by_ratio = {c["ratio"]: c for c in loaded}
+            path = f"{self.root}/cuts.json"
+            text = read_small_text(self.spark, path)
+            if text is not None:
+                by_ratio = {c["ratio"]: c for c in json.loads(text)}
                 self._cuts = [splits.Cut(**{**by_ratio[r], "key": tuple(by_ratio[r]["key"])})
                               for r in self.ratios]
             else:
                 found = splits.locate_cuts(self.valid(), self.ratios)
-                lines = [(json.dumps(asdict(c)),) for c in found]
-                self.spark.createDataFrame(lines, "value STRING").coalesce(1).write.mode("overwrite").text(path)
+                write_small_text(self.spark, path, json.dumps([asdict(c) for c in found]))
                 self._cuts = found
         return self._cuts
 
