@@ -33,10 +33,15 @@ def write_csv(df: DataFrame, path: str, header: tuple[str, ...]) -> None:
     df.toDF(*header).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return (spark.read.schema(schema).options(**_CSV_OPTIONS)
-            .option("nullValue", _NULL_SENTINEL).option("emptyValue", "")
-            .option("multiLine", True).option("mode", "FAILFAST").csv(path))
+def read_csv(spark: SparkSession, path: str, schema: str | None) -> DataFrame:
+    """Read headed CSV with a declared schema, or infer types when ``schema`` is None.
+
+    Inference scans the files an extra time and guesses types; it is offered for
+    exploring unfamiliar files, not for jobs.
+    """
+    reader = spark.read.options(**_CSV_OPTIONS).option("nullValue", _NULL_SENTINEL).option("emptyValue", "")
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.option("multiLine", True).option("mode", "FAILFAST").csv(path)
 
 
 def export_ratings_csv(ratings: DataFrame, path: str) -> None:

@@ -102,3 +102,27 @@ def test_table_scoring_matches_model_transform(spark):
     theirs = model.transform(rows.select(F.col("user_id").cast("int"), F.col("item_id").cast("int"), "rating"))
     for r in theirs.collect():
         assert abs(ours[(r.user_id, r.item_id)] - r.prediction) < 1e-4
+
+
+def test_mllib_user_factors_solve_weighted_normal_equations(spark):
+    df = planted_ratings(spark)
+    model = fz.fit_als(df, rank=4, max_iter=5, reg=0.1)
+    users = {r.id: np.array(r.features, dtype=float) for r in model.userFactors.collect()}
+    items = {r.id: np.array(r.features, dtype=float) for r in model.itemFactors.collect()}
+    rows = df.collect()
+    for u in list(users)[:10]:
+        obs = [(r.item_id, r.rating) for r in rows if r.user_id == u]
+        a = sum(np.outer(items[i], items[i]) for i, _ in obs) + 0.1 * len(obs) * np.eye(4)
+        b = sum(r * items[i] for i, r in obs)
+        assert np.allclose(a @ users[u], b, atol=1e-3 * max(1.0, np.abs(b).max()))
+
+
+def test_metrics_match_regression_evaluator(spark):
+    from pyspark.ml.evaluation import RegressionEvaluator
+    rng = np.random.default_rng(5)
+    data = [(float(a), float(b)) for a, b in zip(rng.normal(3, 1, 200), rng.normal(3, 1, 200))]
+    df = spark.createDataFrame(data, "rating DOUBLE, prediction DOUBLE")
+    (m,) = regression_metrics(df).collect()
+    for name in ("rmse", "mse", "mae"):
+        ev = RegressionEvaluator(metricName=name, labelCol="rating", predictionCol="prediction")
+        assert abs(ev.evaluate(df) - getattr(m, name)) < 1e-9

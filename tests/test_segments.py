@@ -56,3 +56,17 @@ def test_assignment_ties_go_to_lower_index(spark):
     assert got == {0: 0, 1: 0}
     near = segments.assign_nearest(pts, [[0.5, 0.0], [0.5 + 1e-12, 0.0]], tolerance=1e-9).collect()
     assert {r.cluster_id for r in near} == {0}
+
+
+def test_assignment_matches_kmeans_model(spark):
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(200, 5))
+    pts = points_df(spark, x)
+    model = KMeans(k=6, seed=1, maxIter=10).fit(pts.select(array_to_vector("features").alias("features")))
+    centres = [list(map(float, c)) for c in model.clusterCenters()]
+    ours = {r.user_id: r.cluster_id for r in segments.assign_nearest(pts, centres).collect()}
+    theirs = model.transform(pts.select("user_id", array_to_vector("features").alias("features")))
+    for r in theirs.collect():
+        assert ours[r.user_id] == r.prediction

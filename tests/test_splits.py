@@ -124,3 +124,14 @@ def test_scorable_rows_need_known_user_and_item(spark):
         (cut,) = splits.locate_cuts(df, [ratio])
         rows = splits.scorable(splits.test_set(df, cut), splits.train_set(df, cut)).collect()
         assert [(r.user_id, r.item_id) for r in rows] == [(3, 30)]
+
+
+def test_split_plan_has_no_single_task_step_or_python(spark, sf_small):
+    from reelscope.sources.tables import read_ratings, usable_ratings
+    valid = usable_ratings(read_ratings(spark, sf_small))
+    labelled = splits.labelled_splits(valid, splits.locate_cuts(valid))
+    labelled.write.format("noop").mode("overwrite").save()
+    plan = labelled._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" not in plan
+    assert "Python" not in plan and "ArrowEval" not in plan
+    assert plan.count("Exchange hashpartitioning") == 1
