@@ -36,30 +36,41 @@ def _long_form(wide: DataFrame, checks, value: str) -> DataFrame:
         "check", F.col(value).cast("bigint"))
 
 
+def row_copies(ratings: DataFrame) -> DataFrame:
+    """Distinct rows (nulls compared as equal) with how often each occurs."""
+    return ratings.select(*RATING_COLUMNS).groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+
+
 def ratings_quality(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Ten defect counts for the rating log (zero when clean)."""
-    r = ratings.select(*RATING_COLUMNS)
-    basic = r.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count(F.when(F.col("item_id").isNull(), 1)).alias("null_item"),
-        F.count(F.when(F.col("rating").isNull(), 1)).alias("null_rating"),
-        F.count(F.when(F.col("ts").isNull(), 1)).alias("null_ts"),
-        F.count(F.when(F.col("rating").isNotNull() & ~on_half_star_grid(F.col("rating")), 1))
-        .alias("rating_off_grid"),
-        F.count(F.when(F.col("ts") <= 0, 1)).alias("ts_not_positive"),
-        F.count(F.when(F.col("ts") >= FAR_FUTURE_TS, 1)).alias("ts_after_2030"),
+    """Ten defect counts for the rating log (zero when clean).
+
+    The counts are read off the grouping of the log by all four columns
+    (distinct rows with their copy counts), so the null, range and repeat
+    checks need one aggregation pass over the grouped rows.
+    """
+    copies = row_copies(ratings)
+    n = F.col("n")
+
+    def rows_where(cond):
+        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0))
+
+    basic = copies.agg(
+        F.coalesce(F.sum(n), F.lit(0)).alias("total"),
+        rows_where(F.col("item_id").isNull()).alias("null_item"),
+        rows_where(F.col("rating").isNull()).alias("null_rating"),
+        rows_where(F.col("ts").isNull()).alias("null_ts"),
+        rows_where(F.col("rating").isNotNull() & ~on_half_star_grid(F.col("rating"))).alias("rating_off_grid"),
+        rows_where(F.col("ts") <= 0).alias("ts_not_positive"),
+        rows_where(F.col("ts") >= FAR_FUTURE_TS).alias("ts_after_2030"),
+        F.coalesce(F.sum(n - 1), F.lit(0)).alias("repeated_rows"),
     )
-    # Grouping treats nulls as equal, as the repeat count requires.
-    copies = r.groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    repeated = copies.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("repeated_rows"))
     re_rated = (copies.filter(F.col("item_id").isNotNull())
-                .groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("n"))
-                .agg(F.count(F.when(F.col("n") >= 2, 1)).alias("re_rated_pairs")))
-    unknown = (r.filter(F.col("item_id").isNotNull())
+                .groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("versions"))
+                .agg(F.count(F.when(F.col("versions") >= 2, 1)).alias("re_rated_pairs")))
+    unknown = (copies.filter(F.col("item_id").isNotNull())
                .join(movies.select("item_id"), ["item_id"], "left_anti")
-               .agg(F.count(F.lit(1)).alias("unknown_item")))
-    parts = [_long_form(basic, RATINGS_CHECKS[:7], "n_rows"),
-             _long_form(repeated, ["repeated_rows"], "n_rows"),
+               .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("unknown_item")))
+    parts = [_long_form(basic, RATINGS_CHECKS[:7] + ("repeated_rows",), "n_rows"),
              _long_form(re_rated, ["re_rated_pairs"], "n_rows"),
              _long_form(unknown, ["unknown_item"], "n_rows")]
     return union_all(parts)

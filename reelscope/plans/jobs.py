@@ -48,14 +48,14 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def rating_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All rows, rows with no null field, and distinct such rows."""
-    r = read_ratings(spark, data_dir)
+    """All rows, rows with no null field, and distinct such rows, from one grouping of the log."""
+    copies = quality.row_copies(read_ratings(spark, data_dir))
     ok = F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & F.col("rating").isNotNull() \
         & F.col("ts").isNotNull()
-    counts = r.agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"),
-                   F.count(F.when(ok, 1)).cast("bigint").alias("n_valid"))
-    n_distinct = usable_ratings(r).distinct().agg(F.count(F.lit(1))).scalar()
-    return counts.select("n_rows", "n_valid", n_distinct.cast("bigint").alias("n_distinct_valid"))
+    return copies.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_rows"),
+        F.coalesce(F.sum(F.when(ok, F.col("n"))), F.lit(0)).cast("bigint").alias("n_valid"),
+        F.count(F.when(ok, 1)).cast("bigint").alias("n_distinct_valid"))
 
 
 def distinct_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
