@@ -37,6 +37,7 @@ def job_dir(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def valid_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the rating log with no null field (repeats and off-scale values kept)."""
     return usable_ratings(read_ratings(spark, data_dir))
 
 
@@ -59,10 +60,12 @@ def rating_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable log without exact repeated rows; re-ratings of a pair all stay."""
     return valid_ratings(spark, data_dir).distinct()
 
 
 def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's current rating of each movie: greatest ts, then greatest rating."""
     return merge.latest_per_pair(valid_ratings(spark, data_dir))
 
 
@@ -76,48 +79,58 @@ def temporal_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_fractions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per ratio and subset and their share of the usable log."""
     study = Study.of(spark, data_dir)
     return splits.split_fractions(study.splits(), study.n_valid())
 
 
 def split_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training-set size floor(N * ratio) per ratio, in double arithmetic."""
     return splits.cutoffs(valid_ratings(spark, data_dir))
 
 
 def train_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earliest 80% of the usable log, repeats kept (read from the persisted splits)."""
     return Study.of(spark, data_dir).train(0.8)
 
 
 def test_remainder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct rows after the 80% cut that equal no training row."""
     return Study.of(spark, data_dir).test(0.8)
 
 
 def split_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ratio, the timestamp of the last training row and the rows at it on each side."""
     study = Study.of(spark, data_dir)
     return splits.split_boundary(study.splits(), study.cuts())
 
 
 def chronological_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable row numbered 1..N in split order, without a single-task sort."""
     return splits.chronological_order(valid_ratings(spark, data_dir))
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 20 usable rows in split order, ranked."""
     return splits.first_rows(valid_ratings(spark, data_dir), 20)
 
 
 def scorable_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows whose user and movie both occur in the same ratio's training set."""
     study = Study.of(spark, data_dir)
     return _union([study.scorable(r).select(F.lit(r).alias("train_ratio"), *RATING_COLUMNS)
                    for r in study.ratios])
 
 
 def cold_start_by_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ratio, test rows, scorable rows, and rows with an unseen user or movie."""
     study = Study.of(spark, data_dir)
     return _union([splits.cold_start_counts(study.test(r), study.train(r))
                    .select(F.lit(r).alias("train_ratio"), "*") for r in study.ratios])
 
 
 def approx_split_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate ts cuts per ratio from one quantile pass, with exact counts at each."""
     return approx.split_boundaries(valid_ratings(spark, data_dir))
 
 
@@ -130,22 +143,27 @@ def als_evaluation_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grid's metrics side by side: one row per ratio and metric, a column per config."""
     return reports.model_comparison(Study.of(spark, data_dir).grid())
 
 
 def als_fit_default(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned rank-10 factors of the 0.8 training set, one row per user and per movie."""
     return fz.model_factor_table(Study.of(spark, data_dir).model("rank10", SEGMENT_RATIO))
 
 
 def als_fit_rank25(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned rank-25 factors of the 0.8 training set, one row per user and per movie."""
     return fz.model_factor_table(Study.of(spark, data_dir).model("rank25", SEGMENT_RATIO))
 
 
 def als_predict_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank-25 predictions for the scorable 0.8 test rows, unclipped."""
     return Study.of(spark, data_dir).predictions("rank25", SEGMENT_RATIO)
 
 
 def user_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each 0.8 training user's rank-25 vector, the input of the segmentation."""
     return Study.of(spark, data_dir).user_factors(SEGMENT_RATIO)
 
 
@@ -198,19 +216,23 @@ def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 k-means centres fitted to the 0.8 user factors."""
     return Study.of(spark, data_dir).centres_frame(SEGMENT_RATIO)
 
 
 def kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each 0.8 training user's nearest learned centre."""
     a = Study.of(spark, data_dir).assignments()
     return a.filter(F.col("train_ratio") == F.lit(SEGMENT_RATIO)).select("user_id", "cluster_id")
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five largest user segments per ratio, by size rank."""
     return Study.of(spark, data_dir).top_segments()
 
 
 def cluster_size_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment sizes of the three ratios side by side, aligned by size rank."""
     tops = Study.of(spark, data_dir).top_segments()
     return reports.by_ratio_columns(tops, "size_rank", "n_users")
 
@@ -231,6 +253,7 @@ def segment_genre_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_segments_genre_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked genres of each of the five largest 0.8 segments."""
     return Study.of(spark, data_dir).top_segment_profiles(SEGMENT_RATIO)
 
 
@@ -258,32 +281,39 @@ def rating_study_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movie_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per listed genre of each movie, with its position; no trimming or case folding."""
     return genre_elements(read_movies(spark, data_dir))
 
 
 def catalog_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalogue genre ranked by how many listings carry it."""
     return profiles.catalogue_genre_ranking(read_movies(spark, data_dir))
 
 
 def item_mean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating count and plain mean per movie over the usable log."""
     return profiles.item_means(valid_ratings(spark, data_dir))
 
 
 def top_rated_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies whose mean rating is at least 4, with no minimum vote count."""
     return profiles.top_rated(profiles.item_means(valid_ratings(spark, data_dir)))
 
 
 def top_item_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-rated movies with their catalogue title and genres; uncatalogued ones drop out."""
     top = profiles.top_rated(profiles.item_means(valid_ratings(spark, data_dir)))
     return profiles.attach_details(top, read_movies(spark, data_dir)).select(
         "item_id", "title", "genres", "avg_rating")
 
 
 def catalog_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue defect counts by kind (null or repeated genres, odd titles, ...)."""
     return quality.catalogue_quality(read_movies(spark, data_dir))
 
 
 def ratings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating-log defect counts by kind (nulls, off-scale values, repeats, ...)."""
     return quality.ratings_quality(read_ratings(spark, data_dir), read_movies(spark, data_dir))
 
 
@@ -291,38 +321,47 @@ def ratings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_popularity_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most-rated movies with title, count and mean."""
     return stats.item_popularity(valid_ratings(spark, data_dir), read_movies(spark, data_dir))
 
 
 def genre_mean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating count and mean per genre, each rating counted once per genre of its movie."""
     return stats.genre_means(valid_ratings(spark, data_dir), read_movies(spark, data_dir))
 
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each rating value occurs, off-scale values included."""
     return stats.rating_distribution(read_ratings(spark, data_dir))
 
 
 def monthly_rating_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings, distinct raters and mean rating per UTC calendar month."""
     return stats.monthly_volume(valid_ratings(spark, data_dir))
 
 
 def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rater: ratings, distinct movies, mean rating, first and last time."""
     return stats.user_activity(valid_ratings(spark, data_dir))
 
 
 def top_raters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten heaviest raters and their share of the log."""
     return stats.top_raters(read_ratings(spark, data_dir))
 
 
 def approx_distinct_raters_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raters per movie from an HLL sketch per movie."""
     return approx.distinct_raters(valid_ratings(spark, data_dir))
 
 
 def approx_rating_quantiles_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile rating per genre."""
     return approx.genre_quantiles(valid_ratings(spark, data_dir), read_movies(spark, data_dir))
 
 
 def approx_heavy_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies that draw at least 1% of all ratings, from one aggregation pass."""
     return approx.heavy_items(valid_ratings(spark, data_dir))
 
 
@@ -330,6 +369,7 @@ def approx_heavy_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classified_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct feed line labelled skip, valid or reject, with parsed values."""
     return feed.classify_feed_lines(read_rating_feed(spark, data_dir))
 
 
@@ -355,10 +395,12 @@ def ingest_rating_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed lines that fail validation, with the first failed check."""
     return feed.rejected_rows(classified_feed(spark, data_dir))
 
 
 def valid_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of the valid feed lines."""
     return feed.valid_rows(classified_feed(spark, data_dir))
 
 
@@ -371,6 +413,7 @@ def ratings_upsert_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_overlap_with_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid feed ratings counted as exact copies, re-ratings or new pairs of the log."""
     tagged = merge.classify_against_log(valid_feed(spark, data_dir).select(*RATING_COLUMNS),
                                         valid_ratings(spark, data_dir))
     counts = tagged.groupBy("kind").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"),
@@ -382,6 +425,7 @@ def feed_overlap_with_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classified_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct correction line labelled skip, valid or reject, with parsed fields."""
     return catalog.classify_catalog_lines(read_catalog_updates(spark, data_dir))
 
 
@@ -400,10 +444,12 @@ def parsed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_update_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correction lines that fail to parse, with the reason."""
     return catalog.rejected_lines(classified_catalog(spark, data_dir))
 
 
 def corrected_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue with the newest correction of each movie applied."""
     return merge.upsert_catalogue(read_movies(spark, data_dir), parsed_corrections(spark, data_dir))
 
 
@@ -415,6 +461,7 @@ def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the usable log refers to catalogued movies, before and after corrections."""
     valid = valid_ratings(spark, data_dir)
     parts = []
     for name, cat in (("current", read_movies(spark, data_dir)), ("updated", corrected_catalogue(spark, data_dir))):
@@ -433,18 +480,21 @@ def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratings_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating log exported as headed CSV and read back with its declared schema."""
     path = job_dir(spark, data_dir, "ratings_csv")
     csv_io.export_ratings_csv(read_ratings(spark, data_dir), path)
     return csv_io.read_ratings_csv(spark, path)
 
 
 def movies_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue exported as quoted CSV and read back intact."""
     path = job_dir(spark, data_dir, "movies_csv")
     csv_io.export_movies_csv(read_movies(spark, data_dir), path)
     return csv_io.read_movies_csv(spark, path)
 
 
 def ratings_partitioned_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable log written partitioned by UTC year; rows per year read back."""
     path = job_dir(spark, data_dir, "ratings_by_year")
     written = csv_io.export_by_year(valid_ratings(spark, data_dir), path)
     return written.groupBy("year").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
