@@ -20,11 +20,13 @@ BOUNDARY_ACCURACY = 10000
 
 
 def distinct_raters(valid: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Estimated distinct raters per item (DataSketches HLL, lg_k = 14)."""
     return valid.groupBy("item_id").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("bigint").alias("n_raters_est"))
 
 
 def genre_quantiles(valid: DataFrame, movies: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Exact count and approximate median and 90th percentile rating per genre."""
     q = F.percentile_approx("rating", [0.5, 0.9], accuracy)
     return (genre_contributions(valid, movies).groupBy("genre")
             .agg(F.count(F.lit(1)).cast("bigint").alias("n_ratings"), q.alias("_q"))

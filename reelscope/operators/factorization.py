@@ -73,10 +73,12 @@ def factor_table(model: ALSModel) -> DataFrame:
 
 
 def user_factors(model: ALSModel) -> DataFrame:
+    """An MLlib model's user factors as (user_id, features)."""
     return model.userFactors.select(F.col("id").cast("bigint").alias("user_id"), "features")
 
 
 def item_factors(model: ALSModel) -> DataFrame:
+    """An MLlib model's item factors as (item_id, features)."""
     return model.itemFactors.select(F.col("id").cast("bigint").alias("item_id"), "features")
 
 

@@ -33,6 +33,7 @@ def top_clusters(sizes: DataFrame, n: int = 5, by: list[str] | None = None) -> D
 
 
 def largest_cluster(sizes: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """The biggest cluster (ties to the lower id), per group of ``by``."""
     return top_clusters(sizes, 1, by).drop("size_rank")
 
 

@@ -440,6 +440,7 @@ def parse_catalog_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parsed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed correction rows, without writing the load tables."""
     return catalog.parsed_movies(classified_catalog(spark, data_dir))
 
 

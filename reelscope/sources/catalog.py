@@ -106,11 +106,13 @@ def classify_catalog_lines(lines: DataFrame) -> DataFrame:
 
 
 def parsed_movies(classified: DataFrame) -> DataFrame:
+    """Typed rows of the valid correction lines."""
     return (classified.filter(F.col("status") == "valid")
             .select("file_name", "line_no", "item_id", "title", "genres"))
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:
+    """The quarantine rows: raw correction line and reason."""
     return (classified.filter(F.col("status") == "reject")
             .select("file_name", "line_no", "line", "reason"))
 

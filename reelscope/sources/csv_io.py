@@ -30,6 +30,7 @@ _NULL_SENTINEL = "\u0000"
 
 
 def write_csv(df: DataFrame, path: str, header: tuple[str, ...]) -> None:
+    """Write headed, RFC 4180-quoted CSV under the given header names."""
     df.toDF(*header).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
 
@@ -45,18 +46,22 @@ def read_csv(spark: SparkSession, path: str, schema: str | None) -> DataFrame:
 
 
 def export_ratings_csv(ratings: DataFrame, path: str) -> None:
+    """Write ratings as CSV with the header userId,movieId,rating,timestamp."""
     write_csv(ratings.select("user_id", "item_id", "rating", "ts"), path, RATINGS_HEADER)
 
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read ratings CSV back with the declared rating schema."""
     return read_csv(spark, path, RATINGS_SCHEMA)
 
 
 def export_movies_csv(movies: DataFrame, path: str) -> None:
+    """Write the catalogue as CSV with the header movieId,title,genres."""
     write_csv(movies.select("item_id", "title", "genres"), path, MOVIES_HEADER)
 
 
 def read_movies_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read catalogue CSV back with the declared movie schema."""
     return read_csv(spark, path, MOVIES_SCHEMA)
 
 

@@ -36,18 +36,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating log with its declared schema."""
     return read_table(spark, data_dir, "ratings")
 
 
 def read_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The movie catalogue with its declared schema."""
     return read_table(spark, data_dir, "movies")
 
 
 def read_catalog_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw catalogue-correction lines with their declared schema."""
     return read_table(spark, data_dir, "catalog_updates")
 
 
 def read_rating_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rating-feed lines with their declared schema."""
     return read_table(spark, data_dir, "rating_feed")
 
 

@@ -130,18 +130,22 @@ def ingest(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir:
 
 
 def ingested_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every line taken by the ingest, with its status, reason and parsed values."""
     return _read_batches(spark, f"{out_dir}/lines", CLASSIFIED_SCHEMA)
 
 
 def ingested_valid(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The typed ratings the ingest accepted: one row per distinct valid line."""
     return feed.valid_rows(ingested_lines(spark, out_dir))
 
 
 def ingested_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The quarantine: rejected lines with the first failed check."""
     return feed.rejected_rows(ingested_lines(spark, out_dir))
 
 
 def held_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Valid feed rows whose movie is missing from the known catalogue."""
     return _read_batches(spark, f"{out_dir}/held", VALID_SCHEMA + ", batch_id BIGINT").drop("batch_id")
 
 
@@ -182,6 +186,7 @@ def run_item_stats(spark: SparkSession, landing_dir: str, out_dir: str, checkpoi
 
 
 def item_stats(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current count and mean rating per movie from the running aggregate's changelog."""
     cur = _latest_changes(spark, f"{out_dir}/item_stats", "item_id BIGINT, n_ratings BIGINT, sum_rating DOUBLE",
                           ["item_id"])
     return cur.select("item_id", "n_ratings", (F.col("sum_rating") / F.col("n_ratings")).alias("avg_rating"))
@@ -205,6 +210,7 @@ def run_daily_volume(spark: SparkSession, landing_dir: str, out_dir: str, checkp
 
 
 def daily_volume(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Ratings and distinct raters per event day from the running aggregate's changelog."""
     cur = _latest_changes(spark, f"{out_dir}/daily_user", "day DATE, user_id BIGINT, n BIGINT", ["day", "user_id"])
     return cur.groupBy("day").agg(F.sum("n").cast("bigint").alias("n_ratings"),
                                   F.count(F.lit(1)).cast("bigint").alias("n_users"))
@@ -222,6 +228,7 @@ def run_dedup(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_di
 
 
 def deduplicated(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The distinct rating tuples the de-duplicating stream emitted."""
     return spark.read.schema("user_id BIGINT, item_id BIGINT, rating DOUBLE, ts BIGINT").parquet(
         f"{out_dir}/distinct")
 
@@ -245,6 +252,7 @@ def run_latest_upsert(spark: SparkSession, landing_dir: str, out_dir: str, check
 
 
 def current_ratings(spark: SparkSession, base: DataFrame, out_dir: str) -> DataFrame:
+    """The current-ratings table: the base merged with every micro-batch delta."""
     deltas = _read_batches(spark, f"{out_dir}/deltas",
                            "user_id BIGINT, item_id BIGINT, rating DOUBLE, ts BIGINT, batch_id BIGINT")
     return latest_per_pair(base.select(*RATING_COLUMNS).unionByName(deltas.select(*RATING_COLUMNS)))
