@@ -62,3 +62,29 @@ def test_approximations_stay_within_bounds(spark, sf_medium):
         k = math.floor(n_total * c.train_ratio)
         assert c.n_before == sum(1 for t in ts if t <= c.cut_ts)
         assert abs(c.n_before - k) <= 0.005 * n_total or ts[k - 1] == c.cut_ts
+
+
+def test_genre_quantiles_within_rank_error(spark, sf_medium):
+    from reelscope.sources.tables import read_movies
+    valid = usable_ratings(read_ratings(spark, sf_medium))
+    movies = read_movies(spark, sf_medium)
+    got = {r.genre: r for r in approx.genre_quantiles(valid, movies).collect()}
+    genres = {}
+    for m in movies.collect():
+        if m.genres is not None:
+            genres[m.item_id] = m.genres.split("|")
+    values = {}
+    for r in valid.select("item_id", "rating").collect():
+        for g in genres.get(r.item_id, []):
+            values.setdefault(g, []).append(r.rating)
+    assert set(got) == set(values)
+    for g, vals in values.items():
+        vals.sort()
+        n = len(vals)
+        assert got[g].n_ratings == n
+        for q, v in ((0.5, got[g].p50), (0.9, got[g].p90)):
+            assert v in vals
+            lo = sum(1 for x in vals if x < v)
+            hi = sum(1 for x in vals if x <= v)
+            # Some rank the value can take lies within 1% of n of q * n.
+            assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
