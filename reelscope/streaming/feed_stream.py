@@ -96,10 +96,13 @@ def ingest(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir:
            files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> None:
     """Process every file that has landed, then stop (``availableNow``).
 
-    Writes, per micro-batch: ``deliveries`` (every arrival, for the audit),
-    ``lines`` (each line not taken in an earlier batch, with its status), and,
-    when ``known_items`` (item_id) is given, ``held`` (valid rows whose movie
-    is not in it).  Valid rows and rejects are views over ``lines``.
+    Writes, per micro-batch: ``deliveries`` (every arrival, a small ledger for
+    the audit and for spotting re-deliveries), ``lines`` (each line not taken
+    before, with its status; laid out by file name, then batch), and, when
+    ``known_items`` (item_id) is given, ``held`` (valid rows whose movie is
+    not in it).  Valid rows and rejects are views over ``lines``.  Only a
+    re-delivered file's own earlier lines are read back, so a batch's work
+    does not grow with the history of the feed.
     """
     known = known_items.select("item_id").distinct() if known_items is not None else None
 
@@ -108,16 +111,23 @@ def ingest(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir:
         batch = batch.persist()
         arrivals = batch.select("file_name", "path")
         arrivals.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/deliveries", batch_id))
+        names = [r[0] for r in arrivals.select("file_name").distinct().collect()]
+        seen = [r[0] for r in _read_batches(batch_spark, f"{out_dir}/deliveries",
+                                            "file_name STRING, path STRING, batch_id BIGINT")
+                .filter((F.col("batch_id") < batch_id) & F.col("file_name").isin(names))
+                .select("file_name").distinct().collect()]
         arrived = file_lines(batch).select(*LINE_IDENTITY).distinct()
-        # Lines of the same files recorded by earlier batches (only re-delivered names match).
-        earlier = (_read_batches(batch_spark, f"{out_dir}/lines", CLASSIFIED_SCHEMA)
-                   .filter(F.col("batch_id") < batch_id)
-                   .join(arrivals.select("file_name").distinct(), ["file_name"], "left_semi")
-                   .select(*LINE_IDENTITY))
-        classified = feed.classify_lines(arrived.join(earlier, LINE_IDENTITY, "left_anti"))
-        classified.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/lines", batch_id))
+        if seen:
+            earlier = (_read_batches(batch_spark, f"{out_dir}/lines", CLASSIFIED_SCHEMA)
+                       .filter(F.col("file_name").isin(seen) & (F.col("batch_id") < batch_id))
+                       .select(*LINE_IDENTITY))
+            arrived = arrived.join(earlier, LINE_IDENTITY, "left_anti")
+        classified = feed.classify_lines(arrived).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        (classified.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("file_name", "batch_id").parquet(f"{out_dir}/lines"))
         if known is not None:
-            lines = batch_spark.read.parquet(_batch_path(f"{out_dir}/lines", batch_id))
+            lines = (batch_spark.read.schema(CLASSIFIED_SCHEMA).parquet(f"{out_dir}/lines")
+                     .filter(F.col("file_name").isin(names) & (F.col("batch_id") == batch_id)))
             held = feed.valid_rows(lines).join(known, ["item_id"], "left_anti")
             held.select("file_name", "line_no", "user_id", "item_id", "rating", "ts") \
                 .write.mode("overwrite").parquet(_batch_path(f"{out_dir}/held", batch_id))
