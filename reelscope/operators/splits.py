@@ -398,7 +398,8 @@ def scorable(test: DataFrame, train: DataFrame) -> DataFrame:
     """Test rows whose user and item both occur in train (the rows a factor model can score)."""
     users = train.select("user_id").distinct()
     items = train.select("item_id").distinct()
-    return test.join(users, ["user_id"], "left_semi").join(items, ["item_id"], "left_semi")
+    kept = test.join(users, ["user_id"], "left_semi").join(items, ["item_id"], "left_semi")
+    return kept.select(*test.columns)
 
 
 def cold_start_counts(test: DataFrame, train: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from reelscope.operators import factorization as fz
 from reelscope.operators.recommend import nearest_neighbours, recommend_unseen
 from reelscope.plans import reports
 from reelscope.plans.study import Study
-from reelscope.session import fingerprint, input_fingerprint, workspace
+from reelscope.session import fingerprint, input_fingerprint, workspace, write_table
 from reelscope.sources import catalog, csv_io, feed
 from reelscope.sources.tables import (RATING_COLUMNS, read_catalog_updates, read_movies, read_rating_feed,
                                       read_ratings, table_path, usable_ratings)
@@ -375,9 +375,11 @@ def classified_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_load(df: DataFrame, path: str, load_id: str) -> DataFrame:
     """Add df to a table as the load ``load_id``; loading the same input again replaces that load."""
-    (df.withColumn("load_id", F.lit(load_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(path))
-    return df.sparkSession.read.parquet(path).filter(F.col("load_id") == load_id).drop("load_id")
+    tagged = df.withColumn("load_id", F.lit(load_id))
+    (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("load_id").parquet(path))
+    back = df.sparkSession.read.schema(tagged.schema).parquet(path)
+    return back.filter(F.col("load_id") == load_id).drop("load_id")
 
 
 def load_key(data_dir: str, table: str) -> str:
@@ -407,9 +409,7 @@ def valid_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratings_upsert_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating log with the valid feed merged in: one current row per pair."""
     merged = merge.upsert_ratings(valid_ratings(spark, data_dir), valid_feed(spark, data_dir))
-    out = job_dir(spark, data_dir, "ratings_merged")
-    merged.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return write_table(merged, job_dir(spark, data_dir, "ratings_merged"))
 
 
 def feed_overlap_with_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -456,9 +456,7 @@ def corrected_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue with corrections applied, written and read back."""
-    out = job_dir(spark, data_dir, "catalogue_merged")
-    corrected_catalogue(spark, data_dir).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return write_table(corrected_catalogue(spark, data_dir), job_dir(spark, data_dir, "catalogue_merged"))
 
 
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -221,7 +221,7 @@ class Study:
             for p in parts[1:]:
                 df = df.unionByName(p)
             df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema("train_ratio DOUBLE, user_id BIGINT, cluster_id INT").parquet(path)
 
     def segment_sizes(self) -> DataFrame:
         return segments.cluster_sizes(self.assignments(), by=["train_ratio"])

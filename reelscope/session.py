@@ -113,7 +113,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # The writer's schema, so an empty result (no data files) reads back empty.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def cached_table(spark: SparkSession, path: str, build) -> DataFrame:
@@ -125,4 +126,5 @@ def cached_table(spark: SparkSession, path: str, build) -> DataFrame:
     if not path_exists(spark, path + "/_SUCCESS"):
         df = build()
         df.write.mode("overwrite").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
     return spark.read.parquet(path)

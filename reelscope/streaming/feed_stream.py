@@ -270,5 +270,6 @@ def current_ratings(spark: SparkSession, base: DataFrame, out_dir: str) -> DataF
 
 def compact(spark: SparkSession, base: DataFrame, out_dir: str, target: str) -> DataFrame:
     """Write base plus deltas as a new base table at ``target``."""
-    current_ratings(spark, base, out_dir).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    merged = current_ratings(spark, base, out_dir)
+    merged.write.mode("overwrite").parquet(target)
+    return spark.read.schema(merged.schema).parquet(target)

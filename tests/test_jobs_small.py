@@ -93,3 +93,28 @@ def test_grid_resumes_without_refitting(spark, folder, monkeypatch):
     for r in rows:
         if r.n_scored:
             assert r.mae <= r.rmse + 1e-12
+
+
+@pytest.fixture(scope="module")
+def empty_folder(spark, tmp_path_factory):
+    root = str(tmp_path_factory.mktemp("empty"))
+    spark.createDataFrame([], "user_id BIGINT, item_id BIGINT, rating DOUBLE, ts BIGINT") \
+        .write.parquet(os.path.join(root, "ratings.parquet"))
+    spark.createDataFrame([], "item_id BIGINT, title STRING, genres STRING") \
+        .write.parquet(os.path.join(root, "movies.parquet"))
+    for name in ("catalog_updates", "rating_feed"):
+        spark.createDataFrame([], "file_name STRING, line_no BIGINT, line STRING") \
+            .write.parquet(os.path.join(root, f"{name}.parquet"))
+    return root
+
+
+@pytest.mark.parametrize("name", ["rating_count", "temporal_splits", "split_fractions", "split_cutoffs",
+                                  "split_boundary", "chronological_order", "ratings_quality_report",
+                                  "ingest_rating_feed", "parse_catalog_updates", "catalog_upsert",
+                                  "ratings_upsert_from_feed", "mean_baseline_metrics", "top_raters"])
+def test_jobs_accept_an_empty_log(spark, empty_folder, name):
+    rows = getattr(jobs, name)(spark, empty_folder).collect()
+    if name == "rating_count":
+        assert [tuple(r) for r in rows] == [(0, 0, 0)]
+    if name == "split_boundary":
+        assert all(r.boundary_ts is None and r.n_train_at_boundary is None for r in rows)
