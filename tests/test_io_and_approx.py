@@ -88,3 +88,18 @@ def test_genre_quantiles_within_rank_error(spark, sf_medium):
             hi = sum(1 for x in vals if x <= v)
             # Some rank the value can take lies within 1% of n of q * n.
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_calendar_fields_ignore_session_time_zone(spark):
+    from reelscope.operators.stats import utc_date, utc_month, utc_year
+    df = spark.createDataFrame([(0,), (-1,), (1483228799,), (1483228800,), (4103389515,)], "ts BIGINT")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        got = [(str(r.d), r.m, r.y) for r in
+               df.select(utc_date("ts").alias("d"), utc_month("ts").alias("m"), utc_year("ts").alias("y")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [("1970-01-01", "1970-01", 1970), ("1969-12-31", "1969-12", 1969),
+                   ("2016-12-31", "2016-12", 2016), ("2017-01-01", "2017-01", 2017),
+                   ("2100-01-11", "2100-01", 2100)]
