@@ -37,6 +37,12 @@ def largest_cluster(sizes: DataFrame, by: list[str] | None = None) -> DataFrame:
     return top_clusters(sizes, 1, by).drop("size_rank")
 
 
+def cluster_members(assignments: DataFrame, clusters: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Users of the chosen clusters (a semi-join on the cluster id and any grouping keys)."""
+    keys = [*(by or []), "cluster_id"]
+    return assignments.join(clusters.select(*keys), keys, "left_semi")
+
+
 def collect_centres(centres: DataFrame, id_col: str = "cluster_id", vec_col: str = "center") -> list[list[float]]:
     """Centres as a dense 0..k-1 list; k is bounded so the table is safe to fetch."""
     k = centres.count()

@@ -236,8 +236,7 @@ class Study:
     def genre_profile(self, top: int | None = TOP_GENRES) -> DataFrame:
         """Per ratio, the ranked genres the largest segment rates highly."""
         largest = segments.largest_cluster(self.segment_sizes(), by=["train_ratio"])
-        members = self.assignments().join(largest.select("train_ratio", "cluster_id"),
-                                          ["train_ratio", "cluster_id"], "left_semi")
+        members = segments.cluster_members(self.assignments(), largest, by=["train_ratio"])
         ranked = profiles.segment_profile(self.all_train(), members.select("train_ratio", "user_id"),
                                           self.movies(), by=["train_ratio"], top=top)
         return ranked.select("train_ratio", F.col("genre_rank").cast("int"), "genre", "genre_count")
