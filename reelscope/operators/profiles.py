@@ -98,7 +98,8 @@ def genre_lift(segment_counts: DataFrame, overall_counts: DataFrame, by: list[st
 
     Both inputs are (by..., genre, genre_count); shares are taken within each
     group of ``by``.  A lift above 1 means the segment likes the genre more
-    than users at large do.
+    than users at large do.  A genre that none of everyone's liked movies
+    carries has no overall share, and its lift is null.
     """
     seg_total = segment_counts.groupBy(*by).agg(F.sum("genre_count").alias("_seg_total"))
     all_total = overall_counts.groupBy(*by).agg(F.sum("genre_count").alias("_all_total"))
