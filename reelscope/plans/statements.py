@@ -313,7 +313,7 @@ RATINGS_CSV_ROUND_TRIP = "SELECT user_id, item_id, rating, ts FROM ratings"
 MOVIES_CSV_ROUND_TRIP = "SELECT item_id, title, genres FROM movies"
 
 
-def oracle_statements() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     """Job name to the SQL statement of its result."""
     return {
         "temporal_splits": TEMPORAL_SPLITS,

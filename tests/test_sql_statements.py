@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from reelscope.plans import jobs
-from reelscope.plans.oracle import oracle_statements
+from reelscope.plans.statements import sql_statements
 
 CHECKED = ["rating_count", "distinct_ratings", "latest_ratings", "temporal_splits", "split_fractions",
            "split_cutoffs", "train_prefix", "test_remainder", "split_boundary", "chronological_order",
@@ -46,7 +46,7 @@ def folder(request, data_root):
 def test_job_matches_statement(spark, folder, name):
     path, con = folder
     df = getattr(jobs, name)(spark, path)
-    expected = con.execute(oracle_statements()[name])
+    expected = con.execute(sql_statements()[name])
     cols = [d[0] for d in expected.description]
     assert df.columns == cols
     assert rows(df.collect()) == rows(expected.fetchall())
