@@ -30,35 +30,41 @@ def _block_top_n(users: DataFrame, item_ids: np.ndarray, item_mat: np.ndarray, n
 
     def run(batches):
         ids, mat = bc.value
-        pos = {int(v): i for i, v in enumerate(ids)}
+        order_ids = np.argsort(ids)
+        sorted_ids = ids[order_ids]
         for pdf in batches:
             if pdf.empty:
                 continue
             u = np.stack(pdf["features"].to_numpy()).astype(float)
             scores = u @ mat.T
-            for r, seen in enumerate(pdf["seen"].to_numpy()):
-                if seen is not None:
-                    idx = [pos[int(s)] for s in seen if int(s) in pos]
-                    if idx:
-                        scores[r, idx] = -np.inf
-            out_u, out_rank, out_i, out_s = [], [], [], []
+            # Mask every (user, rated item) pair of the batch at once.
+            seen = pdf["seen"].to_numpy()
+            lengths = np.array([0 if s is None else len(s) for s in seen])
+            if lengths.sum():
+                flat = np.concatenate([np.asarray(s, dtype=np.int64) for s in seen if s is not None and len(s)])
+                rows = np.repeat(np.arange(len(seen)), lengths)
+                at = np.searchsorted(sorted_ids, flat)
+                at = np.minimum(at, len(sorted_ids) - 1)
+                hit = sorted_ids[at] == flat
+                scores[rows[hit], order_ids[at[hit]]] = -np.inf
             width = min(len(ids), keep + 32)
-            for r, uid in enumerate(pdf["user_id"].to_numpy()):
-                row = scores[r]
-                cand = np.argpartition(-row, width - 1)[:width] if width < len(ids) else np.arange(len(ids))
-                cand = cand[np.isfinite(row[cand])]
-                # Scores within 1e-12 of each other tie; the lower item id wins.
-                q = np.round(row[cand] * TIE_SCALE)
-                ordered = cand[np.lexsort((ids[cand], -q))][:keep]
-                for k, c in enumerate(ordered):
-                    out_u.append(int(uid))
-                    out_rank.append(k + 1)
-                    out_i.append(int(ids[c]))
-                    out_s.append(float(row[c]))
-            yield pd.DataFrame({"user_id": pd.Series(out_u, dtype="int64"),
-                                "rank": pd.Series(out_rank, dtype="int32"),
-                                "item_id": pd.Series(out_i, dtype="int64"),
-                                "score": pd.Series(out_s, dtype="float64")})
+            if width < len(ids):
+                cand = np.argpartition(-scores, width - 1, axis=1)[:, :width]
+            else:
+                cand = np.broadcast_to(np.arange(len(ids)), (len(scores), len(ids)))
+            cand_scores = np.take_along_axis(scores, cand, axis=1)
+            # Scores within 1e-12 of each other tie; the lower item id wins.
+            q = np.where(np.isfinite(cand_scores), np.round(cand_scores * TIE_SCALE), -np.inf)
+            order = np.lexsort((ids[cand], -q), axis=-1)[:, :keep]
+            best = np.take_along_axis(cand, order, axis=1)
+            best_scores = np.take_along_axis(scores, best, axis=1)
+            valid = np.isfinite(best_scores)
+            user_ids = pdf["user_id"].to_numpy()
+            ranks = np.broadcast_to(np.arange(1, best.shape[1] + 1), best.shape)
+            yield pd.DataFrame({"user_id": np.broadcast_to(user_ids[:, None], best.shape)[valid].astype("int64"),
+                                "rank": ranks[valid].astype("int32"),
+                                "item_id": ids[best][valid].astype("int64"),
+                                "score": best_scores[valid].astype("float64")})
 
     return users.mapInPandas(run, "user_id BIGINT, rank INT, item_id BIGINT, score DOUBLE") \
         .withColumn("score", F.col("score").cast(score_type))
