@@ -233,16 +233,25 @@ def alternating_least_squares(ratings: DataFrame, initial_items: DataFrame, rank
     """
     spark = ratings.sparkSession
     root = workspace(spark, "als", uuid.uuid4().hex)
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     obs = ratings.select("user_id", "item_id", F.col("rating").cast("double"))
     hot_users = hot_keys(obs, "user_id", hot_threshold)
     hot_items = hot_keys(obs, "item_id", hot_threshold)
+    # Two kept copies of the ratings, hash-partitioned on each join key, so each
+    # half-sweep moves only the (smaller) factor table to meet them.
+    by_item = obs.repartition(n_parts, "item_id").persist()
+    by_user = obs.repartition(n_parts, "user_id").persist()
     items = initial_items.select("id", F.col("features").cast("array<double>"))
     users = None
-    for sweep in range(sweeps):
-        users = write_table(solve_side(obs, items, "user_id", "item_id", rank, reg, hot_users),
-                            f"{root}/users-{sweep}")
-        items = write_table(solve_side(obs, users, "item_id", "user_id", rank, reg, hot_items),
-                            f"{root}/items-{sweep}")
+    try:
+        for sweep in range(sweeps):
+            users = write_table(solve_side(by_item, items, "user_id", "item_id", rank, reg, hot_users),
+                                f"{root}/users-{sweep}")
+            items = write_table(solve_side(by_user, users, "item_id", "user_id", rank, reg, hot_items),
+                                f"{root}/items-{sweep}")
+    finally:
+        by_item.unpersist()
+        by_user.unpersist()
     return users, items
 
 
