@@ -46,9 +46,16 @@ def upsert_catalogue(movies: DataFrame, corrections: DataFrame) -> DataFrame:
 
 
 def classify_against_log(feed: DataFrame, log: DataFrame) -> DataFrame:
-    """Label each feed rating 'copy', 're_rating' or 'new_pair' relative to the log."""
-    exact = log.select(*RATING_COLUMNS).distinct().withColumn("_copy", F.lit(True))
-    pairs = log.select("user_id", "item_id").distinct().withColumn("_pair", F.lit(True))
+    """Label each feed rating 'copy', 're_rating' or 'new_pair' relative to the log.
+
+    Only log rows whose (user, item) pair occurs in the feed can matter, so the
+    log is first semi-joined to the feed's pairs (broadcast by AQE when that
+    set is small); the de-duplications then shuffle only those rows.
+    """
+    feed_pairs = feed.select("user_id", "item_id").distinct()
+    relevant = log.select(*RATING_COLUMNS).join(feed_pairs, ["user_id", "item_id"], "left_semi")
+    exact = relevant.distinct().withColumn("_copy", F.lit(True))
+    pairs = relevant.select("user_id", "item_id").distinct().withColumn("_pair", F.lit(True))
     tagged = (feed.join(exact, list(RATING_COLUMNS), "left")
               .join(pairs, ["user_id", "item_id"], "left"))
     kind = (F.when(F.col("_copy").isNotNull(), "copy")
