@@ -50,8 +50,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def workspace(spark: SparkSession, *parts: str) -> str:
-    """A folder for tables this library writes, under the checkpoint root."""
-    return "/".join([checkpoint_root(spark), "reelscope", *parts])
+    """A folder for tables this library writes, under the checkpoint root.
+
+    The library version is part of the path, so tables persisted by an older
+    version are never taken for this version's results.
+    """
+    from reelscope import __version__
+    return "/".join([checkpoint_root(spark), "reelscope", __version__, *parts])
 
 
 def fingerprint(*values: object) -> str:
