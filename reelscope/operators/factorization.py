@@ -282,7 +282,7 @@ def largest_key_rows(train: DataFrame) -> int:
 
 def fit_factors(train: DataFrame, rank: int = 10, max_iter: int = DEFAULT_ITER, reg: float = DEFAULT_REG,
                 seed: int = DEFAULT_SEED, max_rows_per_key: int = MAX_ROWS_PER_KEY,
-                key_rows: int | None = None) -> FactorModel:
+                key_rows: int | None = None, hot_threshold: int = HOT_KEY_ROWS) -> FactorModel:
     """Fit explicit ALS by the fastest way that is safe for the data.
 
     MLlib's blocked ALS builds each user's (and item's) equations inside one
@@ -297,7 +297,7 @@ def fit_factors(train: DataFrame, rank: int = 10, max_iter: int = DEFAULT_ITER,
         model = fit_als(train, rank=rank, max_iter=max_iter, reg=reg, seed=seed)
         return FactorModel(user_factors(model), item_factors(model), rank)
     items0 = seeded_factors(train.select("item_id").distinct(), "item_id", rank, seed)
-    users, items = alternating_least_squares(train, items0, rank, reg, max_iter)
+    users, items = alternating_least_squares(train, items0, rank, reg, max_iter, hot_threshold)
     return FactorModel(users.withColumnRenamed("id", "user_id"), items.withColumnRenamed("id", "item_id"), rank)
 
 
