@@ -82,3 +82,16 @@ def test_redelivery_with_a_changed_line_adds_only_that_line(spark, scratch):
     assert got == [(2, 1.0), (2, 2.0)]
     (audit,) = fs.audit(spark, out).collect()
     assert (audit.n_lines, audit.n_valid, audit.n_skipped, audit.delivered) == (3, 2, 1, 3)
+
+
+def test_compaction_equals_merged_view(spark, scratch):
+    landing = f"{scratch}/landing"
+    write_file(landing, "d1", "a.csv", FILE_A, 1_000_000)
+    write_file(landing, "d1", "b.csv", FILE_B, 1_000_100)
+    fs.run_latest_upsert(spark, landing, f"{scratch}/out", f"{scratch}/ckpt", files_per_trigger=1)
+    base = spark.createDataFrame([(1, 10, 2.0, 1483300000), (7, 7, 3.0, 5)],
+                                 "user_id BIGINT, item_id BIGINT, rating DOUBLE, ts BIGINT")
+    merged = sorted(map(tuple, fs.current_ratings(spark, base, f"{scratch}/out").collect()))
+    compacted = sorted(map(tuple, fs.compact(spark, base, f"{scratch}/out", f"{scratch}/base2").collect()))
+    assert merged == compacted
+    assert (1, 10, 4.0, 1483300000) in merged and (7, 7, 3.0, 5) in merged
