@@ -103,3 +103,15 @@ def test_calendar_fields_ignore_session_time_zone(spark):
     assert got == [("1970-01-01", "1970-01", 1970), ("1969-12-31", "1969-12", 1969),
                    ("2016-12-31", "2016-12", 2016), ("2017-01-01", "2017-01", 2017),
                    ("2100-01-11", "2100-01", 2100)]
+
+
+def test_approximate_boundaries_with_a_hot_timestamp(spark):
+    rows = [(u, u % 17, 3.0, 1000 + u) for u in range(700)] + [(u, 1, 4.0, 1500) for u in range(300)]
+    valid = ratings_df(spark, rows)
+    ts = sorted(r[3] for r in rows)
+    n = len(ts)
+    for c in approx.split_boundaries(valid).collect():
+        k = math.floor(n * c.train_ratio)
+        assert c.n_before == sum(1 for t in ts if t <= c.cut_ts)
+        first_reaching = next(t for t in ts if sum(1 for x in ts if x <= t) >= k)
+        assert abs(c.n_before - k) <= 0.005 * n or c.cut_ts == first_reaching
