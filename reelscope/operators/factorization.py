@@ -107,12 +107,18 @@ def predict(model: ALSModel, rows: DataFrame) -> DataFrame:
 
 HOT_KEY_ROWS = 1_000_000
 SALTS = 32
+MAX_HOT_KEYS = 10_000
 
 
-def hot_keys(ratings: DataFrame, key: str, threshold: int = HOT_KEY_ROWS) -> list:
-    """Keys with at least ``threshold`` rows; at most N / threshold of them exist."""
-    return [r[0] for r in ratings.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-            .filter(F.col("n") >= threshold).select(key).collect()]
+def hot_keys(ratings: DataFrame, key: str, threshold: int = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS) -> list:
+    """The heaviest keys with at least ``threshold`` rows, at most ``limit`` of them.
+
+    The list is inlined into the salting expression, so it is capped; salting
+    changes only how rows are spread, never the result, and the heaviest keys
+    are the ones worth spreading.
+    """
+    counts = ratings.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= threshold)
+    return [r[0] for r in counts.orderBy(F.desc("n"), F.asc(key)).limit(limit).select(key).collect()]
 
 
 def _list_array(flat: np.ndarray, width: int) -> pa.Array:
