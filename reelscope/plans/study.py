@@ -185,11 +185,13 @@ class Study:
     def user_factors(self, ratio: float) -> DataFrame:
         return self.model(self.segment_config, ratio).users
 
-    def kmeans(self, ratio: float) -> KMeansModel:
-        path = f"{self.root}/kmeans/ratio={ratio}"
+    def kmeans(self, ratio: float, k: int | None = None) -> KMeansModel:
+        """The k-means model of one ratio's user factors, fitted once and saved."""
+        k = k or self.n_clusters
+        path = f"{self.root}/kmeans/ratio={ratio}/k={k}"
         if path_exists(self.spark, path + "/metadata/_SUCCESS"):
             return KMeansModel.load(path)
-        km = KMeans(k=self.n_clusters, seed=self.seed, maxIter=KMEANS_MAX_ITER, tol=KMEANS_TOL,
+        km = KMeans(k=k, seed=self.seed, maxIter=KMEANS_MAX_ITER, tol=KMEANS_TOL,
                     initMode="k-means||", initSteps=KMEANS_INIT_STEPS, featuresCol="features",
                     distanceMeasure="euclidean")
         # k-means passes over the points once per iteration; keep them in memory for the fit.
@@ -200,7 +202,15 @@ class Study:
         return KMeansModel.load(path)
 
     def centres(self, ratio: float) -> list[list[float]]:
-        return [list(map(float, c)) for c in self.kmeans(ratio).clusterCenters()]
+        """Cluster centres of one ratio: k = 25, or the number of distinct points when fewer."""
+        vectors = self.user_factors(ratio).select("features")
+        distinct = vectors.distinct().limit(self.n_clusters + 1).count()
+        if distinct == 0:
+            return []
+        if distinct == 1:
+            return [[float(v) for v in vectors.first()[0]]]
+        model = self.kmeans(ratio, min(self.n_clusters, distinct))
+        return [list(map(float, c)) for c in model.clusterCenters()]
 
     def centres_frame(self, ratio: float) -> DataFrame:
         return segments.centres_frame(self.spark, self.centres(ratio))
@@ -211,11 +221,13 @@ class Study:
         if not path_exists(self.spark, path + "/_SUCCESS"):
             self.prepare_fits()
             with ThreadPoolExecutor(max_workers=FIT_PARALLELISM) as pool:
-                for done in [pool.submit(self.kmeans, r) for r in self.ratios]:
-                    done.result()
-            parts = []
+                futures = {r: pool.submit(self.centres, r) for r in self.ratios}
+                centres = {r: f.result() for r, f in futures.items()}
+            parts = [self.spark.createDataFrame([], "train_ratio DOUBLE, user_id BIGINT, cluster_id INT")]
             for r in self.ratios:
-                a = segments.assign_nearest(self.user_factors(r), self.centres(r))
+                if not centres[r]:
+                    continue
+                a = segments.assign_nearest(self.user_factors(r), centres[r])
                 parts.append(a.select(F.lit(r).alias("train_ratio"), "user_id", "cluster_id"))
             df = parts[0]
             for p in parts[1:]:

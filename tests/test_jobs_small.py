@@ -118,3 +118,12 @@ def test_jobs_accept_an_empty_log(spark, empty_folder, name):
         assert [tuple(r) for r in rows] == [(0, 0, 0)]
     if name == "split_boundary":
         assert all(r.boundary_ts is None and r.n_train_at_boundary is None for r in rows)
+
+
+def test_study_runs_with_fewer_users_than_clusters(spark, folder):
+    segs = jobs.user_segments(spark, folder).collect()
+    for ratio in {r.train_ratio for r in segs}:
+        sizes = [r.n_users for r in sorted((r for r in segs if r.train_ratio == ratio), key=lambda r: r.size_rank)]
+        assert sizes == sorted(sizes, reverse=True) and len(sizes) <= 5
+    report = jobs.rating_study_report(spark, folder).collect()
+    assert {r.section for r in report} >= {"split", "error", "segment"}
