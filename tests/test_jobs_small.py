@@ -127,3 +127,12 @@ def test_study_runs_with_fewer_users_than_clusters(spark, folder):
         assert sizes == sorted(sizes, reverse=True) and len(sizes) <= 5
     report = jobs.rating_study_report(spark, folder).collect()
     assert {r.section for r in report} >= {"split", "error", "segment"}
+
+
+def test_command_line_headline(spark, folder, tmp_path):
+    from reelscope.__main__ import main
+    out = str(tmp_path / "headline")
+    main([folder, "--out", out])
+    ranked = spark.read.parquet(out).orderBy("genre_rank").collect()
+    assert all(r.train_ratio == 0.8 for r in ranked)
+    assert [r.genre_rank for r in ranked] == list(range(1, len(ranked) + 1))
