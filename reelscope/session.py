@@ -120,16 +120,3 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
     # The writer's schema, so an empty result (no data files) reads back empty.
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def cached_table(spark: SparkSession, path: str, build) -> DataFrame:
-    """Read a persisted table, building and writing it first when it is absent.
-
-    A ``_SUCCESS`` marker written by the committer shows the table is complete,
-    so a job stopped half-way rebuilds rather than reads a partial table.
-    """
-    if not path_exists(spark, path + "/_SUCCESS"):
-        df = build()
-        df.write.mode("overwrite").parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
-    return spark.read.parquet(path)
