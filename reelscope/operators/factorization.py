@@ -217,14 +217,6 @@ def solve_side(ratings: DataFrame, fixed: DataFrame, key: str, other: str, rank:
     return combined.mapInArrow(_solve_runs(rank, reg), "id BIGINT, features ARRAY<DOUBLE>")
 
 
-def seeded_factors(ids: DataFrame, id_col: str, rank: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Deterministic small starting factors per id, uniform in (-0.5, 0.5) / sqrt(rank)."""
-    scale = 1.0 / float(np.sqrt(rank))
-    values = [((F.pmod(F.xxhash64(F.col(id_col), F.lit(seed), F.lit(j)), F.lit(1_000_003)) / F.lit(1_000_003.0))
-               - F.lit(0.5)) * F.lit(scale) for j in range(rank)]
-    return ids.select(F.col(id_col).alias("id"), F.array(*values).alias("features"))
-
-
 def alternating_least_squares(ratings: DataFrame, initial_items: DataFrame, rank: int,
                               reg: float = DEFAULT_REG, sweeps: int = DEFAULT_ITER,
                               hot_threshold: int = HOT_KEY_ROWS):
@@ -274,36 +266,11 @@ class FactorModel:
     rank: int
 
 
-MAX_ROWS_PER_KEY = 20_000_000
-
-
-def largest_key_rows(train: DataFrame) -> int:
-    """Rows of the most active user or most rated item, in one aggregation."""
-    keys = (train.select(F.lit("user").alias("side"), F.col("user_id").alias("key"))
-            .unionByName(train.select(F.lit("item").alias("side"), F.col("item_id").alias("key"))))
-    top = keys.groupBy("side", "key").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
-    return int(top or 0)
-
-
 def fit_factors(train: DataFrame, rank: int = 10, max_iter: int = DEFAULT_ITER, reg: float = DEFAULT_REG,
-                seed: int = DEFAULT_SEED, max_rows_per_key: int = MAX_ROWS_PER_KEY,
-                key_rows: int | None = None, hot_threshold: int = HOT_KEY_ROWS) -> FactorModel:
-    """Fit explicit ALS by the fastest way that is safe for the data.
-
-    MLlib's blocked ALS builds each user's (and item's) equations inside one
-    task, which is fast but puts a hot key's rows in a single task.  When no
-    user or item has more than ``max_rows_per_key`` rows it is used; beyond
-    that bound the DataFrame ALS above, which spreads hot keys over salted
-    sub-groups, fits the same objective from seeded starting factors.
-    ``key_rows`` may pass a known upper bound of the largest key's rows.
-    """
-    largest = key_rows if key_rows is not None else largest_key_rows(train)
-    if largest <= max_rows_per_key:
-        model = fit_als(train, rank=rank, max_iter=max_iter, reg=reg, seed=seed)
-        return FactorModel(user_factors(model), item_factors(model), rank)
-    items0 = seeded_factors(train.select("item_id").distinct(), "item_id", rank, seed)
-    users, items = alternating_least_squares(train, items0, rank, reg, max_iter, hot_threshold)
-    return FactorModel(users.withColumnRenamed("id", "user_id"), items.withColumnRenamed("id", "item_id"), rank)
+                seed: int = DEFAULT_SEED) -> FactorModel:
+    """Fit explicit ALS with MLlib and return its factors as tables."""
+    model = fit_als(train, rank=rank, max_iter=max_iter, reg=reg, seed=seed)
+    return FactorModel(user_factors(model), item_factors(model), rank)
 
 
 def model_factor_table(model: FactorModel) -> DataFrame:

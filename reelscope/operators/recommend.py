@@ -1,12 +1,10 @@
 """Top-N serving: each user's best-scoring items that they have not rated.
 
-Scoring every user against every item is inherent to exact top-N, but the
-pairs are never materialised as rows.  Item factors are shipped to the
-executors in blocks of a checked size (usually one block), each task scores
-a batch of users against a block with one matrix product, masks the items
-the user has rated and keeps the block's top N.  With several blocks the
-per-block winners (at most N per user and block) are merged by a windowed
-rank per user.
+Exact top-N scores every user against every item, but the pairs never become
+rows.  Users and items are dealt into blocks by hash; each pair of blocks is
+one task, which scores a slice of users at a time with one matrix product,
+masks the items they have rated and keeps each user's best N.  The winners of
+all item blocks are then ranked per user.
 """
 
 from __future__ import annotations
@@ -16,97 +14,84 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
+
 from reelscope.session import ship_with_tasks
 
-MAX_BLOCK_BYTES = 128 * 1024 * 1024
+USERS_PER_BLOCK = 4096
+ITEMS_PER_BLOCK = 8192
+# Scores held at once in a task.
+MAX_CELLS = 4_000_000
 TIE_SCALE = 1e12
 
 
-def _block_top_n(users: DataFrame, item_ids: np.ndarray, item_mat: np.ndarray, n: int,
-                 score_type: str) -> DataFrame:
-    sc = users.sparkSession.sparkContext
-    bc = sc.broadcast((item_ids, item_mat))
-    keep = n
-
-    def run(batches):
-        ids, mat = bc.value
-        order_ids = np.argsort(ids)
-        sorted_ids = ids[order_ids]
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            u = np.stack(pdf["features"].to_numpy()).astype(float)
-            scores = u @ mat.T
-            # Mask every (user, rated item) pair of the batch at once.
-            seen = pdf["seen"].to_numpy()
-            lengths = np.array([0 if s is None else len(s) for s in seen])
-            if lengths.sum():
-                flat = np.concatenate([np.asarray(s, dtype=np.int64) for s in seen if s is not None and len(s)])
-                rows = np.repeat(np.arange(len(seen)), lengths)
-                at = np.searchsorted(sorted_ids, flat)
-                at = np.minimum(at, len(sorted_ids) - 1)
-                hit = sorted_ids[at] == flat
-                scores[rows[hit], order_ids[at[hit]]] = -np.inf
-            width = min(len(ids), keep + 32)
-            if width < len(ids):
-                cand = np.argpartition(-scores, width - 1, axis=1)[:, :width]
-            else:
-                cand = np.broadcast_to(np.arange(len(ids)), (len(scores), len(ids)))
-            cand_scores = np.take_along_axis(scores, cand, axis=1)
-            # Scores within 1e-12 of each other tie; the lower item id wins.
-            q = np.where(np.isfinite(cand_scores), np.round(cand_scores * TIE_SCALE), -np.inf)
-            order = np.lexsort((ids[cand], -q), axis=-1)[:, :keep]
-            best = np.take_along_axis(cand, order, axis=1)
-            best_scores = np.take_along_axis(scores, best, axis=1)
-            valid = np.isfinite(best_scores)
-            user_ids = pdf["user_id"].to_numpy()
-            ranks = np.broadcast_to(np.arange(1, best.shape[1] + 1), best.shape)
-            yield pd.DataFrame({"user_id": np.broadcast_to(user_ids[:, None], best.shape)[valid].astype("int64"),
-                                "rank": ranks[valid].astype("int32"),
-                                "item_id": ids[best][valid].astype("int64"),
-                                "score": best_scores[valid].astype("float64")})
-
-    return users.mapInPandas(run, "user_id BIGINT, rank INT, item_id BIGINT, score DOUBLE") \
-        .withColumn("score", F.col("score").cast(score_type))
+def best_of_block(users: pd.DataFrame, items: pd.DataFrame, n: int, max_cells: int = MAX_CELLS) -> pd.DataFrame:
+    """user_id, item_id, score and tied (the score on the scale that ties are judged by) of each user's best n."""
+    items = items.sort_values("item_id")
+    ids = items["item_id"].to_numpy()
+    factors = np.stack(items["features"].map(np.asarray)).astype(float)
+    step, parts = max(1, max_cells // len(ids)), []
+    for first in range(0, len(users), step):
+        part = users.iloc[first:first + step]
+        scores = np.stack(part["features"].map(np.asarray)).astype(float) @ factors.T
+        for row, seen in enumerate(part["seen"]):
+            if seen is not None and len(seen):
+                at = np.minimum(np.searchsorted(ids, np.asarray(seen)), len(ids) - 1)
+                scores[row, at[ids[at] == seen]] = -np.inf
+        tied = np.round(scores * TIE_SCALE)
+        # Everything that ties with the n-th best stays until ids decide.
+        nth = np.partition(tied, -n, axis=1)[:, -n, None] if n < len(ids) else -np.inf
+        rows, at = np.nonzero((tied >= nth) & np.isfinite(scores))
+        order = np.lexsort((at, -tied[rows, at], rows))
+        rows, at = rows[order], at[order]
+        place = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        rows, at = rows[place < n], at[place < n]
+        parts.append(pd.DataFrame({"user_id": part["user_id"].to_numpy()[rows], "item_id": ids[at],
+                                   "score": scores[rows, at], "tied": tied[rows, at]}))
+    return pd.concat(parts)
 
 
 def recommend_unseen(user_vectors: DataFrame, item_vectors: DataFrame, rated: DataFrame, n: int = 10,
-                     score_type: str = "double", max_block_bytes: int = MAX_BLOCK_BYTES) -> DataFrame:
+                     score_type: str = "double", items_per_block: int = ITEMS_PER_BLOCK,
+                     max_cells: int = MAX_CELLS) -> DataFrame:
     """user_id, rank, item_id, score: each user's top n unrated candidate items.
 
     ``user_vectors`` is (user_id, features), ``item_vectors`` the candidate
     items (item_id, features), ``rated`` the (user_id, item_id) rows to
     exclude.  Ties in score (within 1e-12) go to the lower item id.
     """
-    seen = rated.select("user_id", "item_id").groupBy("user_id").agg(F.collect_set("item_id").alias("seen"))
-    users = user_vectors.select("user_id", F.col("features").cast("array<double>")).join(
-        seen, ["user_id"], "left")
-    n_items = item_vectors.count()
-    if n_items == 0:
-        return users.sparkSession.createDataFrame([], f"user_id BIGINT, rank INT, item_id BIGINT, score {score_type}")
-    dim = len(item_vectors.select("features").first()[0])
-    per_block = max(1, max_block_bytes // (8 * max(dim, 1) + 8))
-    n_blocks = -(-n_items // per_block)
-    items = item_vectors.select("item_id", F.col("features").cast("array<double>"))
-    if n_blocks > 1:
-        items = items.withColumn("_block", F.ntile(n_blocks).over(Window.orderBy("item_id")))
-    parts = []
-    for b in range(1, n_blocks + 1):
-        block = items if n_blocks == 1 else items.filter(F.col("_block") == b)
-        rows = block.select("item_id", "features").collect()
-        ids = np.array([r[0] for r in rows], dtype=np.int64)
-        mat = np.array([r[1] for r in rows], dtype=float).reshape(len(rows), dim)
-        parts.append(_block_top_n(users, ids, mat, n, "double"))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    if n_blocks > 1:
-        w = Window.partitionBy("user_id").orderBy(F.desc(F.round(F.col("score") * TIE_SCALE)), "item_id")
-        result = (result.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n))
-    return result.select("user_id", F.col("rank").cast("int"), "item_id", F.col("score").cast(score_type))
-
-
-def nearest_neighbours(vectors: DataFrame, n: int = 10, max_block_bytes: int = MAX_BLOCK_BYTES) -> DataFrame:
+    user_blocks = max(1, -(-user_vectors.count() // USERS_PER_BLOCK))
+    item_blocks = max(1, -(-item_vectors.count() // items_per_block))
+
+    def share(key: str, blocks: int):
+        return F.pmod(F.xxhash64(key), F.lit(blocks))
+
+    def every(blocks: int):
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint")))
+
+    # A user meets an item block with only the rated items that lie in it.
+    seen = (rated.select("user_id", "item_id", share("item_id", item_blocks).alias("item_block"))
+            .groupBy("user_id", "item_block").agg(F.collect_set("item_id").alias("seen")))
+    users = (user_vectors.select("user_id", "features", share("user_id", user_blocks).alias("user_block"),
+                                 every(item_blocks).alias("item_block"))
+             .join(seen, ["user_id", "item_block"], "left"))
+    # New names for the columns keep users and items apart when both come from one table.
+    items = item_vectors.select(F.col("item_id").alias("item_id"), F.col("features").alias("features"), share("item_id", item_blocks).alias("item_block"),
+                                every(user_blocks).alias("user_block"))
+
+    def score(some_users: pd.DataFrame, some_items: pd.DataFrame) -> pd.DataFrame:
+        if some_users.empty or some_items.empty:
+            return pd.DataFrame({"user_id": [], "item_id": [], "score": [], "tied": []})
+        return best_of_block(some_users, some_items, n, max_cells)
+
+    blocks = ["user_block", "item_block"]
+    best = users.groupBy(*blocks).cogroup(items.groupBy(*blocks)).applyInPandas(
+        score, "user_id BIGINT, item_id BIGINT, score DOUBLE, tied DOUBLE")
+    w = Window.partitionBy("user_id").orderBy(F.desc("tied"), "item_id")
+    return (best.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
+            .select("user_id", F.col("rank").cast("int"), "item_id", F.col("score").cast(score_type)))
+
+
+def nearest_neighbours(vectors: DataFrame, n: int = 10) -> DataFrame:
     """item_id, rank, neighbour_id, similarity: each item's n most cosine-similar other items.
 
     Vectors are scaled to unit length in Spark (zero vectors have no
@@ -120,7 +105,7 @@ def nearest_neighbours(vectors: DataFrame, n: int = 10, max_block_bytes: int = M
             .select("item_id", F.transform("features", lambda v: v / F.col("_n")).alias("features")))
     as_users = unit.withColumnRenamed("item_id", "user_id")
     itself = unit.select(F.col("item_id").alias("user_id"), "item_id")
-    top = recommend_unseen(as_users, unit, itself, n=n, max_block_bytes=max_block_bytes)
+    top = recommend_unseen(as_users, unit, itself, n=n)
     return top.select(F.col("user_id").alias("item_id"), "rank", F.col("item_id").alias("neighbour_id"),
                       F.col("score").alias("similarity"))
 

@@ -362,11 +362,14 @@ def subset(splits: DataFrame, ratio: float, name: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def split_fractions(splits: DataFrame, n_rows: int) -> DataFrame:
-    """Row count and share of the input per ratio and subset."""
-    return (splits.groupBy("train_ratio", "subset").agg(F.count(F.lit(1)).alias("n_rows"))
-            .select("train_ratio", "subset", F.col("n_rows").cast("bigint"),
-                    (F.col("n_rows") / F.lit(float(n_rows))).alias("fraction")))
+def split_fractions(splits: DataFrame, n_rows: int, ratios=DEFAULT_RATIOS) -> DataFrame:
+    """Row count and share of the input per ratio and subset; empty subsets count 0."""
+    subsets = splits.sparkSession.createDataFrame(
+        [(float(r), s) for r in ratios for s in ("train", "test")], "train_ratio DOUBLE, subset STRING")
+    counts = splits.groupBy("train_ratio", "subset").agg(F.count(F.lit(1)).alias("n"))
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
+    return (subsets.join(counts, ["train_ratio", "subset"], "left")
+            .select("train_ratio", "subset", n.alias("n_rows"), (n / F.lit(float(max(n_rows, 1)))).alias("fraction")))
 
 
 def split_boundary(splits: DataFrame, cuts: list[Cut]) -> DataFrame:

@@ -19,7 +19,7 @@ from reelscope.operators import approx, merge, profiles, quality, splits, stats
 from reelscope.operators import factorization as fz
 from reelscope.operators.recommend import nearest_neighbours, recommend_unseen
 from reelscope.plans import reports
-from reelscope.plans.study import Study
+from reelscope.plans.study import DEFAULT_CONFIGS, SEGMENT_CONFIG, Study
 from reelscope.session import fingerprint, input_fingerprint, workspace, write_table
 from reelscope.sources import catalog, csv_io, feed
 from reelscope.sources.tables import (RATING_COLUMNS, read_catalog_updates, read_movies, read_rating_feed,
@@ -31,7 +31,7 @@ SHARED_ACCOUNT = 1
 
 def job_dir(spark: SparkSession, data_dir: str, name: str) -> str:
     """A workspace folder for one job's written tables over one data folder."""
-    key = fingerprint(*(input_fingerprint(table_path(data_dir, t))
+    key = fingerprint(*(input_fingerprint(spark, table_path(data_dir, t))
                         for t in ("ratings", "movies", "catalog_updates", "rating_feed")))
     return workspace(spark, "jobs", key, name)
 
@@ -81,7 +81,7 @@ def temporal_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_fractions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per ratio and subset and their share of the usable log."""
     study = Study.of(spark, data_dir)
-    return splits.split_fractions(study.splits(), study.n_valid())
+    return splits.split_fractions(study.splits(), study.n_valid(), study.ratios)
 
 
 def split_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,8 +243,9 @@ def segment_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def headline_profile(spark: SparkSession, data_dir: str, ratio: float = SEGMENT_RATIO) -> DataFrame:
-    """The study's headline at one ratio (0.8 by default): genres its largest segment rates highly."""
-    return segment_genre_profile(spark, data_dir).filter(F.col("train_ratio") == F.lit(float(ratio)))
+    """The study's headline at one ratio: genres its largest segment rates highly, from one split and one model."""
+    study = Study(spark, data_dir, ratios=(ratio,), configs=[c for c in DEFAULT_CONFIGS if c.name == SEGMENT_CONFIG])
+    return study.genre_profile()
 
 
 def segment_genre_lift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,7 +261,7 @@ def top_segments_genre_profiles(spark: SparkSession, data_dir: str) -> DataFrame
 def rating_study_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole study as one long table: split shares, errors, segment sizes, top genres."""
     study = Study.of(spark, data_dir)
-    shares = splits.split_fractions(study.splits(), study.n_valid()).select(
+    shares = splits.split_fractions(study.splits(), study.n_valid(), study.ratios).select(
         F.lit("split").alias("section"), "train_ratio", F.col("subset").alias("label"),
         F.col("fraction").alias("value"))
     errors = reports.metrics_long(study.grid(), ["config", "train_ratio"]).select(
@@ -383,7 +384,8 @@ def append_load(df: DataFrame, path: str, load_id: str) -> DataFrame:
 
 
 def load_key(data_dir: str, table: str) -> str:
-    return fingerprint(input_fingerprint(table_path(data_dir, table)))
+    """The load of a table is named by its path, so a table that has grown replaces its earlier load."""
+    return fingerprint(table_path(data_dir, table))
 
 
 def ingest_rating_feed(spark: SparkSession, data_dir: str) -> DataFrame:

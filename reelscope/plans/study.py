@@ -35,6 +35,11 @@ class ModelConfig:
     reg: float = fz.DEFAULT_REG
     seed: int = fz.DEFAULT_SEED
 
+    @property
+    def key(self) -> str:
+        """Names the tables kept for exactly these settings."""
+        return f"{self.name}-{fingerprint(*asdict(self).values())}"
+
 
 DEFAULT_CONFIGS = (ModelConfig("rank10", 10), ModelConfig("rank25", 25))
 SEGMENT_CONFIG = "rank25"
@@ -65,15 +70,15 @@ class Study:
         self.segment_config = segment_config
         self.n_clusters = n_clusters
         self.seed = seed
-        key = fingerprint(input_fingerprint(table_path(data_dir, "ratings")), self.ratios)
+        # Whatever a kept table depends on is part of its path: the input and ratios here, settings below.
+        key = fingerprint(input_fingerprint(spark, table_path(data_dir, "ratings")), self.ratios)
         self.root = workspace(spark, "study", key)
         self._cuts = None
-        self._key_rows = None
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> "Study":
-        """The default study of a data folder, shared within one Spark application."""
-        key = (spark.sparkContext.applicationId, data_dir)
+        """The default study of a data folder, shared within one Spark application while its ratings stay the same."""
+        key = (spark.sparkContext.applicationId, input_fingerprint(spark, table_path(data_dir, "ratings")))
         if key not in _STUDIES:
             _STUDIES[key] = cls(spark, data_dir)
         return _STUDIES[key]
@@ -128,13 +133,6 @@ class Study:
     def prepare_fits(self) -> None:
         """Write the shared inputs of the fits before fits run concurrently."""
         self.splits()
-        self.key_rows()
-
-    def key_rows(self) -> int:
-        """Rows of the busiest user or item in the largest training set (training sets nest)."""
-        if self._key_rows is None:
-            self._key_rows = fz.largest_key_rows(self.train(max(self.ratios)))
-        return self._key_rows
 
     def config(self, name: str) -> ModelConfig:
         return next(c for c in self.configs if c.name == name)
@@ -142,11 +140,11 @@ class Study:
     def model(self, config: str, ratio: float) -> fz.FactorModel:
         """The learned factors of one config and ratio, fitted once and kept as tables."""
         cfg = self.config(config)
-        path = f"{self.root}/models/{cfg.name}/ratio={ratio}"
+        path = f"{self.root}/models/{cfg.key}/ratio={ratio}"
         done = all(path_exists(self.spark, f"{path}/{side}/_SUCCESS") for side in ("users", "items"))
         if not done:
             fitted = fz.fit_factors(self.train(ratio), rank=cfg.rank, max_iter=cfg.max_iter, reg=cfg.reg,
-                                    seed=cfg.seed, key_rows=self.key_rows())
+                                    seed=cfg.seed)
             as_float = F.col("features").cast("array<float>").alias("features")
             fitted.users.select("user_id", as_float).write.mode("overwrite").parquet(f"{path}/users")
             fitted.items.select("item_id", as_float).write.mode("overwrite").parquet(f"{path}/items")
@@ -156,7 +154,8 @@ class Study:
                               cfg.rank)
 
     def predictions(self, config: str, ratio: float) -> DataFrame:
-        return fz.predict_with(self.model(config, ratio), self.scorable(ratio))
+        """Test rows with their predicted rating; users and movies without factors drop out of the scoring join."""
+        return fz.predict_with(self.model(config, ratio), self.test(ratio))
 
     def grid(self) -> DataFrame:
         """Held-out errors per config and ratio; finished rows are kept across runs.
@@ -167,8 +166,11 @@ class Study:
         base = f"{self.root}/grid"
         self.prepare_fits()
 
+        def row_path(cfg: ModelConfig, r: float) -> str:
+            return f"{base}/settings={cfg.key}/config={cfg.name}/train_ratio={r}"
+
         def grid_row(cfg: ModelConfig, r: float) -> None:
-            path = f"{base}/config={cfg.name}/train_ratio={r}"
+            path = row_path(cfg, r)
             if path_exists(self.spark, path + "/_SUCCESS"):
                 return
             row = self.predictions(cfg.name, r).agg(*error_aggregates())
@@ -178,17 +180,24 @@ class Study:
         with ThreadPoolExecutor(max_workers=FIT_PARALLELISM) as pool:
             for done in [pool.submit(grid_row, cfg, r) for cfg, r in tasks]:
                 done.result()
-        return (self.spark.read.schema(GRID_SCHEMA).parquet(base)
+        return (self.spark.read.schema(GRID_SCHEMA).option("basePath", base)
+                .parquet(*[row_path(cfg, r) for cfg, r in tasks])
                 .select("config", "train_ratio", "n_scored", "rmse", "mse", "mae"))
 
     # ------------------------------------------------------------- segments
+    @property
+    def segment_key(self) -> str:
+        """Names the tables kept for exactly these clustering settings."""
+        return fingerprint(self.config(self.segment_config).key, self.n_clusters, self.seed, KMEANS_MAX_ITER,
+                           KMEANS_TOL, KMEANS_INIT_STEPS)
+
     def user_factors(self, ratio: float) -> DataFrame:
         return self.model(self.segment_config, ratio).users
 
     def kmeans(self, ratio: float, k: int | None = None) -> KMeansModel:
         """The k-means model of one ratio's user factors, fitted once and saved."""
         k = k or self.n_clusters
-        path = f"{self.root}/kmeans/ratio={ratio}/k={k}"
+        path = f"{self.root}/kmeans/{self.segment_key}/ratio={ratio}/k={k}"
         if path_exists(self.spark, path + "/metadata/_SUCCESS"):
             return KMeansModel.load(path)
         km = KMeans(k=k, seed=self.seed, maxIter=KMEANS_MAX_ITER, tol=KMEANS_TOL,
@@ -217,7 +226,7 @@ class Study:
 
     def assignments(self) -> DataFrame:
         """train_ratio, user_id, cluster_id for every training user of every ratio."""
-        path = f"{self.root}/assignments"
+        path = f"{self.root}/assignments/{self.segment_key}"
         if not path_exists(self.spark, path + "/_SUCCESS"):
             self.prepare_fits()
             with ThreadPoolExecutor(max_workers=FIT_PARALLELISM) as pool:

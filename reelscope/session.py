@@ -50,13 +50,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def workspace(spark: SparkSession, *parts: str) -> str:
-    """A folder for tables this library writes, under the checkpoint root.
+    """A folder for tables this library keeps, under the folder that ``spark.checkpoint.dir`` names.
 
-    The library version is part of the path, so tables persisted by an older
-    version are never taken for this version's results.
+    It is the same in every application, so a stopped run can be taken up by
+    the next one; without the setting it lasts as long as the session's
+    checkpoints.  The library version is part of the path, so tables of an
+    older version are never taken for this version's results.
     """
     from reelscope import __version__
-    return "/".join([checkpoint_root(spark), "reelscope", __version__, *parts])
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return "/".join([root.rstrip("/"), "reelscope", __version__, *parts])
 
 
 def fingerprint(*values: object) -> str:
@@ -65,13 +68,16 @@ def fingerprint(*values: object) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
-def input_fingerprint(path: str) -> str:
-    """Fingerprint of an input path by name, size and modification time when local."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if os.path.exists(local):
-        st = os.stat(local)
-        return fingerprint(os.path.abspath(local), st.st_size, st.st_mtime_ns)
-    return fingerprint(path)
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """Fingerprint of an input by its path and the name, size and time of every file in it, on any file system."""
+    jpath, fs = _fs_path(spark, path)
+    files = []
+    if fs.exists(jpath):
+        found = fs.listFiles(jpath, True)
+        while found.hasNext():
+            status = found.next()
+            files.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return fingerprint(path, *sorted(files))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

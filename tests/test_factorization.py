@@ -79,11 +79,11 @@ def test_als_learns_planted_taste(spark):
     assert all(len(r.features) == 10 for r in factors.collect())
 
 
-def test_skew_safe_fit_learns_planted_taste(spark):
+def test_fitted_factors_learn_planted_taste(spark):
     df = planted_ratings(spark)
     (cut,) = splits.locate_cuts(df, [0.8])
     train, test = splits.train_set(df, cut), splits.test_set(df, cut)
-    model = fz.fit_factors(train, rank=10, max_iter=10, max_rows_per_key=10)
+    model = fz.fit_factors(train, rank=10, max_iter=10)
     rows = splits.scorable(test, train)
     (m,) = regression_metrics(fz.predict_with(model, rows)).collect()
     mean = train.agg(F.avg("rating")).first()[0]

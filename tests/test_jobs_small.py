@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelscope.plans import jobs
+from tests.conftest import ratings_df
 
 # Made-up tables: a few users and movies, repeated rows, nulls, off-scale values.
 RATINGS = [(1, 10, 5.0, 100), (2, 10, 3.0, 100), (1, 20, 3.5, 200), (2, 20, 4.0, 300), (3, 10, 1.0, 300),
@@ -95,6 +96,30 @@ def test_grid_resumes_without_refitting(spark, folder, monkeypatch):
             assert r.mae <= r.rmse + 1e-12
 
 
+def test_kept_results_follow_settings_and_input(spark, folder, tmp_path):
+    import shutil
+
+    from reelscope.plans.study import ModelConfig, Study
+
+    copy = str(tmp_path / "copy")
+    shutil.copytree(folder, copy)
+    short, long = (Study(spark, copy, configs=(ModelConfig("rank10", 10, max_iter=i),)) for i in (1, 10))
+    assert short.config("rank10").key != long.config("rank10").key
+    assert Study.of(spark, copy).root == Study.of(spark, copy).root
+    before = Study.of(spark, copy).root
+    ratings_df(spark, [(99, 10, 3.0, 5)]).write.mode("append").parquet(os.path.join(copy, "ratings.parquet"))
+    assert Study.of(spark, copy).root != before
+
+
+def test_headline_at_another_ratio_fits_one_model(spark, sf_small, monkeypatch):
+    from reelscope.operators import factorization as fz
+
+    fitted, real_fit = [], fz.fit_factors
+    monkeypatch.setattr(fz, "fit_factors", lambda *a, **kw: fitted.append(kw["rank"]) or real_fit(*a, **kw))
+    ranked = jobs.headline_profile(spark, sf_small, 0.7).collect()
+    assert fitted == [25] and ranked and {r.train_ratio for r in ranked} == {0.7}
+
+
 @pytest.fixture(scope="module")
 def empty_folder(spark, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("empty"))

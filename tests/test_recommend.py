@@ -12,8 +12,8 @@ def test_top_n_excludes_rated_and_breaks_ties_by_item(spark):
     udf = spark.createDataFrame([(u, v.tolist()) for u, v in users.items()], "user_id BIGINT, features ARRAY<DOUBLE>")
     idf = spark.createDataFrame([(i, v.tolist()) for i, v in items.items()], "item_id BIGINT, features ARRAY<DOUBLE>")
     rdf = spark.createDataFrame(rated, "user_id BIGINT, item_id BIGINT")
-    for block_bytes in (1 << 27, 200):
-        got = recommend_unseen(udf, idf, rdf, n=5, max_block_bytes=block_bytes).collect()
+    for per_block, cells in ((1000, 1_000_000), (7, 20)):
+        got = recommend_unseen(udf, idf, rdf, n=5, items_per_block=per_block, max_cells=cells).collect()
         by_user = {}
         for r in got:
             by_user.setdefault(r.user_id, []).append((r.rank, r.item_id))
@@ -40,3 +40,12 @@ def test_nearest_neighbours_match_brute_force(spark):
                       key=lambda t: (-t[0], t[1]))[:3]
         assert [(k, j) for k, j, _ in got[i]] == [(k + 1, j) for k, (_, j, _) in enumerate(sims)]
         assert all(abs(a[2] - b[2]) < 1e-9 for a, b in zip(got[i], sims))
+
+
+def test_many_tied_items_go_by_lowest_id(spark):
+    users = spark.createDataFrame([(1, [1.0, 0.0])], "user_id BIGINT, features ARRAY<DOUBLE>")
+    items = spark.createDataFrame([(i, [2.0, float(i)]) for i in range(200)], "item_id BIGINT, features ARRAY<DOUBLE>")
+    rated = spark.createDataFrame([(1, 0)], "user_id BIGINT, item_id BIGINT")
+    for per_block in (1000, 30):
+        got = recommend_unseen(users, items, rated, items_per_block=per_block).orderBy("rank").collect()
+        assert [r.item_id for r in got] == list(range(1, 11))
