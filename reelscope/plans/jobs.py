@@ -20,7 +20,7 @@ from reelscope.operators import factorization as fz
 from reelscope.operators.recommend import nearest_neighbours, recommend_unseen
 from reelscope.plans import reports
 from reelscope.plans.study import DEFAULT_CONFIGS, SEGMENT_CONFIG, Study
-from reelscope.session import fingerprint, input_fingerprint, workspace, write_table
+from reelscope.session import fingerprint, input_fingerprint, path_exists, workspace, write_table
 from reelscope.sources import catalog, csv_io, feed
 from reelscope.sources.tables import (RATING_COLUMNS, read_catalog_updates, read_movies, read_rating_feed,
                                       read_ratings, table_path, usable_ratings)
@@ -248,6 +248,32 @@ def headline_profile(spark: SparkSession, data_dir: str, ratio: float = SEGMENT_
     return study.genre_profile()
 
 
+def study_from_csv(spark: SparkSession, ratings_csv: str, movies_csv: str, ratio: float) -> DataFrame:
+    """Run the study at one ratio from CSV folders (headed, in the forms that csv_io exports).
+
+    One row: train_ratio, n_train, n_test, the rank-25 model's errors on the
+    test rows it can score, the size of the largest segment and its top genres.
+    The files are read once into tables that later runs over the same files reuse.
+    """
+    key = fingerprint(input_fingerprint(spark, ratings_csv), input_fingerprint(spark, movies_csv))
+    folder = workspace(spark, "csv_import", key)
+    for table, read, path in (("ratings", csv_io.read_ratings_csv, ratings_csv),
+                              ("movies", csv_io.read_movies_csv, movies_csv)):
+        if not path_exists(spark, f"{table_path(folder, table)}/_SUCCESS"):
+            write_table(read(spark, path), table_path(folder, table))
+    study = Study(spark, folder, ratios=(ratio,), configs=[c for c in DEFAULT_CONFIGS if c.name == SEGMENT_CONFIG])
+    rows = study.splits().groupBy("train_ratio").agg(
+        F.count(F.when(F.col("subset") == "train", 1)).alias("n_train"),
+        F.count(F.when(F.col("subset") == "test", 1)).alias("n_test"))
+    largest = study.top_segments(1).select("train_ratio", F.col("n_users").alias("n_segment_users"))
+    ranked = F.sort_array(F.collect_list(F.struct("genre_rank", "genre")))
+    genres = study.genre_profile().groupBy("train_ratio").agg(ranked["genre"].alias("top_genres"))
+    return (rows.join(study.grid().drop("config"), "train_ratio", "left").join(largest, "train_ratio", "left")
+            .join(genres, "train_ratio", "left")
+            .select("train_ratio", "n_train", "n_test", "n_scored", "rmse", "mse", "mae", "n_segment_users",
+                    "top_genres"))
+
+
 def segment_genre_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ratio, each genre's share among the largest segment's liked movies relative to everyone's."""
     return Study.of(spark, data_dir).genre_lift()

@@ -34,15 +34,18 @@ def write_csv(df: DataFrame, path: str, header: tuple[str, ...]) -> None:
     df.toDF(*header).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str | None, multi_line: bool = True) -> DataFrame:
     """Read headed CSV with a declared schema, or infer types when ``schema`` is None.
 
+    Fields may hold line breaks when ``multi_line`` is on, at the price of one
+    task per file; without it large files are split.
+
     Inference scans the files an extra time and guesses types; it is offered for
     exploring unfamiliar files, not for jobs.
     """
     reader = spark.read.options(**_CSV_OPTIONS).option("nullValue", _NULL_SENTINEL).option("emptyValue", "")
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.option("multiLine", True).option("mode", "FAILFAST").csv(path)
+    return reader.option("multiLine", multi_line).option("mode", "FAILFAST").csv(path)
 
 
 def export_ratings_csv(ratings: DataFrame, path: str) -> None:
@@ -52,7 +55,7 @@ def export_ratings_csv(ratings: DataFrame, path: str) -> None:
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read ratings CSV back with the declared rating schema."""
-    return read_csv(spark, path, RATINGS_SCHEMA)
+    return read_csv(spark, path, RATINGS_SCHEMA, multi_line=False)
 
 
 def export_movies_csv(movies: DataFrame, path: str) -> None:
