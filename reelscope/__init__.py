@@ -6,4 +6,4 @@ what each segment likes.  Every operator takes and returns DataFrames; the
 caller owns the SparkSession.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.3.0"

@@ -14,7 +14,6 @@ pandas UDF.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.functions.vectors import dot
-from reelscope.session import checkpoint_root, ship_with_tasks, workspace, write_table
+from reelscope.session import checkpoint_root, ship_with_tasks, scratch, write_table
 
 DEFAULT_SEED = 1765677
 DEFAULT_REG = 0.1
@@ -229,7 +228,7 @@ def alternating_least_squares(ratings: DataFrame, initial_items: DataFrame, rank
     one step only.  Returns (user factors, item factors) as (id, features).
     """
     spark = ratings.sparkSession
-    root = workspace(spark, "als", uuid.uuid4().hex)
+    root = scratch(spark, "als")
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     obs = ratings.select("user_id", "item_id", F.col("rating").cast("double"))
     hot_users = hot_keys(obs, "user_id", hot_threshold)

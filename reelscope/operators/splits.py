@@ -24,7 +24,6 @@ from the test set.  Training sets of increasing ratios nest by construction.
 from __future__ import annotations
 
 import math
-import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -32,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelscope.session import workspace, write_table
+from reelscope.session import scratch, write_table
 from reelscope.sources.tables import RATING_COLUMNS
 
 SPLIT_ORDER = ("ts", "user_id", "item_id", "rating")
@@ -440,7 +439,7 @@ def chronological_order(valid: DataFrame, order=SPLIT_ORDER, partitions: int | N
     local = (valid.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
              .withColumn("_pid", F.spark_partition_id())
              .withColumn("_mid", F.monotonically_increasing_id()))
-    local = write_table(local, workspace(spark, "order", uuid.uuid4().hex))
+    local = write_table(local, scratch(spark, "order"))
     sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     from pyspark.sql.window import Window
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -11,6 +11,7 @@ import hashlib
 import os
 import sys
 import tempfile
+import uuid
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +63,11 @@ def workspace(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/"), "reelscope", __version__, *parts])
 
 
+def scratch(spark: SparkSession, name: str) -> str:
+    """A new folder for one run's passing tables, among the session's own checkpoints."""
+    return "/".join([checkpoint_root(spark), "reelscope", name, uuid.uuid4().hex])
+
+
 def fingerprint(*values: object) -> str:
     """Short stable name for a set of inputs, used to key persisted tables."""
     text = "\x1f".join(str(v) for v in values)

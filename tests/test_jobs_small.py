@@ -111,12 +111,17 @@ def test_kept_results_follow_settings_and_input(spark, folder, tmp_path):
     assert Study.of(spark, copy).root != before
 
 
-def test_headline_at_another_ratio_fits_one_model(spark, sf_small, monkeypatch):
+def test_headline_at_another_ratio_fits_one_model(spark, sf_small, tmp_path, monkeypatch):
+    import shutil
+
     from reelscope.operators import factorization as fz
 
     fitted, real_fit = [], fz.fit_factors
     monkeypatch.setattr(fz, "fit_factors", lambda *a, **kw: fitted.append(kw["rank"]) or real_fit(*a, **kw))
-    ranked = jobs.headline_profile(spark, sf_small, 0.7).collect()
+    # A new copy, for which no earlier run has kept a model.
+    for table in ("ratings", "movies"):
+        shutil.copy(os.path.join(sf_small, f"{table}.parquet"), tmp_path)
+    ranked = jobs.headline_profile(spark, str(tmp_path), 0.7).collect()
     assert fitted == [25] and ranked and {r.train_ratio for r in ranked} == {0.7}
 
 
