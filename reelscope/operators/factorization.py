@@ -103,20 +103,30 @@ def predict(model: ALSModel, rows: DataFrame) -> DataFrame:
 # Alternating least squares on DataFrames (skew-safe)
 # --------------------------------------------------------------------------
 
-HOT_KEY_ROWS = 1_000_000
-SALTS = 32
-MAX_HOT_KEYS = 10_000
+def heavy_keys(ratings: DataFrame, key: str, share: int) -> DataFrame:
+    """Keys with more than ``share`` rows, and the ``parts`` to spread their rows over.
+
+    At most (all rows / share) keys qualify, so the table stays small at every size.
+    """
+    counts = (ratings.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / share).cast("int").alias("parts"))
+              .filter("parts > 1"))
+    return ratings.sparkSession.createDataFrame(counts.collect(), counts.schema)
 
 
-def hot_keys(ratings: DataFrame, key: str, threshold: int = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS) -> list:
-    """The heaviest keys with at least ``threshold`` rows, at most ``limit`` of them.
+def spread_heavy_keys(ratings: DataFrame, n_parts: int) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """(user_id, item_id, rating) with user_id_part and item_id_part, and the heavy keys per column.
 
-    The list is inlined into the salting expression, so it is capped; salting
-    changes only how rows are spread, never the result, and the heaviest keys
-    are the ones worth spreading.
+    A key with more rows than an even partition would hold is spread over as
+    many parts as it takes to bring each down to that size.
     """
-    counts = ratings.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= threshold)
-    return [r[0] for r in counts.orderBy(F.desc("n"), F.asc(key)).limit(limit).select(key).collect()]
+    share = max(1, -(-ratings.count() // n_parts))
+    heavy = {key: heavy_keys(ratings, key, share) for key in ("user_id", "item_id")}
+    spread = ratings.select("user_id", "item_id", F.col("rating").cast("double"))
+    for key, found in heavy.items():
+        part = F.pmod(F.xxhash64("user_id", "item_id", "rating"), F.coalesce("parts", F.lit(1)))
+        spread = (spread.join(F.broadcast(found), [key], "left")
+                  .withColumn(f"{key}_part", part.cast("int")).drop("parts"))
+    return spread, heavy
 
 
 def _list_array(flat: np.ndarray, width: int) -> pa.Array:
@@ -164,8 +174,9 @@ def _solve_runs(rank: int, reg: float):
         counts = np.add.reduceat(n.astype(float), starts)
         g[:, np.arange(rank), np.arange(rank)] += reg * counts[:, None]
         x = np.linalg.solve(g, b[:, :, None])[:, :, 0]
-        return pa.RecordBatch.from_arrays([pa.array(keys[starts]), _list_array(x.ravel(), rank)],
-                                          names=["id", "features"])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(keys[starts]), pa.array(counts.astype(np.int64)), _list_array(x.ravel(), rank)],
+            names=["id", "n_ratings", "features"])
 
     def run(batches):
         carry = None
@@ -188,63 +199,72 @@ def _solve_runs(rank: int, reg: float):
     return run
 
 
-def solve_side(ratings: DataFrame, fixed: DataFrame, key: str, other: str, rank: int,
-               reg: float = DEFAULT_REG, hot: list | None = None, salts: int = SALTS) -> DataFrame:
-    """New factors for every ``key`` given fixed factors of ``other``.
+def solve_side(ratings: DataFrame, fixed: DataFrame, key: str, other: str, rank: int, heavy: DataFrame,
+               reg: float = DEFAULT_REG) -> DataFrame:
+    """id, n_ratings and new factors of every ``key``, given fixed factors (id, features) of ``other``.
 
     Minimises sum (r - x . y)^2 + reg * n * |x|^2 per key, where n is the
-    key's row count: (sum y y^T + reg n I) x = sum r y.  Rows of a hot key
-    are spread over ``salts`` sub-groups by the other id, so no task holds
-    all of one key's rows; each sub-group's Gram matrix and right-hand side
-    are summed in numpy, and the few partial sums per key are combined and
-    solved in a second, small shuffle.
+    key's row count: (sum y y^T + reg n I) x = sum r y.  ``ratings`` and
+    ``heavy`` (the heavy keys of ``other``) come from ``spread_heavy_keys``:
+    factors of a heavy key are copied to each of its parts to meet the ratings
+    there, and each part's Gram matrix and right-hand side are summed in numpy
+    before the few sums per key are combined and solved in a second, small
+    shuffle.  So no task holds all rows of a heavy user or item.
     """
-    spark = ratings.sparkSession
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    joined = ratings.select(key, other, "rating").join(
-        fixed.select(F.col("id").alias(other), F.col("features").cast("array<double>").alias("_y")),
-        [other], "inner")
-    salt = F.lit(0)
-    if hot:
-        salt = F.when(F.col(key).isin(hot), F.pmod(F.xxhash64(other), F.lit(salts))).otherwise(F.lit(0))
-    rows = (joined.select(F.col(key).cast("bigint").alias("_k"), salt.cast("int").alias("_s"),
-                          F.col("rating").cast("double").alias("rating"), "_y")
+    n_parts = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias(f"{other}_part")
+    factors = (fixed.select(F.col("id").alias(other), F.col("features").cast("array<double>").alias("_y"))
+               .join(F.broadcast(heavy), [other], "left").select(other, "_y", copies))
+    joined = ratings.join(factors, [other, f"{other}_part"], "inner")
+    rows = (joined.select(F.col(key).cast("bigint").alias("_k"), F.col(f"{key}_part").alias("_s"), "rating", "_y")
             .repartition(n_parts, "_k", "_s").sortWithinPartitions("_k", "_s"))
     partial = rows.mapInArrow(_partial_normal_equations(rank),
                               "_k BIGINT, n BIGINT, gram ARRAY<DOUBLE>, rhs ARRAY<DOUBLE>")
     combined = partial.repartition(n_parts, "_k").sortWithinPartitions("_k")
-    return combined.mapInArrow(_solve_runs(rank, reg), "id BIGINT, features ARRAY<DOUBLE>")
+    return combined.mapInArrow(_solve_runs(rank, reg), "id BIGINT, n_ratings BIGINT, features ARRAY<DOUBLE>")
+
+
+def fold_in_users(ratings: DataFrame, items: DataFrame, rank: int, reg: float = DEFAULT_REG) -> DataFrame:
+    """user_id, n_used and features of users a fitted model does not know, from their own ratings.
+
+    ``items`` is the model's (item_id, features), left as it is.  Ratings of
+    other movies are not used; users without a usable rating get no row.
+    """
+    n_parts = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread, heavy = spread_heavy_keys(ratings, n_parts)
+    solved = solve_side(spread, items.withColumnRenamed("item_id", "id"), "user_id", "item_id", rank,
+                        heavy["item_id"], reg)
+    return solved.select(F.col("id").alias("user_id"), F.col("n_ratings").alias("n_used"), "features")
 
 
 def alternating_least_squares(ratings: DataFrame, initial_items: DataFrame, rank: int,
-                              reg: float = DEFAULT_REG, sweeps: int = DEFAULT_ITER,
-                              hot_threshold: int = HOT_KEY_ROWS):
+                              reg: float = DEFAULT_REG, sweeps: int = DEFAULT_ITER, n_parts: int | None = None):
     """Run ``sweeps`` of users-then-items updates from the given item factors.
 
     ``ratings`` is (user_id, item_id, rating), each row one observation;
     ``initial_items`` is (id, features).  Each half-sweep's factors are
     written as a table under the checkpoint folder and read back, so lineage
     stays short, each step is computed once, and a lost executor recomputes
-    one step only.  Returns (user factors, item factors) as (id, features).
+    one step only.  Keys with more than a ``n_parts``-th of all rows (by
+    default, an even shuffle partition) are spread.  Returns (user factors,
+    item factors) as (id, features).
     """
     spark = ratings.sparkSession
     root = scratch(spark, "als")
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    obs = ratings.select("user_id", "item_id", F.col("rating").cast("double"))
-    hot_users = hot_keys(obs, "user_id", hot_threshold)
-    hot_items = hot_keys(obs, "item_id", hot_threshold)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread, heavy = spread_heavy_keys(ratings, n_parts or partitions)
     # Two kept copies of the ratings, hash-partitioned on each join key, so each
     # half-sweep moves only the (smaller) factor table to meet them.
-    by_item = obs.repartition(n_parts, "item_id").persist()
-    by_user = obs.repartition(n_parts, "user_id").persist()
+    by_item = spread.repartition(partitions, "item_id", "item_id_part").persist()
+    by_user = spread.repartition(partitions, "user_id", "user_id_part").persist()
     items = initial_items.select("id", F.col("features").cast("array<double>"))
     users = None
     try:
         for sweep in range(sweeps):
-            users = write_table(solve_side(by_item, items, "user_id", "item_id", rank, reg, hot_users),
-                                f"{root}/users-{sweep}")
-            items = write_table(solve_side(by_user, users, "item_id", "user_id", rank, reg, hot_items),
-                                f"{root}/items-{sweep}")
+            users = write_table(solve_side(by_item, items, "user_id", "item_id", rank, heavy["item_id"], reg)
+                                .select("id", "features"), f"{root}/users-{sweep}")
+            items = write_table(solve_side(by_user, users, "item_id", "user_id", rank, heavy["user_id"], reg)
+                                .select("id", "features"), f"{root}/items-{sweep}")
     finally:
         by_item.unpersist()
         by_user.unpersist()

@@ -57,6 +57,20 @@ GRID_SCHEMA = "config STRING, train_ratio DOUBLE, n_scored BIGINT, rmse DOUBLE,
 _STUDIES: dict[tuple, "Study"] = {}
 
 
+def kept_model(train: DataFrame, cfg: ModelConfig, path: str) -> fz.FactorModel:
+    """The factors of ``train`` under one config, kept as tables at ``path`` and fitted only if missing there."""
+    spark = train.sparkSession
+    if not all(path_exists(spark, f"{path}/{side}/_SUCCESS") for side in ("users", "items")):
+        fitted = fz.fit_factors(train, rank=cfg.rank, max_iter=cfg.max_iter, reg=cfg.reg, seed=cfg.seed)
+        as_float = F.col("features").cast("array<float>").alias("features")
+        fitted.users.select("user_id", as_float).write.mode("overwrite").parquet(f"{path}/users")
+        fitted.items.select("item_id", as_float).write.mode("overwrite").parquet(f"{path}/items")
+    read = spark.read
+    return fz.FactorModel(read.schema("user_id BIGINT, features ARRAY<FLOAT>").parquet(f"{path}/users"),
+                          read.schema("item_id BIGINT, features ARRAY<FLOAT>").parquet(f"{path}/items"),
+                          cfg.rank)
+
+
 class Study:
     """Lazily computed, persisted steps of the study over one data folder."""
 
@@ -137,23 +151,12 @@ class Study:
     def config(self, name: str) -> ModelConfig:
         return next(c for c in self.configs if c.name == name)
 
-    def model(self, config: str, ratio: float) -> fz.FactorModel:
+    def model(self, config: str | ModelConfig, ratio: float) -> fz.FactorModel:
         """The learned factors of one config and ratio, fitted once and kept as tables."""
-        cfg = self.config(config)
-        path = f"{self.root}/models/{cfg.key}/ratio={ratio}"
-        done = all(path_exists(self.spark, f"{path}/{side}/_SUCCESS") for side in ("users", "items"))
-        if not done:
-            fitted = fz.fit_factors(self.train(ratio), rank=cfg.rank, max_iter=cfg.max_iter, reg=cfg.reg,
-                                    seed=cfg.seed)
-            as_float = F.col("features").cast("array<float>").alias("features")
-            fitted.users.select("user_id", as_float).write.mode("overwrite").parquet(f"{path}/users")
-            fitted.items.select("item_id", as_float).write.mode("overwrite").parquet(f"{path}/items")
-        read = self.spark.read
-        return fz.FactorModel(read.schema("user_id BIGINT, features ARRAY<FLOAT>").parquet(f"{path}/users"),
-                              read.schema("item_id BIGINT, features ARRAY<FLOAT>").parquet(f"{path}/items"),
-                              cfg.rank)
-
-    def predictions(self, config: str, ratio: float) -> DataFrame:
+        cfg = config if isinstance(config, ModelConfig) else self.config(config)
+        return kept_model(self.train(ratio), cfg, f"{self.root}/models/{cfg.key}/ratio={ratio}")
+
+    def predictions(self, config: str | ModelConfig, ratio: float) -> DataFrame:
         """Test rows with their predicted rating; users and movies without factors drop out of the scoring join."""
         return fz.predict_with(self.model(config, ratio), self.test(ratio))
 
@@ -210,15 +213,16 @@ class Study:
         model.write().overwrite().save(path)
         return KMeansModel.load(path)
 
-    def centres(self, ratio: float) -> list[list[float]]:
-        """Cluster centres of one ratio: k = 25, or the number of distinct points when fewer."""
+    def centres(self, ratio: float, k: int | None = None) -> list[list[float]]:
+        """Cluster centres of one ratio: k (25 unless given), or the number of distinct points when fewer."""
+        k = k or self.n_clusters
         vectors = self.user_factors(ratio).select("features")
-        distinct = vectors.distinct().limit(self.n_clusters + 1).count()
+        distinct = vectors.distinct().limit(k + 1).count()
         if distinct == 0:
             return []
         if distinct == 1:
             return [[float(v) for v in vectors.first()[0]]]
-        model = self.kmeans(ratio, min(self.n_clusters, distinct))
+        model = self.kmeans(ratio, min(k, distinct))
         return [list(map(float, c)) for c in model.clusterCenters()]
 
     def centres_frame(self, ratio: float) -> DataFrame:

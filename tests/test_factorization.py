@@ -37,7 +37,7 @@ def test_alternating_least_squares_matches_numpy(spark):
     ref_x, ref_y = numpy_als(rows, init, rank, 0.1, 4)
     # Salting every key with at least 5 rows must not change the solution.
     s_users, s_items = fz.alternating_least_squares(ratings_df(spark, rows), init_df, rank=rank, reg=0.1,
-                                                    sweeps=4, hot_threshold=5)
+                                                    sweeps=4, n_parts=50)
     salted_x = {r.id: np.array(r.features) for r in s_users.collect()}
     salted_y = {r.id: np.array(r.features) for r in s_items.collect()}
     got_x = {r.id: np.array(r.features) for r in users.collect()}
