@@ -308,6 +308,84 @@ SELECT s.file_name, count(*) AS n_lines,
   coalesce(any_value(d.delivered), 0) AS delivered
 FROM statuses s LEFT JOIN delivered d USING (file_name) GROUP BY s.file_name"""
 
+MOVIES_LIKED_TOGETHER = """
+WITH latest AS (""" + LATEST_RATINGS + """),
+users AS (SELECT count(DISTINCT user_id) AS n FROM latest),
+likes AS (SELECT user_id, item_id FROM latest WHERE rating >= 4),
+liked AS (SELECT item_id, count(*) AS n FROM likes GROUP BY item_id),
+pairs AS (
+  SELECT a.item_id, b.item_id AS other_item_id, count(*) AS n_both
+  FROM likes a JOIN likes b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY ALL
+)
+SELECT p.item_id, p.other_item_id, p.n_both, p.n_both / a.n AS confidence, p.n_both * u.n / (a.n * b.n) AS lift
+FROM pairs p, users u, liked a, liked b
+WHERE 100 * p.n_both >= u.n AND a.item_id = p.item_id AND b.item_id = p.other_item_id"""
+
+# A user's genre is the one most above its share of all training rows; peers share it.
+USER_COLD_START_RECOMMENDATIONS = "WITH " + TIME_SPLITS + """,
+old_rows AS (SELECT user_id, item_id FROM train WHERE train_ratio = 0.8),
+new_rows AS (
+  SELECT user_id, item_id FROM test WHERE train_ratio = 0.8 AND user_id NOT IN (SELECT user_id FROM old_rows)
+),
+genres AS (SELECT item_id, unnest(string_split(genres, '|')) AS genre FROM movies),
+listings AS (
+  SELECT true AS known, user_id, genre, count(*) AS n FROM old_rows JOIN genres USING (item_id) GROUP BY ALL
+  UNION ALL
+  SELECT false, user_id, genre, count(*) FROM new_rows JOIN genres USING (item_id) GROUP BY ALL
+),
+overall AS (SELECT genre, sum(n) / (SELECT sum(n) FROM listings WHERE known) AS share FROM listings WHERE known GROUP BY genre),
+excesses AS (
+  SELECT known, user_id, genre, n / sum(n) OVER (PARTITION BY user_id) - coalesce(share, 0) AS excess
+  FROM listings LEFT JOIN overall USING (genre)
+),
+favourites AS (
+  SELECT known, user_id, min(genre) AS genre FROM (
+    SELECT *, max(excess) OVER (PARTITION BY user_id) AS best FROM excesses)
+  WHERE excess >= best - 1e-12 GROUP BY known, user_id
+),
+watched AS (SELECT DISTINCT user_id, item_id FROM old_rows WHERE item_id IN (SELECT item_id FROM movies)),
+peers AS (
+  SELECT n.user_id, f.genre, p.user_id AS peer
+  FROM (SELECT DISTINCT user_id FROM new_rows) n LEFT JOIN favourites f USING (user_id),
+       (SELECT u.user_id, g.genre FROM (SELECT DISTINCT user_id FROM old_rows) u LEFT JOIN favourites g USING (user_id)) p
+  WHERE p.genre = f.genre OR f.genre IS NULL OR f.genre NOT IN (SELECT genre FROM favourites WHERE known)
+),
+counted AS (
+  SELECT p.user_id, p.genre, w.item_id, count(*) AS n_raters FROM peers p JOIN watched w ON w.user_id = p.peer
+  WHERE NOT EXISTS (SELECT 1 FROM new_rows r WHERE r.user_id = p.user_id AND r.item_id = w.item_id)
+  GROUP BY ALL
+)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY n_raters DESC, item_id) AS INTEGER) AS rank,
+  item_id, n_raters, genre
+FROM counted QUALIFY rank <= 10"""
+
+# How well the most-rated movies that a user has not rated foretell what they rate 4 or more.
+POPULAR_LISTS_QUALITY = "WITH " + TIME_SPLITS + """,
+seen AS (SELECT DISTINCT user_id, item_id FROM train WHERE train_ratio = 0.8),
+popular AS (
+  SELECT item_id, count(*) AS n FROM train WHERE train_ratio = 0.8 AND item_id IN (SELECT item_id FROM movies) GROUP BY item_id
+),
+lists AS (
+  SELECT u.user_id, p.item_id, row_number() OVER (PARTITION BY u.user_id ORDER BY p.n DESC, p.item_id) AS place
+  FROM (SELECT DISTINCT user_id FROM seen) u, popular p
+  WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.user_id = u.user_id AND s.item_id = p.item_id)
+  QUALIFY place <= 10
+),
+relevant AS (
+  SELECT DISTINCT t.user_id, t.item_id FROM test t
+  WHERE t.train_ratio = 0.8 AND t.rating >= 4 AND t.user_id IN (SELECT user_id FROM seen)
+    AND t.item_id IN (SELECT item_id FROM popular)
+    AND NOT EXISTS (SELECT 1 FROM seen s WHERE s.user_id = t.user_id AND s.item_id = t.item_id)
+),
+per_user AS (
+  SELECT r.user_id, count(*) AS wanted, count(place) AS hits, coalesce(sum(1 / log2(place + 1)), 0) AS gain
+  FROM relevant r LEFT JOIN lists l USING (user_id, item_id) GROUP BY r.user_id
+)
+SELECT 'popular' AS recommender, count(*) AS n_users, avg(hits / 10) AS precision, avg(hits / wanted) AS recall,
+  avg(gain / list_sum(list_transform(range(1, least(wanted, 10) + 1), lambda i: 1 / log2(i + 1)))) AS ndcg,
+  (SELECT count(DISTINCT item_id) FROM lists) AS n_items
+FROM per_user"""
+
 RATINGS_CSV_ROUND_TRIP = "SELECT user_id, item_id, rating, ts FROM ratings"
 
 MOVIES_CSV_ROUND_TRIP = "SELECT item_id, title, genres FROM movies"
@@ -354,6 +432,8 @@ def sql_statements() -> dict[str, str]:
         "stream_dedup_feed": STREAM_DEDUP_FEED,
         "stream_latest_rating_upsert": RATINGS_UPSERT_FROM_FEED,
         "stream_file_audit": STREAM_FILE_AUDIT,
+        "movies_liked_together": MOVIES_LIKED_TOGETHER,
+        "user_cold_start_recommendations": USER_COLD_START_RECOMMENDATIONS,
         "ratings_csv_round_trip": RATINGS_CSV_ROUND_TRIP,
         "movies_csv_round_trip": MOVIES_CSV_ROUND_TRIP,
     }

@@ -1,6 +1,8 @@
+import math
 import os
 import tempfile
 
+import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -47,3 +49,27 @@ def ratings_df(spark, rows):
 
 def movies_df(spark, rows):
     return spark.createDataFrame(rows, "item_id BIGINT, title STRING, genres STRING")
+
+
+def norm(v):
+    if v is None:
+        return (0, "")
+    if isinstance(v, float):
+        return (1, round(v, 6) + 0.0) if not math.isnan(v) else (1, "nan")
+    if isinstance(v, (list, tuple)):
+        return (2, tuple(norm(x) for x in v))
+    return (3, v)
+
+
+def rows(records):
+    return sorted(tuple(norm(v) for v in r) for r in records)
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def sql_folder(request, data_root):
+    """A data folder, and a DuckDB connection with its tables as views."""
+    path = os.path.join(data_root, request.param)
+    con = duckdb.connect()
+    for t in ("ratings", "movies", "catalog_updates", "rating_feed"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}/{t}.parquet')")
+    return path, con

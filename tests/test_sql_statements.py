@@ -1,13 +1,10 @@
 """Compare jobs with their plain-SQL statements (DuckDB) on the small and odd tables."""
 
-import math
-import os
-
-import duckdb
 import pytest
 
 from reelscope.plans import jobs
 from reelscope.plans.statements import sql_statements
+from tests.conftest import rows
 
 CHECKED = ["rating_count", "distinct_ratings", "latest_ratings", "temporal_splits", "split_fractions",
            "split_cutoffs", "train_prefix", "test_remainder", "split_boundary", "chronological_order",
@@ -19,32 +16,9 @@ CHECKED = ["rating_count", "distinct_ratings", "latest_ratings", "temporal_split
            "feed_overlap_with_log", "ratings_csv_round_trip", "movies_csv_round_trip"]
 
 
-def norm(v):
-    if v is None:
-        return (0, "")
-    if isinstance(v, float):
-        return (1, round(v, 6) + 0.0) if not math.isnan(v) else (1, "nan")
-    if isinstance(v, (list, tuple)):
-        return (2, tuple(norm(x) for x in v))
-    return (3, v)
-
-
-def rows(records):
-    return sorted(tuple(norm(v) for v in r) for r in records)
-
-
-@pytest.fixture(scope="module", params=["sf0.001", "odd"])
-def folder(request, data_root):
-    path = os.path.join(data_root, request.param)
-    con = duckdb.connect()
-    for t in ("ratings", "movies", "catalog_updates", "rating_feed"):
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}/{t}.parquet')")
-    return path, con
-
-
 @pytest.mark.parametrize("name", CHECKED)
-def test_job_matches_statement(spark, folder, name):
-    path, con = folder
+def test_job_matches_statement(spark, sql_folder, name):
+    path, con = sql_folder
     df = getattr(jobs, name)(spark, path)
     expected = con.execute(sql_statements()[name])
     cols = [d[0] for d in expected.description]
