@@ -5,104 +5,58 @@ runs to its closing quote, '""' inside standing for one quote, and any text
 after the closing quote up to the next ',' is appended; other fields are
 taken as they are.  Titles keep inner commas, quotes, blanks and any script.
 
-The correction files are small and do not grow with the rating log, and a
-quote-aware field scanner is awkward to state in SQL expressions, so the
-scanner is a short pandas UDF applied per Arrow batch.
+A comma is put before every line, so that each field begins with one and a
+pattern can find them all.  Where a quote never closes, the pattern passes
+over text, and the fields no longer add up to the line.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from reelscope.session import ship_with_tasks
+
+from reelscope.sources.feed import INTEGER_PATTERN, trim_blanks
 
 CATALOG_HEADER = "movieId,title,genres"
 CATALOG_FIELDS = 3
 BYTE_ORDER_MARK = "\ufeff"
-ID_PATTERN = r"^[+-]?[0-9]+$"
 
 # Reject reasons, in the order the checks are made.
 REJECT_REASONS = ("unterminated_quote", "field_count", "bad_id")
 
-_PARSED = T.StructType([T.StructField(name, T.StringType()) for name in
-                        ("status", "reason", "id_text", "title", "genres")])
-
-
-def split_csv_fields(text: str) -> list[str] | None:
-    """Fields of one CSV line, or None when a quoted field never closes."""
-    fields: list[str] = []
-    i, n = 0, len(text)
-    while True:
-        if i < n and text[i] == '"':
-            parts, j = [], i + 1
-            while True:
-                k = text.find('"', j)
-                if k < 0:
-                    return None
-                if k + 1 < n and text[k + 1] == '"':
-                    parts.append(text[j:k + 1])
-                    j = k + 2
-                    continue
-                parts.append(text[j:k])
-                j = k + 1
-                break
-            comma = text.find(",", j)
-            end = n if comma < 0 else comma
-            parts.append(text[j:end])
-            fields.append("".join(parts))
-        else:
-            comma = text.find(",", i)
-            end = n if comma < 0 else comma
-            fields.append(text[i:end])
-        if comma < 0:
-            return fields
-        i = comma + 1
-
-
-def _clean(line: str) -> str:
-    if line.startswith(BYTE_ORDER_MARK):
-        line = line[1:]
-    if line.endswith("\r"):
-        line = line[:-1]
-    return line
-
-
-def _classify(line: str) -> dict:
-    cleaned = _clean(line)
-    blank = cleaned.strip(" \t")
-    if blank == "" or blank == CATALOG_HEADER:
-        return {"status": "skip", "reason": None, "id_text": None, "title": None, "genres": None}
-    fields = split_csv_fields(cleaned)
-    if fields is None:
-        return {"status": "reject", "reason": "unterminated_quote", "id_text": None, "title": None,
-                "genres": None}
-    if len(fields) != CATALOG_FIELDS:
-        return {"status": "reject", "reason": "field_count", "id_text": None, "title": None,
-                "genres": None}
-    return {"status": "parsed", "reason": None, "id_text": fields[0].strip(" \t"), "title": fields[1],
-            "genres": fields[2]}
-
-
-@F.pandas_udf(_PARSED)
-def _parse_lines(lines: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([_classify(x) for x in lines], columns=["status", "reason", "id_text", "title", "genres"])
+# Text between quotes, in which quotes are doubled.
+QUOTED = r'"([^"]*+(?:""[^"]*+)*+)"'
+FIELD = rf',({QUOTED}[^,]*+|(?!")[^,]*+)'
+
+
+def csv_fields(line: Column) -> Column:
+    """The fields of a CSV line as they stand in it."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), F.lit(1))
+
+
+def csv_value(field: Column) -> Column:
+    """What a field says: quotes around it removed, doubled ones made single."""
+    inner, rest = (F.regexp_extract(field, rf"(?s)\A{QUOTED}(.*)\z", group) for group in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(field)
 
 
 def classify_catalog_lines(lines: DataFrame) -> DataFrame:
     """Label each distinct line 'skip', 'valid' or 'reject' with parsed fields or a reason."""
-    distinct = lines.select("file_name", "line_no", "line").distinct()
-    p = distinct.withColumn("_p", _parse_lines("line"))
-    id_ok = F.col("_p.id_text").rlike(ID_PATTERN)
-    item = F.when(id_ok, F.col("_p.id_text").try_cast("bigint"))
-    status = (F.when(F.col("_p.status") != "parsed", F.col("_p.status"))
-              .when(item.isNull(), "reject").otherwise("valid"))
-    reason = F.when(F.col("_p.status") == "reject", F.col("_p.reason")).when(
-        (F.col("_p.status") == "parsed") & item.isNull(), F.lit("bad_id"))
-    return p.select("file_name", "line_no", "line", status.alias("status"), reason.alias("reason"),
-                    item.alias("item_id"), F.col("_p.title").alias("title"),
-                    F.col("_p.genres").alias("genres"))
+    cleaned = F.regexp_replace(F.coalesce("line", F.lit("")), rf"\A{BYTE_ORDER_MARK}|\r\z", "")
+    cut = (lines.select("file_name", "line_no", "line").distinct().withColumn("cleaned", cleaned)
+           .withColumn("fields", csv_fields(F.col("cleaned"))))
+    item_id, title, genres = (csv_value(F.get("fields", F.lit(i))) for i in range(CATALOG_FIELDS))
+    id_text = trim_blanks(item_id)
+    parsed = cut.select("*", F.when(id_text.rlike(INTEGER_PATTERN), id_text.try_cast("bigint")).alias("item_id"),
+                        title.alias("title"), genres.alias("genres"))
+    skip = trim_blanks(F.col("cleaned")).isin("", CATALOG_HEADER)
+    reason = (F.when(skip, F.lit(None).cast("string"))
+              .when(F.array_join("fields", ",") != F.col("cleaned"), "unterminated_quote")
+              .when(F.size("fields") != CATALOG_FIELDS, "field_count")
+              .when(F.col("item_id").isNull(), "bad_id"))
+    status = F.when(skip, "skip").when(reason.isNull(), "valid").otherwise("reject")
+    return parsed.select("file_name", "line_no", "line", status.alias("status"), reason.alias("reason"), "item_id",
+                         "title", "genres")
 
 
 def parsed_movies(classified: DataFrame) -> DataFrame:
@@ -115,6 +69,3 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
     """The quarantine rows: raw correction line and reason."""
     return (classified.filter(F.col("status") == "reject")
             .select("file_name", "line_no", "line", "reason"))
-
-
-ship_with_tasks(__name__)

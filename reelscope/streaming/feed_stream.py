@@ -37,6 +37,7 @@ from reelscope.sources.tables import RATING_COLUMNS
 DEFAULT_FILES_PER_TRIGGER = 8
 
 VALID_SCHEMA = "file_name STRING, line_no BIGINT, user_id BIGINT, item_id BIGINT, rating DOUBLE, ts BIGINT"
+REJECT_SCHEMA = "file_name STRING, line_no BIGINT, line STRING, reason STRING"
 CLASSIFIED_SCHEMA = feed.CLASSIFIED_SCHEMA + ", batch_id BIGINT"
 
 
@@ -96,13 +97,12 @@ def ingest(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir:
            files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> None:
     """Process every file that has landed, then stop (``availableNow``).
 
-    Writes, per micro-batch: ``deliveries`` (every arrival, a small ledger for
-    the audit and for spotting re-deliveries), ``lines`` (each line not taken
-    before, with its status; laid out by file name, then batch), and, when
-    ``known_items`` (item_id) is given, ``held`` (valid rows whose movie is
-    not in it).  Valid rows and rejects are views over ``lines``.  Only a
-    re-delivered file's own earlier lines are read back, so a batch's work
-    does not grow with the history of the feed.
+    Appends each micro-batch to these tables: ``ratings`` (typed valid rows),
+    ``quarantine`` (rejected lines with a reason) and, when ``known_items``
+    (item_id) is given, ``held`` (valid rows whose movie is not in it).  Two
+    ledgers serve the audit and spot re-deliveries: ``deliveries`` (every
+    arrival) and ``lines`` (each line taken, with its status, by file name).
+    Only a re-delivered file's own earlier lines are read back.
     """
     known = known_items.select("item_id").distinct() if known_items is not None else None
 
@@ -125,12 +125,14 @@ def ingest(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir:
         classified = feed.classify_lines(arrived).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         (classified.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("file_name", "batch_id").parquet(f"{out_dir}/lines"))
+        taken = (batch_spark.read.schema(CLASSIFIED_SCHEMA).parquet(f"{out_dir}/lines")
+                 .filter(F.col("file_name").isin(names) & (F.col("batch_id") == batch_id)))
+        valid = feed.valid_rows(taken)
+        tables = {"ratings": valid, "quarantine": feed.rejected_rows(taken)}
         if known is not None:
-            lines = (batch_spark.read.schema(CLASSIFIED_SCHEMA).parquet(f"{out_dir}/lines")
-                     .filter(F.col("file_name").isin(names) & (F.col("batch_id") == batch_id)))
-            held = feed.valid_rows(lines).join(known, ["item_id"], "left_anti")
-            held.select("file_name", "line_no", "user_id", "item_id", "rating", "ts") \
-                .write.mode("overwrite").parquet(_batch_path(f"{out_dir}/held", batch_id))
+            tables["held"] = valid.join(known, ["item_id"], "left_anti").select(*valid.columns)
+        for name, rows in tables.items():
+            rows.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/{name}", batch_id))
         batch.unpersist()
 
     query = (delivered_files(spark, landing_dir, files_per_trigger).writeStream
@@ -146,12 +148,12 @@ def ingested_lines(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def ingested_valid(spark: SparkSession, out_dir: str) -> DataFrame:
     """The typed ratings the ingest accepted: one row per distinct valid line."""
-    return feed.valid_rows(ingested_lines(spark, out_dir))
+    return _read_batches(spark, f"{out_dir}/ratings", VALID_SCHEMA + ", batch_id BIGINT").drop("batch_id")
 
 
 def ingested_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
     """The quarantine: rejected lines with the first failed check."""
-    return feed.rejected_rows(ingested_lines(spark, out_dir))
+    return _read_batches(spark, f"{out_dir}/quarantine", REJECT_SCHEMA + ", batch_id BIGINT").drop("batch_id")
 
 
 def held_rows(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -243,14 +245,20 @@ def deduplicated(spark: SparkSession, out_dir: str) -> DataFrame:
         f"{out_dir}/distinct")
 
 
-def run_latest_upsert(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                      files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> None:
-    """Merge each micro-batch's newest rating per pair into the current-ratings table.
+DELTA_SCHEMA = "user_id BIGINT, item_id BIGINT, rating DOUBLE, ts BIGINT, batch_id BIGINT"
+
 
-    The merge keeps the greater (ts, rating) per pair, which is commutative
-    and idempotent, so each batch is stored as a delta of its own newest
-    rows and the current table is the base merged with all deltas
-    (``current_ratings``); ``compact`` folds the deltas into a new base.
+def run_latest_upsert(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
+                      files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER, base: DataFrame | None = None) -> None:
+    """Merge every rating that has landed into the table of current ratings.
+
+    ``base`` is what the table starts from; ``out_dir`` belongs to one
+    checkpoint, whose batch numbers it goes by.  Each micro-batch stores its own
+    newest rating per pair; at the end of the run all batches since the last
+    merge go into a new version of the table, so a large table is rewritten
+    once per run, not once per batch.  The greater (ts, rating) wins, so a
+    batch merged again after a failure changes nothing, and batches that a
+    stopped run left behind are merged by the next one.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         latest_per_pair(batch.select(*RATING_COLUMNS)).write.mode("overwrite").parquet(
@@ -260,16 +268,36 @@ def run_latest_upsert(spark: SparkSession, landing_dir: str, out_dir: str, check
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     _run(query)
 
+    deltas = _read_batches(spark, f"{out_dir}/deltas", DELTA_SCHEMA)
+    last, merged = _last_batch(deltas), _merged_batch(spark, out_dir)
+    if merged is None or last > merged:
+        current = current_ratings(spark, out_dir) if merged is not None else base
+        new = deltas if merged is None else deltas.filter(F.col("batch_id") > merged)
+        rows = new.select(*RATING_COLUMNS)
+        if current is not None:
+            rows = rows.unionByName(current.select(*RATING_COLUMNS))
+        latest_per_pair(rows).write.mode("overwrite").parquet(_version_path(out_dir, last))
+
+
+def _last_batch(deltas: DataFrame) -> int:
+    """The newest batch with rows, or -1."""
+    return deltas.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
 
-def current_ratings(spark: SparkSession, base: DataFrame, out_dir: str) -> DataFrame:
-    """The current-ratings table: the base merged with every micro-batch delta."""
-    deltas = _read_batches(spark, f"{out_dir}/deltas",
-                           "user_id BIGINT, item_id BIGINT, rating DOUBLE, ts BIGINT, batch_id BIGINT")
-    return latest_per_pair(base.select(*RATING_COLUMNS).unionByName(deltas.select(*RATING_COLUMNS)))
 
+def _version_path(out_dir: str, batch_id: int) -> str:
+    return f"{out_dir}/current/upto={batch_id}"
 
-def compact(spark: SparkSession, base: DataFrame, out_dir: str, target: str) -> DataFrame:
-    """Write base plus deltas as a new base table at ``target``."""
-    merged = current_ratings(spark, base, out_dir)
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.schema(merged.schema).parquet(target)
+
+def _merged_batch(spark: SparkSession, out_dir: str) -> int | None:
+    """The batch up to which the newest complete version of the current ratings goes."""
+    last = _last_batch(_read_batches(spark, f"{out_dir}/deltas", DELTA_SCHEMA))
+    return next((b for b in range(last, -2, -1) if path_exists(spark, f"{_version_path(out_dir, b)}/_SUCCESS")), None)
+
+
+def current_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The table of current ratings as the last finished run left it."""
+    schema = "user_id BIGINT, item_id BIGINT, rating DOUBLE, ts BIGINT"
+    merged = _merged_batch(spark, out_dir)
+    if merged is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(_version_path(out_dir, merged))

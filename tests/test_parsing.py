@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from reelscope.sources import catalog, feed
 
 
@@ -29,12 +31,14 @@ def test_feed_repeated_rows_count_once(spark):
     assert feed.valid_rows(feed.classify_feed_lines(df)).count() == 1
 
 
-def test_csv_field_scanner():
-    assert catalog.split_csv_fields('1,"Broken, The",Drama') == ["1", "Broken, The", "Drama"]
-    assert catalog.split_csv_fields('1,"""Salt"" Summer (2017)",Drama|Fantasy') == ["1", '"Salt" Summer (2017)', "Drama|Fantasy"]
-    assert catalog.split_csv_fields('1,"a"b,c') == ["1", "ab", "c"]
-    assert catalog.split_csv_fields("1,x,") == ["1", "x", ""]
-    assert catalog.split_csv_fields('1,"Open quote (2014),Drama') is None
+def test_csv_fields(spark):
+    # Made-up lines with quotes in odd places.
+    expected = {'1,"Broken, The",Drama': ["1", "Broken, The", "Drama"],
+                '1,"""Salt"" Summer (2017)",Drama|Fantasy': ["1", '"Salt" Summer (2017)', "Drama|Fantasy"],
+                '1,"a"b,c': ["1", "ab", "c"], "1,x,": ["1", "x", ""], ',"",': ["", "", ""], 'a"b"': ['a"b"']}
+    found = lines_df(spark, list(expected)).select("line", F.transform(
+        catalog.csv_fields(F.col("line")), catalog.csv_value).alias("fields")).collect()
+    assert {r.line: r.fields for r in found} == expected
 
 
 def test_catalogue_lines(spark):

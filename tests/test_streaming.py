@@ -2,6 +2,7 @@ import os
 
 from reelscope.sources import feed
 from reelscope.streaming import feed_stream as fs
+from tests.conftest import ratings_df
 
 
 def write_file(root, delivery, name, lines, mtime):
@@ -64,9 +65,8 @@ def test_stateful_views_match_batch(spark, scratch):
     assert days == {"2017-01-01": (4, 3), "2014-05-13": (1, 1), "2017-01-02": (1, 1)}
     distinct = sorted(map(tuple, fs.deduplicated(spark, f"{scratch}/out").collect()))
     assert distinct == sorted(set(map(tuple, valid.select("user_id", "item_id", "rating", "ts").collect())))
-    base = spark.createDataFrame([(3, 11, 1.0, 1483300400)], "user_id BIGINT, item_id BIGINT, rating DOUBLE, ts BIGINT")
-    current = sorted(map(tuple, fs.current_ratings(spark, base, f"{scratch}/out").collect()))
-    assert current == [(1, 10, 4.0, 1483300000), (2, 10, 5.0, 1483300100), (3, 11, 1.0, 1483300400),
+    current = sorted(map(tuple, fs.current_ratings(spark, f"{scratch}/out").collect()))
+    assert current == [(1, 10, 4.0, 1483300000), (2, 10, 5.0, 1483300100), (3, 11, 3.0, 1483300300),
                        (5, 13, 1.0, 1483400000)]
 
 
@@ -84,14 +84,23 @@ def test_redelivery_with_a_changed_line_adds_only_that_line(spark, scratch):
     assert (audit.n_lines, audit.n_valid, audit.n_skipped, audit.delivered) == (3, 2, 1, 3)
 
 
-def test_compaction_equals_merged_view(spark, scratch):
-    landing = f"{scratch}/landing"
+def test_current_ratings_after_restart_and_replay(spark, scratch):
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    base = ratings_df(spark, [(1, 10, 2.0, 1483300000), (3, 11, 1.0, 1483300400), (7, 7, 3.0, 5)])
+
+    def run():
+        fs.run_latest_upsert(spark, landing, out, ckpt, files_per_trigger=1, base=base)
+        return sorted(map(tuple, fs.current_ratings(spark, out).collect()))
+
     write_file(landing, "d1", "a.csv", FILE_A, 1_000_000)
+    first = [(1, 10, 4.0, 1483300000), (2, 10, 5.0, 1483300100), (3, 11, 1.0, 1483300400), (7, 7, 3.0, 5)]
+    assert run() == first and run() == first
     write_file(landing, "d1", "b.csv", FILE_B, 1_000_100)
-    fs.run_latest_upsert(spark, landing, f"{scratch}/out", f"{scratch}/ckpt", files_per_trigger=1)
-    base = spark.createDataFrame([(1, 10, 2.0, 1483300000), (7, 7, 3.0, 5)],
-                                 "user_id BIGINT, item_id BIGINT, rating DOUBLE, ts BIGINT")
-    merged = sorted(map(tuple, fs.current_ratings(spark, base, f"{scratch}/out").collect()))
-    compacted = sorted(map(tuple, fs.compact(spark, base, f"{scratch}/out", f"{scratch}/base2").collect()))
-    assert merged == compacted
-    assert (1, 10, 4.0, 1483300000) in merged and (7, 7, 3.0, 5) in merged
+    write_file(landing, "d2", "c.csv", FILE_C, 1_000_200)
+    both = sorted([*first, (5, 13, 1.0, 1483400000)])
+    assert run() == both
+    # Without its commit, the last batch runs again.
+    last = max(int(name) for name in os.listdir(f"{ckpt}/commits") if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        os.remove(f"{ckpt}/commits/{name}")
+    assert run() == both
