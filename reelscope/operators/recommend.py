@@ -75,7 +75,8 @@ def recommend_unseen(user_vectors: DataFrame, item_vectors: DataFrame, rated: Da
                                  every(item_blocks).alias("item_block"))
              .join(seen, ["user_id", "item_block"], "left"))
     # New names for the columns keep users and items apart when both come from one table.
-    items = item_vectors.select(F.col("item_id").alias("item_id"), F.col("features").alias("features"), share("item_id", item_blocks).alias("item_block"),
+    items = item_vectors.select(F.col("item_id").alias("item_id"), F.col("features").alias("features"),
+                                share("item_id", item_blocks).alias("item_block"),
                                 every(user_blocks).alias("user_block"))
 
     def score(some_users: pd.DataFrame, some_items: pd.DataFrame) -> pd.DataFrame:

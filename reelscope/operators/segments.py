@@ -71,35 +71,28 @@ def lloyd(points: DataFrame, initial_centres: list[list[float]], id_col: str = "
     Each iteration assigns every point to its nearest centre and moves each
     centre to the mean of its members; a centre with no members stays.  The
     loop stops once no assignment changes, or after ``max_iter`` iterations.
-    Every iteration is one aggregation job; only the k centres reach the
-    driver.  Returns (centres, assignments DataFrame).
+    Points keep their label from one iteration to the next, so each computes
+    distances once; only the k centres reach the driver.  Returns (centres,
+    assignments DataFrame).
     """
     centres = [list(map(float, c)) for c in initial_centres]
     dim = len(centres[0])
-    previous = None
-    assigned = None
-    pts = points.select(id_col, F.col(features).cast("array<double>").alias("_f"))
+    labelled = points.select(id_col, F.col(features).cast("array<double>").alias("_f"),
+                             F.lit(-1).alias("cluster_id")).persist()
     for _ in range(max_iter):
         label = nearest_centre(F.col("_f"), centres, tolerance)
-        cols = [id_col, "_f", label.alias("cluster_id")]
-        if previous is not None:
-            cols.append(nearest_centre(F.col("_f"), previous, tolerance).alias("_prev"))
-        assigned = pts.select(*cols)
-        changed = (F.sum(F.when(F.col("_prev") != F.col("cluster_id"), 1).otherwise(0))
-                   if previous is not None else F.lit(None))
-        stats = (assigned.groupBy("cluster_id")
-                 .agg(F.count(F.lit(1)).alias("n"), changed.alias("changed"),
+        moved = labelled.select(id_col, "_f", label.alias("cluster_id"), F.col("cluster_id").alias("_was")).persist()
+        stats = (moved.groupBy("cluster_id")
+                 .agg(F.count_if(F.col("_was") != F.col("cluster_id")).alias("changed"),
                       *[F.avg(F.col("_f")[j]).alias(f"m{j}") for j in range(dim)])
                  .collect())
-        if previous is not None and sum(int(r["changed"] or 0) for r in stats) == 0:
+        labelled.unpersist()
+        labelled = moved
+        if not any(r["changed"] for r in stats):
             break
-        new = [list(c) for c in centres]
         for r in stats:
-            new[int(r["cluster_id"])] = [float(r[f"m{j}"]) for j in range(dim)]
-        previous, centres = centres, new
-    final = pts.select(id_col, nearest_centre(F.col("_f"), previous if previous is not None else centres,
-                                             tolerance).alias("cluster_id"))
-    return centres, final
+            centres[r["cluster_id"]] = [float(r[f"m{j}"]) for j in range(dim)]
+    return centres, labelled.select(id_col, "cluster_id")
 
 
 def centres_frame(spark, centres: list[list[float]], counts: dict[int, int] | None = None) -> DataFrame:
