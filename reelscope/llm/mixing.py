@@ -3,7 +3,8 @@
 Each source is a queue of its documents in shuffled order.  A document's
 virtual finish time is the words its source has sent up to its end, divided by
 the source's target; taking documents in the order of finish time until the
-total budget is spent takes each source close to its target.
+total budget is spent takes each source close to its target.  Where a long
+document did not fit any more, the documents that fit best take its place.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from reelscope.llm.running_totals import running_total
 from reelscope.llm.storage import materialise
 
 MAX_REPEATS = 3
+# Documents that may fill what is left of a source's target after the cut.
+FILLS = 3
 ROWS_PER_SEGMENT = 512
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -43,6 +46,20 @@ def cycled_weights(sources: list, weights: tuple = (5, 2, 1)) -> dict:
     return {s: weights[i % len(weights)] for i, s in enumerate(ordered)}
 
 
+def best_fits(mixed: DataFrame, max_repeats: int) -> DataFrame:
+    """At most one row per source (row, extra = 1): the document that brings a source below its target closest to it.
+
+    Only documents that the source's current turn has left out are considered.
+    """
+    taken = mixed.groupBy("queue").agg(F.sum(F.col("size") * F.col("repeats")).alias("taken"))
+    gap = F.col("target") - F.col("taken")
+    miss = F.abs(gap - F.col("size"))
+    waiting = (F.col("repeats") < max_repeats) & (F.col("repeats") * F.col("source_size") <= F.col("taken"))
+    return (mixed.join(F.broadcast(taken), "queue").filter((F.col("size") > 0) & waiting & (miss < gap))
+            .groupBy("queue").agg(F.min(F.struct(miss.alias("miss"), "place", "doc_id", "row")).alias("best"))
+            .select("best.row", F.lit(1).alias("extra")))
+
+
 def mix_sources(docs: DataFrame, weights: tuple = (5, 2, 1), max_repeats: int = MAX_REPEATS,
                 seed: int = 0) -> DataFrame:
     """How often each document enters a mix as large as all documents together.
@@ -80,7 +97,10 @@ def mix_sources(docs: DataFrame, weights: tuple = (5, 2, 1), max_repeats: int =
                             ["finish", "queue", "place", "doc_id", "row"], "mixed")
     repeats = (ordered.filter(F.col("mixed") <= budget).groupBy("row")
                .agg(F.count("*").alias("repeats")))
-    return (sent.join(repeats, ["row"], "left")
-            .withColumn("repeats", F.coalesce("repeats", F.lit(0)))
-            .select("doc_id", "size", "source", "source_size", "target", "repeats",
-                    (F.col("size") * F.col("repeats")).alias("taken")))
+    mixed = materialise(sent.join(repeats, ["row"], "left").withColumn("repeats", F.coalesce("repeats", F.lit(0)))
+                        .select("row", "doc_id", "queue", "size", "source", "source_size", "target", "place", "repeats"))
+    for _ in range(FILLS):
+        mixed = materialise(mixed.join(F.broadcast(best_fits(mixed, max_repeats)), ["row"], "left")
+                            .withColumn("repeats", F.col("repeats") + F.coalesce("extra", F.lit(0))).drop("extra"))
+    return mixed.select("doc_id", "size", "source", "source_size", "target", "repeats",
+                        (F.col("size") * F.col("repeats")).alias("taken"))

@@ -192,6 +192,18 @@ def test_mix_meets_targets(spark):
     assert mixing.capped_targets({"a": 10, "b": 90}, {"a": 5, "b": 1}) == {"a": 30.0, "b": 70.0}
 
 
+def test_mix_fills_gaps_that_long_documents_leave(spark):
+    # Each source has one document that is too long for what its target leaves.
+    rows = [(100 * s + i, "w " * (700 if i == 0 else 20 + i), f"s{s}") for s in range(6) for i in range(60)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken, target = Counter(), {}
+    for seed in (0, 1):
+        for r in mixing.mix_sources(frame, seed=seed).collect():
+            taken[seed, r.source] += r.taken
+            target[seed, r.source] = r.target
+        assert all(abs(taken[k] / target[k] - 1) < 0.15 for k in target)
+
+
 def test_vector_search_matches_brute_force(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(400, 6)) * 0.2
