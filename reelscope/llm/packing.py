@@ -11,6 +11,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.llm.storage import materialise
-from reelscope.llm.vocabulary import PieceSplitter
 from reelscope.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -28,30 +28,49 @@ PIECES_PER_PARTITION = 2_000
 GROWTH = 4
 # How often partitions with a gap exchange pieces before their last packing is accepted.
 MAX_EXCHANGES = 4
-MAX_REMEMBERED = 600_000
+# Words whose ids a task remembers (about 150 bytes each), and the most characters of one.
+MAX_REMEMBERED = 1_000_000
+LONGEST_REMEMBERED = 40
 PIECE_SCHEMA = "doc_id long, copy long, piece int, start long, length long, ids_crc32 long"
 PACKED = ("doc_id", "copy", "piece", "start", "length", "ids_crc32")
 
 
 class TokenIds:
-    """Little-endian 32-bit token ids of whole texts, remembered piece by piece."""
+    """Little-endian 32-bit token ids of whole texts, remembered word by word.
+
+    Holds for vocabularies whose tokens never reach across white space.
+    """
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_str(vocabulary)
-        self.split = PieceSplitter(vocabulary)
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}
+
+    def learn(self, words: list[str]) -> None:
+        # One call for all words; where a token starts tells whose it is.
+        encoded = self.library.encode(" ".join(words), add_special_tokens=False)
+        ids = np.array(encoded.ids, dtype="<u4").tobytes()
+        token_starts = np.fromiter(chain.from_iterable(encoded.offsets), np.int64)[::2]
+        word_ends = np.cumsum([len(word) + 1 for word in words])
+        start = 0
+        for word, end in zip(words, (4 * np.searchsorted(token_starts, word_ends)).tolist()):
+            self.known[word] = ids[start:end]
+            start = end
 
     def __call__(self, text: str) -> bytes:
         if len(self.known) > MAX_REMEMBERED:
-            self.known = {}
-        known = self.known
-        pieces = self.split(text)
-        for piece in set(pieces).difference(known):
-            ids = self.library.encode(piece, add_special_tokens=False).ids
-            known[piece] = np.array(ids, dtype="<u4").tobytes()
-        return b"".join(map(known.__getitem__, pieces))
+            self.known = {"": b""}
+        words = text.replace("\n", " ").split(" ")
+        new = list(set(words).difference(self.known))
+        if new:
+            self.learn(new)
+        ids = b"".join(map(self.known.__getitem__, words))
+        for word in new:
+            # Longer stretches without a blank rarely come again.
+            if len(word) > LONGEST_REMEMBERED:
+                del self.known[word]
+        return ids
 
 
 def document_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int) -> DataFrame:
