@@ -62,7 +62,10 @@ def best_fits(mixed: DataFrame, max_repeats: int) -> DataFrame:
 
 def mix_sources(docs: DataFrame, weights: tuple = (5, 2, 1), max_repeats: int = MAX_REPEATS,
                 seed: int = 0) -> DataFrame:
-    """How often each document enters a mix as large as all documents together.
+    """How often each document enters a mix about as large as all documents together.
+
+    The cut keeps to the total of all sizes; up to FILLS documents per source
+    come on top where a source is left below its target.
 
     Returns doc_id, size (words), source, source_size, target (words wanted of
     its source), repeats (0 to max_repeats) and taken (size times repeats).
