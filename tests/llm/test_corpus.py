@@ -178,6 +178,17 @@ def test_quality_rule_counts(spark, docs, texts):
     assert got[13].ratio < 0 < got[20].ratio
 
 
+def test_quality_rules_see_vocabulary(spark):
+    # The last texts are made up for the test: random letters in the layout of the others.
+    rng = np.random.default_rng(4)
+    letters = lambda: "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), int(rng.integers(3, 9))))
+    rows = [(i, sentence(rng, 300)) for i in range(200)] + [(i, " ".join(letters() for _ in range(300))) for i in range(200, 210)]
+    kept = {r.doc_id: r.kept for r in quality_rules.keep_trusted_like(
+        spark.createDataFrame(rows, "doc_id long, text string"),
+        spark.createDataFrame([(i,) for i in range(100)], "doc_id long")).collect()}
+    assert sum(kept[i] for i in range(200)) >= 190 and not any(kept[i] for i in range(200, 210))
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * (1 + i % 9), None if i % 5 == 0 else "ab"[i % 5 % 2]) for i in range(3000)]
     frame = spark.createDataFrame([*rows, (-1, None, "a"), (-1, None, "a")], "doc_id long, text string, source string")
