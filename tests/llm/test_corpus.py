@@ -215,6 +215,17 @@ def test_mix_fills_gaps_that_long_documents_leave(spark):
         assert all(abs(taken[k] / target[k] - 1) < 0.15 for k in target)
 
 
+def test_mix_fills_gaps_behind_a_very_long_document(spark):
+    rows = [(1000 * s + i, "w " * (50_000 if i == 0 else 500), f"s{s}") for s in range(9) for i in range(101)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken, target = Counter(), {}
+    for r in mixing.mix_sources(frame, weights=(5, 1, 1)).collect():
+        taken[r.source] += r.taken
+        target[r.source] = r.target
+        assert r.repeats <= 3
+    assert all(taken[s] > 0.98 * target[s] for s in target)
+
+
 def test_vector_search_matches_brute_force(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(400, 6)) * 0.2
