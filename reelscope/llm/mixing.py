@@ -78,7 +78,7 @@ def queue_share(segments: int) -> Column:
 
 
 def mix_sources(docs: DataFrame, weights: tuple = (5, 2, 1), max_repeats: int = MAX_REPEATS,
-                seed: int = 0) -> DataFrame:
+                seed: int = 0, row_key: str | None = None) -> DataFrame:
     """How often each document enters a mix about as large as all documents together.
 
     The cut keeps to the total of all sizes.  Where a source is left below its
@@ -86,7 +86,8 @@ def mix_sources(docs: DataFrame, weights: tuple = (5, 2, 1), max_repeats: int =
     brings it closer.
 
     Returns doc_id, size (words), source, source_size, target (words wanted of
-    its source), repeats (0 to max_repeats) and taken (size times repeats).
+    its source), repeats (0 to max_repeats) and taken (size times repeats), and
+    the column named by row_key, which tells rows of one doc_id apart.
 
     Uses doc_id, text and source.  Null texts have no words and are never
     taken; null is a source of its own; repeated rows queue one by one; an
@@ -94,8 +95,9 @@ def mix_sources(docs: DataFrame, weights: tuple = (5, 2, 1), max_repeats: int =
     reruns agree.  One number per source passes through the driver.
     """
     spark = docs.sparkSession
+    row = F.col(row_key) if row_key else F.monotonically_increasing_id()
     sized = materialise(docs.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), "source"))
+        row.alias("row"), "doc_id", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), "source"))
     by_source = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     sizes = {r["source"]: r["size"] for r in by_source}
     targets = capped_targets(sizes, cycled_weights(list(sizes), weights), max_repeats)
@@ -124,4 +126,5 @@ def mix_sources(docs: DataFrame, weights: tuple = (5, 2, 1), max_repeats: int =
         mixed = take_more(mixed, more)
     mixed = take_more(mixed, F.broadcast(best_fits(mixed, max_repeats)))
     return mixed.select("doc_id", "size", "source", "source_size", "target", "repeats",
-                        (F.col("size") * F.col("repeats")).alias("taken"))
+                        (F.col("size") * F.col("repeats")).alias("taken"),
+                        *([F.col("row").alias(row_key)] if row_key else []))

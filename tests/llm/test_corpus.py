@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from reelscope.llm import (chat, language, line_dedup, mixing, packing, passage_quality, quality_rules, simhash,
                            token_counts, vector_search)
 from reelscope.llm.queries import chat_digests
@@ -226,6 +227,22 @@ def test_mix_fills_gaps_behind_a_very_long_document(spark):
     assert all(taken[s] > 0.98 * target[s] for s in target)
 
 
+def test_stages_keep_rows_with_null_and_repeated_ids_apart(spark):
+    rng = np.random.default_rng(6)
+    copied, unnamed = sentence(rng, 40), sentence(rng, 40)
+    rows = [(1, copied, "a")] * 3 + [(None, copied, "a"), (None, unnamed, "b"), (None, unnamed, "b")]
+    rows += [(2, sentence(rng, 40), "b"), (2, sentence(rng, 40), "b")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, frame, "").collect()]
+    assert Counter(kept) == Counter(set(rows) - {(None, copied, "a")})
+    wanted = Counter()
+    for r in mixing.mix_sources(frame).collect():
+        wanted[r.doc_id, r.source] += r.repeats
+    mixed = [tuple(r) for r in corpus_pipeline.mix_to_weights(spark, frame, "").collect()]
+    assert Counter((i, s) for i, _, s in mixed) == +wanted and wanted[None, "b"] > 0
+    assert all(n <= 3 * rows.count(r) for r, n in Counter(mixed).items())
+
+
 def test_vector_search_matches_brute_force(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(400, 6)) * 0.2
