@@ -23,9 +23,9 @@ ship_with_tasks(__name__)
 PASSAGE = 800
 PAIR_BITS, TRIPLE_BITS = 8, 11
 N_FEATURES = (1 << PAIR_BITS) + 2
-# Documents per label that the weights are fitted on, and the longest of them in characters.
+# Documents per label that the weights are fitted on; fewer once they have so many passages together.
 FIT_PER_LABEL = 1500
-FIT_MAX_CHARS = 60_000
+FIT_PASSAGES = 40_000
 HIDDEN, GATE = 24, 12
 KEEP_SCORE = 0.7
 
@@ -115,6 +115,20 @@ class AttentionModel:
         return float(self.forward(passages(text), np.array([0]))["y"][0])
 
 
+def within_passages(sampled: DataFrame, most: int = FIT_PASSAGES) -> list[int]:
+    """Ids of the documents, in an order by hash, that come before their label's passages reach most.
+
+    The order does not know lengths, so long documents are as likely as short
+    ones, and each label keeps one document at least.  Uses doc_id, quality and
+    text of a sample small enough for its ids to pass through the driver.
+    """
+    sizes = sampled.groupBy("quality", "doc_id").agg(
+        F.sum(F.greatest(F.ceil(F.length("text") / PASSAGE), F.lit(1))).alias("n"),
+        F.xxhash64("doc_id", F.lit(11)).alias("place")).toPandas().sort_values(["quality", "place", "doc_id"])
+    before = sizes.groupby("quality")["n"].cumsum() - sizes["n"]
+    return sizes["doc_id"][before < most].tolist()
+
+
 def fit_quality_model(docs: DataFrame, labels: DataFrame, per_label: int = FIT_PER_LABEL) -> AttentionModel | float:
     """Learn from labelled documents that are not held out.
 
@@ -130,8 +144,10 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, per_label: int = FIT_P
             yield pd.DataFrame({"doc_id": batch["doc_id"], "quality": batch["quality"],
                                 "x": [passages(t).ravel() for t in batch["text"]]})
 
-    sampled = (docs.select("doc_id", "text").filter(F.length("text") <= FIT_MAX_CHARS).join(chosen, "doc_id")
-               .select("doc_id", "quality", "text")
+    texts = docs.select("doc_id", "text").filter(F.col("text").isNotNull()).join(chosen, "doc_id").select(
+        "doc_id", "quality", "text")
+    ids = docs.sparkSession.createDataFrame([(i,) for i in within_passages(texts)], "doc_id long")
+    sampled = (texts.join(F.broadcast(ids), "doc_id").select("doc_id", "quality", "text")
                .mapInPandas(encode, "doc_id long, quality int, x array<float>").toPandas()
                .sort_values("doc_id", kind="stable"))
     label = sampled["quality"].to_numpy(np.float32)

@@ -268,6 +268,18 @@ def test_models_on_held_out_documents(spark):
     assert judged.agg(F.avg((F.col("quality") == F.col("predicted")).cast("int"))).first()[0] > 0.93
 
 
+def test_quality_is_learned_from_long_documents(spark):
+    # Made up for the test: the poor texts are all long runs of symbols.
+    rng = np.random.default_rng(8)
+    rows = [(i, sentence(rng, 200) if i % 2 else "#$% 0x9 || " * 6000) for i in range(80)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(80)], "doc_id long, quality int")
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    judged = passage_quality.classify_quality(frame, labels).collect()
+    assert all(r.predicted == r.doc_id % 2 for r in judged)
+    sample = frame.join(labels, "doc_id")
+    assert Counter(i % 2 for i in passage_quality.within_passages(sample, 100)) == {0: 2, 1: 40}
+
+
 def test_models_with_nothing_to_learn(spark, docs):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert {r.score for r in passage_quality.classify_quality(docs, labels).collect()} == {0.5}
