@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.llm import (chat, language, line_dedup, mixing, packing, passage_quality, quality_rules, simhash,
-                           token_counts, vector_search)
+from reelscope.llm import (chat, language, line_dedup, mixing, packing, passage_quality, periodic_runs, quality_rules,
+                           repeated_passages, simhash, token_counts, vector_search)
 from reelscope.llm.vocabulary import read_vocabulary
 from reelscope.sources.tables import table_path
 
@@ -81,3 +81,27 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document, and whether they exceed 2,048."""
     return token_counts.token_counts(read(spark, data_dir, "documents"), read_vocabulary())
+
+
+def passages_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that each document keeps, as a checksum, once passages of an earlier document are out."""
+    found = repeated_passages.remove_repeated_passages(read(spark, data_dir, "documents"))
+    n_removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda n, r: n + r["length"]).alias("n_removed")
+    return found.select("doc_id", "n_words", n_removed, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The longest stretch of each text that repeats itself, and checksums of all such stretches and of the rest.
+
+    exponent_milli is a thousand times the number of turns.  runs_sha256 covers
+    a line ``start,length,period`` per stretch, collapsed_sha256 the words that
+    stay when each stretch keeps its first turn only.
+    """
+    found = periodic_runs.periodic_runs(docs)
+    longest = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r["length"]).alias("less"), r["start"].alias("start"), r["period"].alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", (-F.col("longest.less")).alias("length"),
+        "longest.period", F.floor(-1000 * F.col("longest.less") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))

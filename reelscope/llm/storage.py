@@ -1,10 +1,10 @@
-"""Cutting lineage with reliable checkpoints."""
+"""Cutting lineage with tables and checkpoints in shared storage."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from reelscope.session import checkpoint_root
+from reelscope.session import checkpoint_root, scratch, write_table
 
 
 def materialise(df: DataFrame) -> DataFrame:
@@ -16,3 +16,8 @@ def materialise(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def keep(df: DataFrame, name: str) -> DataFrame:
+    """Write df once, as compressed parquet beside the session's checkpoints, and return the table read back."""
+    return write_table(df, scratch(df.sparkSession, name))
