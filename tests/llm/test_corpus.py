@@ -194,12 +194,12 @@ def test_quality_rules_judge_rows_without_id_by_their_text(spark):
     rng = np.random.default_rng(4)
     # Gibberish made up for the test.
     letters = " ".join("".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 6)) for _ in range(300))
-    rows = [(i, sentence(rng, 300)) for i in range(200)] + [(None, letters), (None, sentence(rng, 300)), (7, letters), (7, letters)]
+    rows = [(i, sentence(rng, 300)) for i in range(200)] + [(None, letters), (None, sentence(rng, 300)), (170, letters), (170, letters)]
     judged = quality_rules.keep_trusted_like(spark.createDataFrame(rows, "doc_id long, text string"),
                                              spark.createDataFrame([(i,) for i in range(100)], "doc_id long")).collect()
     assert len(judged) == 204
     assert sorted(r.kept for r in judged if r.doc_id is None) == [False, True]
-    assert sorted(r.kept for r in judged if r.doc_id == 7) == [False, False, True]
+    assert sorted(r.kept for r in judged if r.doc_id == 170) == [False, False, True]
 
 
 def test_mix_meets_targets(spark):
