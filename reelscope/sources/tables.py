@@ -1,4 +1,4 @@
-"""Declared schemas and readers for the four raw tables.
+"""Declared schemas and readers for the raw tables.
 
 Tables are parquet files named ``<table>.parquet`` inside a data folder.  Every
 read uses a declared schema, so a changed producer fails loudly instead of
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 RATINGS_SCHEMA = "user_id BIGINT, item_id BIGINT, rating DOUBLE, ts BIGINT"
 MOVIES_SCHEMA = "item_id BIGINT, title STRING, genres STRING"
 LINES_SCHEMA = "file_name STRING, line_no BIGINT, line STRING"
+USERS_SCHEMA = "user_id BIGINT, age_band STRING, region STRING, signup_ts BIGINT"
 
 RATING_COLUMNS = ("user_id", "item_id", "rating", "ts")
 
@@ -23,6 +24,7 @@ SCHEMAS = {
     "movies": MOVIES_SCHEMA,
     "catalog_updates": LINES_SCHEMA,
     "rating_feed": LINES_SCHEMA,
+    "users": USERS_SCHEMA,
 }
 
 
@@ -55,6 +57,11 @@ def read_rating_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "rating_feed")
 
 
+def read_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is known about the accounts, with its declared schema."""
+    return read_table(spark, data_dir, "users")
+
+
 def all_present(*cols: str) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
 
