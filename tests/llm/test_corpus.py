@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from reelscope.llm import (chat, language, line_dedup, mixing, packing, passage_quality, quality_rules, simhash,
-                           token_counts, vector_search)
+from reelscope.llm import (chat, language, line_dedup, mixing, packing, passage_quality, quality_rules,
+                           running_totals, simhash, token_counts, vector_search)
 from reelscope.llm.queries import chat_digests
 from reelscope.llm.vocabulary import read_vocabulary
 
@@ -202,6 +202,17 @@ def test_quality_rules_judge_rows_without_id_by_their_text(spark):
     assert sorted(r.kept for r in judged if r.doc_id == 170) == [False, False, True]
 
 
+def test_running_totals_over_many_ranges(spark, monkeypatch):
+    monkeypatch.setattr(running_totals, "SEGMENTS_PER_BLOCK", 4)
+    values = np.random.default_rng(9).integers(0, 9, (2, 300))
+    frame = spark.createDataFrame([(g, i, int(values[g, i])) for g in (0, 1) for i in range(300)], "g int, i int, v long")
+    for group in (["g"], []):
+        found = running_totals.running_total(frame, "v", group, F.floor(F.col("i") / 7), ["i", "g"], "total").collect()
+        order = {(r.g, r.i): r.total for r in found}
+        want = np.cumsum(values, axis=1) if group else np.cumsum(values.T.ravel()).reshape(300, 2).T
+        assert len(found) == 600 and all(order[g, i] == want[g, i] for g in (0, 1) for i in range(300))
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * (1 + i % 9), None if i % 5 == 0 else "ab"[i % 5 % 2]) for i in range(3000)]
     frame = spark.createDataFrame([*rows, (-1, None, "a"), (-1, None, "a")], "doc_id long, text string, source string")
