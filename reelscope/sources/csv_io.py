@@ -8,12 +8,18 @@ null genres come back null and empty genres come back empty.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.operators.stats import utc_year
+from reelscope.session import ship_with_tasks
 from reelscope.sources.tables import MOVIES_SCHEMA, RATINGS_SCHEMA
 
+ship_with_tasks(__name__)
+
 RATINGS_HEADER = ("userId", "movieId", "rating", "timestamp")
 MOVIES_HEADER = ("movieId", "title", "genres")
 
@@ -29,11 +35,32 @@ _CSV_OPTIONS = {
 _NULL_SENTINEL = "\u0000"
 
 
-def write_csv(df: DataFrame, path: str, header: tuple[str, ...]) -> None:
-    """Write headed, RFC 4180-quoted CSV under the given header names."""
+def write_numbers_csv(df: DataFrame, path: str, header: tuple[str, ...]) -> None:
+    """Write headed CSV of columns that never need quotes."""
     df.toDF(*header).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
 
+def quoted(field: Column) -> Column:
+    """A field as CSV text: in quotes if it is empty, has blanks at an end, or holds commas, quotes or line breaks."""
+    text = field.cast("string")
+    in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    needs_quotes = (text == "") | text.rlike(r'[",\r\n]|^\s|\s$')
+    return F.when(text.isNull(), "").when(needs_quotes, in_quotes).otherwise(text)
+
+
+def write_text_csv(df: DataFrame, path: str, header: tuple[str, ...]) -> None:
+    """Write headed CSV with quotes where RFC 4180 or blanks at a field's ends call for them.
+
+    Spark's own CSV writer leaves blanks unquoted, or puts nulls in quotes too.
+    """
+    def headed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield pd.DataFrame({"line": [",".join(header)]})
+        yield from batches
+
+    lines = df.select(F.concat_ws(",", *[quoted(F.col(c)) for c in df.columns]).alias("line"))
+    lines.mapInPandas(headed, "line string").write.mode("overwrite").text(path)
+
+
 def read_csv(spark: SparkSession, path: str, schema: str | None, multi_line: bool = True) -> DataFrame:
     """Read headed CSV with a declared schema, or infer types when ``schema`` is None.
 
@@ -50,7 +77,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | None, multi_line: boo
 
 def export_ratings_csv(ratings: DataFrame, path: str) -> None:
     """Write ratings as CSV with the header userId,movieId,rating,timestamp."""
-    write_csv(ratings.select("user_id", "item_id", "rating", "ts"), path, RATINGS_HEADER)
+    write_numbers_csv(ratings.select("user_id", "item_id", "rating", "ts"), path, RATINGS_HEADER)
 
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -60,7 +87,7 @@ def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def export_movies_csv(movies: DataFrame, path: str) -> None:
     """Write the catalogue as CSV with the header movieId,title,genres."""
-    write_csv(movies.select("item_id", "title", "genres"), path, MOVIES_HEADER)
+    write_text_csv(movies.select("item_id", "title", "genres"), path, MOVIES_HEADER)
 
 
 def read_movies_csv(spark: SparkSession, path: str) -> DataFrame:

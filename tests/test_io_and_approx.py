@@ -15,9 +15,12 @@ def test_movies_csv_round_trip_keeps_odd_values(spark, scratch):
             (4, "東京物語 (1953)", "Drama| Romance"), (5, "Ωμέγα, \"x\" ,", "(no genre)")]
     path = os.path.join(scratch, "movies")
     csv_io.export_movies_csv(movies_df(spark, rows), path)
-    header = open([os.path.join(path, f) for f in sorted(os.listdir(path)) if f.endswith(".csv")][0],
-                  encoding="utf-8").readline().strip()
-    assert header == "movieId,title,genres"
+    written = [open(os.path.join(path, f), encoding="utf-8").read().splitlines()
+               for f in sorted(os.listdir(path)) if f.startswith("part-")]
+    assert all(lines[0] == "movieId,title,genres" for lines in written)
+    assert sorted(line for lines in written for line in lines[1:]) == [
+        '1,"Vow, The (1981)",Drama', '2,"""Salt"" Summer (2017)",', '3,"  Città di vetro (2015) ",""',
+        '4,東京物語 (1953),Drama| Romance', '5,"Ωμέγα, ""x"" ,",(no genre)']
     back = sorted(tuple(r) for r in csv_io.read_movies_csv(spark, path).collect())
     assert back == sorted(rows, key=lambda r: r[0])
 

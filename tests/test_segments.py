@@ -1,6 +1,7 @@
 import numpy as np
 
 from reelscope.operators import segments
+from reelscope.plans import jobs
 
 
 def points_df(spark, pts):
@@ -70,3 +71,14 @@ def test_assignment_matches_kmeans_model(spark):
     theirs = model.transform(pts.select("user_id", array_to_vector("features").alias("features")))
     for r in theirs.collect():
         assert ours[r.user_id] == r.prediction
+
+
+def test_fitted_centres_are_the_means_of_their_members(spark, sf_medium):
+    centres = np.array([r.center for r in jobs.kmeans_fit(spark, sf_medium).orderBy("cluster_id").collect()])
+    assert len(centres) == 25 and np.isfinite(centres).all()
+    label = {r.user_id: r.cluster_id for r in jobs.kmeans_assign(spark, sf_medium).collect()}
+    factors = [(label[r.user_id], r.features) for r in jobs.user_factors(spark, sf_medium).collect()]
+    members, x = np.array([c for c, _ in factors]), np.array([f for _, f in factors])
+    means = np.array([x[members == c].mean(axis=0) for c in range(25)])
+    spread = np.sqrt(((x - x.mean(axis=0)) ** 2).sum(axis=1).mean())
+    assert np.linalg.norm(means - centres, axis=1).max() < 0.05 * spread
