@@ -34,9 +34,11 @@ def genre_quantiles(valid: DataFrame, movies: DataFrame, accuracy: int = QUANTIL
 
 
 def split_boundaries(valid: DataFrame, ratios=(0.4, 0.6, 0.8), accuracy: int = BOUNDARY_ACCURACY) -> DataFrame:
-    """Approximate ts cuts per ratio with the exact number of rows at or before each."""
+    """Approximate ts cuts per ratio with the exact number of rows at or before each; an empty log has no cuts."""
     ratios = [float(r) for r in ratios]
     cuts = valid.agg(F.percentile_approx("ts", ratios, accuracy).alias("_q")).first()["_q"]
+    if cuts is None:
+        return valid.sparkSession.createDataFrame([], "train_ratio DOUBLE, cut_ts BIGINT, n_before BIGINT")
     counts = valid.agg(*[F.count(F.when(F.col("ts") <= F.lit(int(c)), 1)).alias(f"n{i}")
                          for i, c in enumerate(cuts)])
     stacked = ", ".join(f"{r}D, {int(c)}L, n{i}" for i, (r, c) in enumerate(zip(ratios, cuts)))

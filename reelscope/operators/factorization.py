@@ -287,7 +287,10 @@ class FactorModel:
 
 def fit_factors(train: DataFrame, rank: int = 10, max_iter: int = DEFAULT_ITER, reg: float = DEFAULT_REG,
                 seed: int = DEFAULT_SEED) -> FactorModel:
-    """Fit explicit ALS with MLlib and return its factors as tables."""
+    """Fit explicit ALS with MLlib and return its factors as tables; without training rows these are empty."""
+    if train.isEmpty():
+        none = train.sparkSession.createDataFrame([], "user_id BIGINT, item_id BIGINT, features ARRAY<FLOAT>")
+        return FactorModel(none.select("user_id", "features"), none.select("item_id", "features"), rank)
     model = fit_als(train, rank=rank, max_iter=max_iter, reg=reg, seed=seed)
     return FactorModel(user_factors(model), item_factors(model), rank)
 
