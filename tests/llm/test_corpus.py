@@ -106,11 +106,13 @@ def test_chat_round_trip(spark):
         assert got[conv].loss_sha256 == hashlib.sha256(loss.encode()).hexdigest()
 
 
-def one_edit(a, b):
-    if len(a) == len(b):
-        return sum(x != y for x, y in zip(a, b)) <= 1
-    a, b = sorted((a, b), key=len)
-    return len(b) == len(a) + 1 and any(b[:i] + b[i + 1:] == a for i in range(len(b)))
+def near(a, b):
+    """Whether one edit, or one for every ten words, turns one list of words into the other."""
+    row = np.arange(len(b) + 1)
+    for i, word in enumerate(a, 1):
+        best = np.minimum(row[1:] + 1, row[:-1] + [word != other for other in b])
+        row = np.minimum.accumulate(np.concatenate([[i], best]) - np.arange(len(b) + 1)) + np.arange(len(b) + 1)
+    return row[-1] <= max(1, min(50, max(len(a), len(b)) // 10))
 
 
 def test_line_dedup_matches_brute_force(docs, texts):
@@ -119,7 +121,7 @@ def test_line_dedup_matches_brute_force(docs, texts):
         kept = []
         for line in (text or "").split("\n"):
             w = words(line)
-            repeated = w and any(line == old or len(w) >= 8 and len(o) >= 8 and one_edit(w, o) for old, o in seen)
+            repeated = w and any(line == old or len(w) >= 8 and len(o) >= 8 and near(w, o) for old, o in seen)
             if w:
                 seen.append((line, w))
             if not repeated:
@@ -130,6 +132,25 @@ def test_line_dedup_matches_brute_force(docs, texts):
     assert {r.doc_id: r.text for r in result.collect()} == want
 
 
+def test_line_dedup_finds_lines_with_several_changed_words(spark):
+    rng = np.random.default_rng(5)
+    rows, is_near = [], {}
+    for i in range(300):
+        line = [f"w{k}" for k in rng.integers(0, 5000, rng.integers(20, 150))]
+        copy = list(line)
+        # Every third copy changes a fifth of its words, too many for a near repeat.
+        share = 0.2 if i % 3 == 0 else rng.uniform(0.01, 0.08)
+        for at in sorted(rng.choice(len(line), int(np.ceil(share * len(line))), replace=False), reverse=True):
+            copy[at:at + 1] = [[], ["new"], ["new", line[at]]][rng.integers(0, 3)]
+        rows += [(i, " ".join(line)), (1000 + i, " ".join(copy))]
+        is_near[1000 + i] = near(line, copy)
+    got = {r.doc_id: r.removed_lines for r in line_dedup.dedup_lines(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    gone = {i for i, n in got.items() if n}
+    assert gone <= {i for i, n in is_near.items() if n}
+    assert len(gone) >= 0.9 * sum(is_near.values()) > 150
+
+
 def test_near_duplicates_match_brute_force(docs, texts):
     prints = {i: simhash.simhash(t or "") for i, t in texts.items()}
     root = {i: i for i in texts}
