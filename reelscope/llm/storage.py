@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from reelscope.session import checkpoint_root, scratch, write_table
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def materialise(df: DataFrame) -> DataFrame:
     """Compute df once and return it read from the shared checkpoint folder.
@@ -19,5 +21,14 @@ def materialise(df: DataFrame) -> DataFrame:
 
 
 def keep(df: DataFrame, name: str) -> DataFrame:
-    """Write df once, as compressed parquet beside the session's checkpoints, and return the table read back."""
-    return write_table(df, scratch(df.sparkSession, name))
+    """Write df once, as compressed parquet beside the session's checkpoints, and return the table read back.
+
+    Shuffle files of the write are deleted as soon as it ends, since the table replaces them.
+    """
+    spark = df.sparkSession
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        return write_table(df, scratch(spark, name))
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
