@@ -9,7 +9,6 @@ left out of the fit turns the scores into probabilities.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,7 +28,6 @@ ORDERS = (1, 2, 3)
 # Documents per language that the weights are fitted on.
 FIT_PER_LANGUAGE = 800
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def term_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -55,7 +53,7 @@ class LanguageModel:
         return softmax(self.features(used, counts) @ self.weights[used] / self.temperature)
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         p = self.probabilities(*term_counts(text))
         return self.languages[int(p.argmax())], float(p.max())
