@@ -19,8 +19,13 @@ from reelscope.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 LEAF = 32
+QUERY_LEAF = 4
+# A node of candidates is divided only if its parts hold this many rows on average.
+ROWS_PER_CHILD = 4
+# Candidates scored at once with all queries of a group.
+ROWS_PER_STEP = 1024
 # Rows of one candidate tree and of one query tree; each pair of trees is one unit of work.
-CANDIDATES_PER_TREE = 1024
+CANDIDATES_PER_TREE = 4096
 QUERIES_PER_TREE = 512
 
 
@@ -34,11 +39,12 @@ class Node:
         self.children: list[Node] = []
 
 
-def cover_tree(x: np.ndarray) -> tuple[Node, np.ndarray]:
+def cover_tree(x: np.ndarray, leaf: int = 1, rows_per_child: int = 1) -> tuple[Node, np.ndarray]:
     """The root over all rows of x, and the order in which each node's rows are consecutive.
 
     A node's children cover its rows with at most half its radius, around rows
-    that lie farther than that from each other.
+    that lie farther than that from each other.  Nodes of up to leaf rows, and
+    those whose children would hold fewer than rows_per_child on average, have none.
     """
     order = np.arange(len(x))
 
@@ -47,7 +53,7 @@ def cover_tree(x: np.ndarray) -> tuple[Node, np.ndarray]:
 
     def grow(first: int, last: int, centre: np.ndarray, from_centre: np.ndarray) -> Node:
         node = Node(first, last, centre, float(from_centre.max(initial=0.0)))
-        if last - first <= LEAF or node.radius == 0:
+        if last - first <= leaf or node.radius == 0:
             return node
         rows, near, at, parts = order[first:last].copy(), from_centre, first, []
         while len(rows):
@@ -60,6 +66,9 @@ def cover_tree(x: np.ndarray) -> tuple[Node, np.ndarray]:
             if len(rows):
                 centre = x[rows[0]]
                 near = distances(rows, centre)
+        if len(parts) * rows_per_child > last - first:
+            # Rows spread evenly: parts of a row or two would only add bounds to compute.
+            return node
         node.children = [grow(*part) for part in parts]
         node.centres = np.array([c.centre for c in node.children])
         node.radii = np.array([c.radius for c in node.children])
@@ -74,22 +83,24 @@ class DualTreeSearch:
 
     def __init__(self, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int):
         self.k = k
-        query_root, order = cover_tree(queries)
+        query_root, order = cover_tree(queries, QUERY_LEAF)
         self.query_ids, self.queries = query_ids[order], queries[order]
-        root, order = cover_tree(vectors)
+        root, order = cover_tree(vectors, LEAF, ROWS_PER_CHILD)
         self.ids, self.vectors = ids[order], vectors[order]
         self.scores = np.full((len(queries), k), -np.inf)
         self.found = np.full((len(queries), k), np.iinfo(np.int64).max)
         self.visit(query_root, root)
 
     def visit(self, q: Node, node: Node) -> None:
-        if q.children and (not node.children or q.radius > node.radius):
+        if not node.children:
+            for first in range(node.first, node.last, ROWS_PER_STEP):
+                self.score(q, np.arange(first, min(first + ROWS_PER_STEP, node.last)))
+            return
+        # Narrow query groups first: the bounds of a wide one exclude nothing.
+        if q.children:
             for child in q.children:
                 self.visit(child, node)
             return
-        if not node.children:
-            self.score(q, np.arange(node.first, node.last))
-            return
         norm = np.linalg.norm(q.centre)
         bounds = node.centres @ q.centre + q.radius * node.norms + node.radii * (norm + q.radius)
         bounds += 1e-9 * (np.abs(bounds) + (norm + q.radius) * (node.norms + node.radii)) + 1e-9

@@ -1,5 +1,6 @@
 """Corpus operators over small made-up tables, odd rows included, against plain Python versions."""
 
+import dataclasses
 import hashlib
 import os
 import re
@@ -303,6 +304,29 @@ def test_vector_search_matches_brute_force(spark):
     assert len(got) == 16
 
 
+def test_vector_search_skips_distant_clusters(monkeypatch):
+    rng, scored = np.random.default_rng(6), []
+    centres = rng.normal(size=(80, 16)) * 100
+    x = np.floor(centres[rng.integers(0, 80, 4000)] + rng.normal(size=(4000, 16)) * 3)
+    plain = vector_search.DualTreeSearch.score
+    monkeypatch.setattr(vector_search.DualTreeSearch, "score", lambda self, q, rows: (
+        scored.append((q.last - q.first) * len(rows)), plain(self, q, rows)))
+    ids, asked = np.arange(4000), np.arange(0, 4000, 20)
+    got = defaultdict(list)
+    for query, found, score in vector_search.DualTreeSearch(asked, x[asked], ids, x, 5).rows():
+        got[query].append((found, score))
+    for i in asked:
+        s = x @ x[i]
+        assert got[i] == [(j, s[j]) for j in np.lexsort((ids, -s)) if j != i][:5]
+    assert sum(scored) < 0.2 * len(asked) * len(x)
+
+
+def test_numerals_are_no_letters():
+    # The model is never asked about texts without letters.
+    model = language.LanguageModel(["en"], *[None] * (len(dataclasses.fields(language.LanguageModel)) - 1))
+    assert {model.predict(t) for t in (None, "", "²", "½ Ⅷ", "12 _")} == {("und", 0.0)}
+
+
 def test_models_on_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
