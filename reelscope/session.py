@@ -100,6 +100,12 @@ def _fs_path(spark: SparkSession, path: str):
     return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder; only for folders that the calling run has written itself."""
+    jpath, fs = _fs_path(spark, path)
+    fs.delete(jpath, True)
+
+
 def write_small_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a few lines of metadata) straight from the driver."""
     jpath, fs = _fs_path(spark, path)

@@ -49,7 +49,7 @@ def classify_catalog_lines(lines: DataFrame) -> DataFrame:
     id_text = trim_blanks(item_id)
     parsed = cut.select("*", F.when(id_text.rlike(INTEGER_PATTERN), id_text.try_cast("bigint")).alias("item_id"),
                         title.alias("title"), genres.alias("genres"))
-    skip = trim_blanks(F.col("cleaned")).isin("", CATALOG_HEADER)
+    skip = F.col("cleaned").isin("", CATALOG_HEADER)
     reason = (F.when(skip, F.lit(None).cast("string"))
               .when(F.array_join("fields", ",") != F.col("cleaned"), "unterminated_quote")
               .when(F.size("fields") != CATALOG_FIELDS, "field_count")

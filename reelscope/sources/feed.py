@@ -5,6 +5,7 @@ Each feed row is one line of a CSV file with the fields
 built-in expressions (no Python per row), so the same code serves the batch
 parse and every streaming micro-batch:
 
+* a carriage return at the end of a line is no part of it;
 * header lines and lines that are empty after trimming are skipped;
 * a data line is valid when it has exactly four ','-separated fields, the
   trimmed ids and timestamp are base-10 integers and the trimmed rating is a
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 
 FEED_HEADER = "userId,movieId,rating,timestamp"
 FEED_FIELDS = 4
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 MIN_RATING = 0.5
 MAX_RATING = 5.0
 
@@ -35,7 +36,7 @@ CLASSIFIED_SCHEMA = (
 
 def trim_blanks(c: Column) -> Column:
     """Strip ASCII blanks (spaces and tabs) from both ends."""
-    return F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(c, r"\A[ \t]+|[ \t]+\z", "")
 
 
 def _as_long(text: Column) -> Column:
@@ -54,7 +55,7 @@ def classify_feed_lines(lines: DataFrame) -> DataFrame:
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Classify lines as they are, without removing repeats (streams dedup by file)."""
-    line = F.col("line")
+    line = F.regexp_replace("line", r"\r\z", "")
     trimmed = trim_blanks(line)
     fields = F.split(line, ",", -1)
     f = [trim_blanks(F.get(fields, i)) for i in range(FEED_FIELDS)]

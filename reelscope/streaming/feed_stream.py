@@ -1,9 +1,10 @@
-"""Continuous ingest of rating-feed files with Structured Streaming.
+"""Continuous ingest of rating-feed lines with Structured Streaming.
 
-New CSV files land in a folder (one sub-folder per delivery).  The text
-source reads each file whole (``wholetext``), so a row is one delivered
-file and line numbers come from splitting it.  Files are picked up oldest
-first, a bounded number per micro-batch.
+Every job takes a stream of feed lines (file_name, line_no, line).
+``landed_lines`` reads them from parquet files, which Spark can split however
+large a feed file was; ``csv_lines`` reads raw CSV files, each whole, so each
+must fit into one task.  Files are picked up oldest first, a bounded number
+per micro-batch.
 
 Exactly-once output without a transactional sink: every ``foreachBatch``
 writer puts its rows under ``<table>/batch_id=<n>`` with overwrite.  After a
@@ -30,45 +31,41 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelscope.operators.merge import latest_per_pair
 from reelscope.operators.stats import utc_date
-from reelscope.session import path_exists
+from reelscope.session import path_exists, remove_folder, write_table
 from reelscope.sources import feed
 from reelscope.sources.tables import RATING_COLUMNS
 
 DEFAULT_FILES_PER_TRIGGER = 8
 
+LINE_IDENTITY = ["file_name", "line_no", "line"]
+LINE_SCHEMA = "file_name STRING, line_no BIGINT, line STRING"
 VALID_SCHEMA = "file_name STRING, line_no BIGINT, user_id BIGINT, item_id BIGINT, rating DOUBLE, ts BIGINT"
 REJECT_SCHEMA = "file_name STRING, line_no BIGINT, line STRING, reason STRING"
 CLASSIFIED_SCHEMA = feed.CLASSIFIED_SCHEMA + ", batch_id BIGINT"
+DELIVERY_SCHEMA = "file_name STRING, delivered BIGINT, batch_id BIGINT"
 
 
-def delivered_files(spark: SparkSession, landing_dir: str,
-                    files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
-    """Streaming rows (file_name, path, text), one per delivered file."""
-    raw = (spark.readStream.format("text").option("wholetext", True)
-           .option("recursiveFileLookup", True).option("maxFilesPerTrigger", files_per_trigger)
-           .load(landing_dir))
-    return raw.select(F.col("_metadata.file_name").alias("file_name"),
-                      F.col("_metadata.file_path").alias("path"),
-                      F.col("value").alias("text"))
-
-
-def file_lines(files: DataFrame) -> DataFrame:
-    """(file_name, line_no, line) for every line of every file, line numbers from 1."""
-    text = F.col("text")
-    body = F.when(text.endswith("\n"), F.expr("substr(text, 1, char_length(text) - 1)")).otherwise(text)
-    return (files.filter(text != "")
-            .select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
+def landed_lines(spark: SparkSession, landing_dir: str,
+                 files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+    """Streaming feed lines from parquet files with the columns file_name, line_no and line."""
+    return (spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", True)
+            .option("maxFilesPerTrigger", files_per_trigger).parquet(landing_dir))
+
+
+def csv_lines(spark: SparkSession, landing_dir: str,
+              files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+    """Streaming feed lines from raw CSV files, numbered from 1 within each file."""
+    files = (spark.readStream.format("text").option("wholetext", True)
+             .option("recursiveFileLookup", True).option("maxFilesPerTrigger", files_per_trigger)
+             .load(landing_dir).select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("text")))
+    body = F.regexp_replace("text", r"\n\z", "")
+    return (files.filter("text <> ''").select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
             .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"))
 
 
-LINE_IDENTITY = ["file_name", "line_no", "line"]
-
-
-def valid_stream(spark: SparkSession, landing_dir: str,
-                 files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+def valid_stream(lines: DataFrame) -> DataFrame:
     """Typed valid feed rows, each distinct line once however often its file arrives."""
-    lines = file_lines(delivered_files(spark, landing_dir, files_per_trigger)).dropDuplicates(LINE_IDENTITY)
-    return feed.valid_rows(feed.classify_lines(lines))
+    return feed.valid_rows(feed.classify_lines(lines.dropDuplicates(LINE_IDENTITY)))
 
 
 def _batch_path(table: str, batch_id: int) -> str:
@@ -92,41 +89,34 @@ def _run(query: StreamingQuery) -> None:
 # --------------------------------------------------------------------------
 
 
-def ingest(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-           known_items: DataFrame | None = None,
-           files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> None:
-    """Process every file that has landed, then stop (``availableNow``).
+def ingest(lines: DataFrame, out_dir: str, checkpoint_dir: str, known_items: DataFrame | None = None) -> None:
+    """Process every line that has landed, then stop (``availableNow``).
 
     Appends each micro-batch to these tables: ``ratings`` (typed valid rows),
     ``quarantine`` (rejected lines with a reason) and, when ``known_items``
     (item_id) is given, ``held`` (valid rows whose movie is not in it).  Two
-    ledgers serve the audit and spot re-deliveries: ``deliveries`` (every
-    arrival) and ``lines`` (each line taken, with its status, by file name).
-    Only a re-delivered file's own earlier lines are read back.
+    ledgers serve the audit and spot re-deliveries: ``deliveries`` (the files
+    of each batch, and how often their first line came) and ``lines`` (each
+    line taken, with its status).  Lines are stored in the order of file names,
+    so only the stretches that hold a re-delivered file are read back.
     """
     known = known_items.select("item_id").distinct() if known_items is not None else None
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch_spark = batch.sparkSession
+        spark = batch.sparkSession
         batch = batch.persist()
-        arrivals = batch.select("file_name", "path")
-        arrivals.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/deliveries", batch_id))
-        names = [r[0] for r in arrivals.select("file_name").distinct().collect()]
-        seen = [r[0] for r in _read_batches(batch_spark, f"{out_dir}/deliveries",
-                                            "file_name STRING, path STRING, batch_id BIGINT")
-                .filter((F.col("batch_id") < batch_id) & F.col("file_name").isin(names))
-                .select("file_name").distinct().collect()]
-        arrived = file_lines(batch).select(*LINE_IDENTITY).distinct()
+        deliveries = write_table(batch.groupBy("file_name").agg(F.count_if(F.col("line_no") == 1).alias("delivered")),
+                                 _batch_path(f"{out_dir}/deliveries", batch_id))
+        before = F.col("batch_id") < batch_id
+        seen = [r[0] for r in _read_batches(spark, f"{out_dir}/deliveries", DELIVERY_SCHEMA).filter(before)
+                .join(deliveries, "file_name", "left_semi").select("file_name").distinct().collect()]
+        arrived = batch.select(*LINE_IDENTITY).distinct()
         if seen:
-            earlier = (_read_batches(batch_spark, f"{out_dir}/lines", CLASSIFIED_SCHEMA)
-                       .filter(F.col("file_name").isin(seen) & (F.col("batch_id") < batch_id))
-                       .select(*LINE_IDENTITY))
+            earlier = _read_batches(spark, f"{out_dir}/lines", CLASSIFIED_SCHEMA).filter(
+                before & F.col("file_name").isin(seen))
             arrived = arrived.join(earlier, LINE_IDENTITY, "left_anti")
-        classified = feed.classify_lines(arrived).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        (classified.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_name", "batch_id").parquet(f"{out_dir}/lines"))
-        taken = (batch_spark.read.schema(CLASSIFIED_SCHEMA).parquet(f"{out_dir}/lines")
-                 .filter(F.col("file_name").isin(names) & (F.col("batch_id") == batch_id)))
+        taken = write_table(feed.classify_lines(arrived).sort("file_name", "line_no"),
+                            _batch_path(f"{out_dir}/lines", batch_id))
         valid = feed.valid_rows(taken)
         tables = {"ratings": valid, "quarantine": feed.rejected_rows(taken)}
         if known is not None:
@@ -135,10 +125,8 @@ def ingest(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir:
             rows.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/{name}", batch_id))
         batch.unpersist()
 
-    query = (delivered_files(spark, landing_dir, files_per_trigger).writeStream
-             .foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start())
-    _run(query)
+    _run(lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+         .trigger(availableNow=True).start())
 
 
 def ingested_lines(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -163,8 +151,8 @@ def held_rows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def audit(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per file: distinct lines, valid, rejected, skipped, and how often it arrived."""
-    deliveries = (_read_batches(spark, f"{out_dir}/deliveries", "file_name STRING, path STRING, batch_id BIGINT")
-                  .groupBy("file_name").agg(F.count(F.lit(1)).cast("bigint").alias("delivered")))
+    deliveries = (_read_batches(spark, f"{out_dir}/deliveries", DELIVERY_SCHEMA)
+                  .groupBy("file_name").agg(F.sum("delivered").alias("delivered")))
     return feed.file_audit(ingested_lines(spark, out_dir), deliveries)
 
 
@@ -187,10 +175,9 @@ def _latest_changes(spark: SparkSession, table: str, schema: str, keys: list[str
     return log.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def run_item_stats(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                   files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> None:
+def run_item_stats(lines: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
     """Running count and rating sum per movie, kept as streaming state."""
-    agg = valid_stream(spark, landing_dir, files_per_trigger).groupBy("item_id").agg(
+    agg = valid_stream(lines).groupBy("item_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_ratings"), F.sum("rating").alias("sum_rating"))
     query = (agg.writeStream.outputMode("update").foreachBatch(_changelog_writer(f"{out_dir}/item_stats"))
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
@@ -204,15 +191,14 @@ def item_stats(spark: SparkSession, out_dir: str) -> DataFrame:
     return cur.select("item_id", "n_ratings", (F.col("sum_rating") / F.col("n_ratings")).alias("avg_rating"))
 
 
-def run_daily_volume(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                     files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> None:
+def run_daily_volume(lines: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
     """Ratings per (event day, user) as streaming state; late rows land in their own day.
 
     No watermark: a day's state must stay open for rows that arrive weeks
     late.  The state holds one entry per (day, user), bounded by the calendar
     times the active users, not by the number of ratings.
     """
-    per_user_day = (valid_stream(spark, landing_dir, files_per_trigger)
+    per_user_day = (valid_stream(lines)
                     .groupBy(utc_date("ts").alias("day"), "user_id")
                     .agg(F.count(F.lit(1)).cast("bigint").alias("n")))
     query = (per_user_day.writeStream.outputMode("update")
@@ -228,10 +214,9 @@ def daily_volume(spark: SparkSession, out_dir: str) -> DataFrame:
                                   F.count(F.lit(1)).cast("bigint").alias("n_users"))
 
 
-def run_dedup(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-              files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> None:
+def run_dedup(lines: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
     """Emit each distinct rating tuple once; seen tuples are kept as streaming state."""
-    distinct = valid_stream(spark, landing_dir, files_per_trigger).select(*RATING_COLUMNS).dropDuplicates(
+    distinct = valid_stream(lines).select(*RATING_COLUMNS).dropDuplicates(
         list(RATING_COLUMNS))
     query = (distinct.writeStream.format("parquet").outputMode("append")
              .option("path", f"{out_dir}/distinct").option("checkpointLocation", checkpoint_dir)
@@ -245,59 +230,79 @@ def deduplicated(spark: SparkSession, out_dir: str) -> DataFrame:
         f"{out_dir}/distinct")
 
 
-DELTA_SCHEMA = "user_id BIGINT, item_id BIGINT, rating DOUBLE, ts BIGINT, batch_id BIGINT"
+RATING_SCHEMA = "user_id BIGINT, item_id BIGINT, rating DOUBLE, ts BIGINT"
+# Fixed for the life of a table: its rows lie by their bucket.
+BUCKETS = 32
+START = -1
 
 
-def run_latest_upsert(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                      files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER, base: DataFrame | None = None) -> None:
-    """Merge every rating that has landed into the table of current ratings.
+def run_latest_upsert(lines: DataFrame, out_dir: str, checkpoint_dir: str, base: DataFrame | None = None) -> None:
+    """Merge every micro-batch into the table of current ratings.
 
     ``base`` is what the table starts from; ``out_dir`` belongs to one
-    checkpoint, whose batch numbers it goes by.  Each micro-batch stores its own
-    newest rating per pair; at the end of the run all batches since the last
-    merge go into a new version of the table, so a large table is rewritten
-    once per run, not once per batch.  The greater (ts, rating) wins, so a
-    batch merged again after a failure changes nothing, and batches that a
-    stopped run left behind are merged by the next one.
+    checkpoint, whose batch numbers it goes by.  The table lies in buckets of
+    (user, movie) pairs.  A batch writes a new version of each bucket that it
+    has ratings for and then lists them under ``versions``, so readers see all
+    of a batch or nothing.  A batch that runs again starts from the versions
+    before it and gives the same table.
+
+    Versions written and replaced within one run are deleted one batch later;
+    the last ones that a run replaced stay.
     """
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        latest_per_pair(batch.select(*RATING_COLUMNS)).write.mode("overwrite").parquet(
-            _batch_path(f"{out_dir}/deltas", batch_id))
+    spark = lines.sparkSession
+    if base is not None and not _bucket_versions(spark, out_dir, START + 1):
+        _merge_ratings(base, out_dir, START)
+    written, replaced = set(), []
 
-    query = (valid_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(write_batch)
-             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    _run(query)
-
-    deltas = _read_batches(spark, f"{out_dir}/deltas", DELTA_SCHEMA)
-    last, merged = _last_batch(deltas), _merged_batch(spark, out_dir)
-    if merged is None or last > merged:
-        current = current_ratings(spark, out_dir) if merged is not None else base
-        new = deltas if merged is None else deltas.filter(F.col("batch_id") > merged)
-        rows = new.select(*RATING_COLUMNS)
-        if current is not None:
-            rows = rows.unionByName(current.select(*RATING_COLUMNS))
-        latest_per_pair(rows).write.mode("overwrite").parquet(_version_path(out_dir, last))
-
-
-def _last_batch(deltas: DataFrame) -> int:
-    """The newest batch with rows, or -1."""
-    return deltas.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
-
-
-def _version_path(out_dir: str, batch_id: int) -> str:
-    return f"{out_dir}/current/upto={batch_id}"
-
-
-def _merged_batch(spark: SparkSession, out_dir: str) -> int | None:
-    """The batch up to which the newest complete version of the current ratings goes."""
-    last = _last_batch(_read_batches(spark, f"{out_dir}/deltas", DELTA_SCHEMA))
-    return next((b for b in range(last, -2, -1) if path_exists(spark, f"{_version_path(out_dir, b)}/_SUCCESS")), None)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # The batch before this one is committed by now and can't run again.
+        while replaced:
+            remove_folder(batch.sparkSession, replaced.pop())
+        before = _bucket_versions(batch.sparkSession, out_dir, batch_id)
+        folders = {_version_path(out_dir, b, before[b]) for b in _merge_ratings(batch, out_dir, batch_id) if b in before}
+        replaced.extend(folders & written)
+        written.update(_version_path(out_dir, b, batch_id) for b in range(BUCKETS))
+
+    _run(valid_stream(lines).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+         .trigger(availableNow=True).start())
+
+
+def _merge_ratings(ratings: DataFrame, out_dir: str, batch_id: int) -> list[int]:
+    """Write new versions of the buckets that ratings fall into, and return these buckets."""
+    spark = ratings.sparkSession
+    bucket = F.pmod(F.xxhash64("user_id", "item_id"), F.lit(BUCKETS)).cast("int").alias("bucket")
+    new = latest_per_pair(ratings).persist()
+    touched = new.select(bucket).distinct().persist()
+    buckets = [r[0] for r in touched.collect()]
+    versions = _bucket_versions(spark, out_dir, batch_id)
+    current = _read_versions(spark, out_dir, {b: versions[b] for b in buckets if b in versions})
+    # Rebalancing splits a bucket too large for one task over several files.
+    (latest_per_pair(current.unionByName(new)).select("*", bucket).hint("rebalance", "bucket")
+     .write.mode("overwrite").partitionBy("bucket").parquet(_batch_path(f"{out_dir}/current", batch_id)))
+    touched.coalesce(1).write.mode("overwrite").parquet(_batch_path(f"{out_dir}/versions", batch_id))
+    touched.unpersist()
+    new.unpersist()
+    return buckets
+
+
+def _version_path(out_dir: str, bucket: int, batch_id: int) -> str:
+    return f"{_batch_path(f'{out_dir}/current', batch_id)}/bucket={bucket}"
+
+
+def _bucket_versions(spark: SparkSession, out_dir: str, before: int | None = None) -> dict[int, int]:
+    """The newest batch (below before) that wrote each bucket."""
+    listed = _read_batches(spark, f"{out_dir}/versions", "bucket INT, batch_id BIGINT")
+    if before is not None:
+        listed = listed.filter(F.col("batch_id") < before)
+    return {r[0]: r[1] for r in listed.groupBy("bucket").agg(F.max("batch_id")).collect()}
+
+
+def _read_versions(spark: SparkSession, out_dir: str, versions: dict[int, int]) -> DataFrame:
+    if not versions:
+        return spark.createDataFrame([], RATING_SCHEMA)
+    return spark.read.schema(RATING_SCHEMA).parquet(*[_version_path(out_dir, b, v) for b, v in versions.items()])
 
 
 def current_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The table of current ratings as the last finished run left it."""
-    schema = "user_id BIGINT, item_id BIGINT, rating DOUBLE, ts BIGINT"
-    merged = _merged_batch(spark, out_dir)
-    if merged is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(_version_path(out_dir, merged))
+    """The table of current ratings as the last merged batch left it."""
+    return _read_versions(spark, out_dir, _bucket_versions(spark, out_dir))

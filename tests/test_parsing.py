@@ -54,3 +54,16 @@ def test_catalogue_lines(spark):
     assert (out[6].status, out[6].reason) == ("reject", "field_count")
     assert (out[7].reason, out[8].reason) == ("bad_id", "bad_id")
     assert out[9].title == "  Spaced  "
+
+
+def test_blank_catalogue_lines_are_rejected(spark):
+    out = catalog.classify_catalog_lines(lines_df(spark, ["", "\r", "  ", "movieId,title,genres\r"])).collect()
+    assert {r.line_no: (r.status, r.reason) for r in out} == {
+        1: ("skip", None), 2: ("skip", None), 3: ("reject", "field_count"), 4: ("skip", None)}
+
+
+def test_carriage_returns_in_the_feed(spark):
+    lines = ["userId,movieId,rating,timestamp\r", "\r", "1,2,4.0,100\r", "1\r,2,4.0,100"]
+    out = {r.line_no: r for r in feed.classify_feed_lines(lines_df(spark, lines)).collect()}
+    assert [out[i].status for i in range(1, 5)] == ["skip", "skip", "valid", "reject"]
+    assert out[3].ts == 100 and out[3].line == lines[2] and out[4].reason == "bad_user"

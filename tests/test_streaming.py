@@ -31,12 +31,12 @@ def batch_truth(spark, files):
 def test_stream_ingest_survives_restart_and_redelivery(spark, scratch):
     landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
     write_file(landing, "d1", "a.csv", FILE_A, 1_000_000)
-    fs.ingest(spark, landing, out, ckpt, files_per_trigger=1)
+    fs.ingest(fs.csv_lines(spark, landing, 1), out, ckpt)
     write_file(landing, "d1", "b.csv", FILE_B, 1_000_100)
     write_file(landing, "d2", "a.csv", FILE_A, 1_000_200)
     write_file(landing, "d2", "c.csv", FILE_C, 1_000_300)
-    fs.ingest(spark, landing, out, ckpt, files_per_trigger=1)
-    fs.ingest(spark, landing, out, ckpt, files_per_trigger=1)
+    fs.ingest(fs.csv_lines(spark, landing, 1), out, ckpt)
+    fs.ingest(fs.csv_lines(spark, landing, 1), out, ckpt)
     truth = batch_truth(spark, [("a.csv", FILE_A), ("b.csv", FILE_B), ("c.csv", FILE_C)])
     got = sorted(map(tuple, fs.ingested_valid(spark, out).collect()))
     assert got == sorted(map(tuple, feed.valid_rows(truth).collect()))
@@ -53,11 +53,11 @@ def test_stateful_views_match_batch(spark, scratch):
     write_file(landing, "d1", "a.csv", FILE_A, 1_000_000)
     write_file(landing, "d1", "b.csv", FILE_B, 1_000_100)
     for run in (fs.run_item_stats, fs.run_daily_volume, fs.run_dedup, fs.run_latest_upsert):
-        run(spark, landing, f"{scratch}/out", f"{scratch}/ckpt-{run.__name__}", files_per_trigger=1)
+        run(fs.csv_lines(spark, landing, 1), f"{scratch}/out", f"{scratch}/ckpt-{run.__name__}")
     write_file(landing, "d2", "a.csv", FILE_A, 1_000_200)
     write_file(landing, "d2", "c.csv", FILE_C, 1_000_300)
     for run in (fs.run_item_stats, fs.run_daily_volume, fs.run_dedup, fs.run_latest_upsert):
-        run(spark, landing, f"{scratch}/out", f"{scratch}/ckpt-{run.__name__}", files_per_trigger=1)
+        run(fs.csv_lines(spark, landing, 1), f"{scratch}/out", f"{scratch}/ckpt-{run.__name__}")
     valid = feed.valid_rows(batch_truth(spark, [("a.csv", FILE_A), ("b.csv", FILE_B), ("c.csv", FILE_C)]))
     stats = {r.item_id: (r.n_ratings, r.avg_rating) for r in fs.item_stats(spark, f"{scratch}/out").collect()}
     assert stats == {10: (3, 13.0 / 3), 11: (2, 2.75), 13: (1, 1.0)}
@@ -73,11 +73,11 @@ def test_stateful_views_match_batch(spark, scratch):
 def test_redelivery_with_a_changed_line_adds_only_that_line(spark, scratch):
     landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
     write_file(landing, "d1", "c.csv", FILE_C, 1_000_000)
-    fs.ingest(spark, landing, out, ckpt, files_per_trigger=1)
+    fs.ingest(fs.csv_lines(spark, landing, 1), out, ckpt)
     changed = FILE_C[:1] + ["5,13,2.0,1483400000"]
     write_file(landing, "d2", "c.csv", changed, 1_000_100)
     write_file(landing, "d3", "c.csv", FILE_C, 1_000_200)
-    fs.ingest(spark, landing, out, ckpt, files_per_trigger=1)
+    fs.ingest(fs.csv_lines(spark, landing, 1), out, ckpt)
     got = sorted((r.line_no, r.rating) for r in fs.ingested_valid(spark, out).collect())
     assert got == [(2, 1.0), (2, 2.0)]
     (audit,) = fs.audit(spark, out).collect()
@@ -89,7 +89,7 @@ def test_current_ratings_after_restart_and_replay(spark, scratch):
     base = ratings_df(spark, [(1, 10, 2.0, 1483300000), (3, 11, 1.0, 1483300400), (7, 7, 3.0, 5)])
 
     def run():
-        fs.run_latest_upsert(spark, landing, out, ckpt, files_per_trigger=1, base=base)
+        fs.run_latest_upsert(fs.csv_lines(spark, landing, 1), out, ckpt, base=base)
         return sorted(map(tuple, fs.current_ratings(spark, out).collect()))
 
     write_file(landing, "d1", "a.csv", FILE_A, 1_000_000)
@@ -104,3 +104,32 @@ def test_current_ratings_after_restart_and_replay(spark, scratch):
     for name in (str(last), f".{last}.crc"):
         os.remove(f"{ckpt}/commits/{name}")
     assert run() == both
+
+
+def test_landed_lines_of_one_file_may_come_in_pieces(spark, scratch):
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    lines = [("b.csv", i + 1, line) for i, line in enumerate(FILE_B)]
+    for piece in (lines[:3], lines[3:], lines):
+        spark.createDataFrame(piece, fs.LINE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        fs.ingest(fs.landed_lines(spark, landing, 1), out, ckpt)
+    truth = feed.valid_rows(batch_truth(spark, [("b.csv", FILE_B)]))
+    assert sorted(map(tuple, fs.ingested_valid(spark, out).collect())) == sorted(map(tuple, truth.collect()))
+    (audit,) = fs.audit(spark, out).collect()
+    assert (audit.n_lines, audit.delivered) == (5, 2)
+
+
+def test_every_batch_reaches_the_table_of_current_ratings(spark, scratch, monkeypatch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    seen, merge = [], fs._merge_ratings
+
+    def watched(ratings, out_dir, batch_id):
+        buckets = merge(ratings, out_dir, batch_id)
+        seen.append(sorted(tuple(r)[:3] for r in fs.current_ratings(spark, out).collect()))
+        return buckets
+
+    monkeypatch.setattr(fs, "_merge_ratings", watched)
+    for i, rating in enumerate((1.0, 2.0, 3.0)):
+        write_file(landing, f"d{i}", "a.csv", [f"1,10,{rating},{100 + i}", f"{i + 2},10,5.0,7"], 1_000_000 + i)
+    fs.run_latest_upsert(fs.csv_lines(spark, landing, 1), out, f"{scratch}/ckpt")
+    tables = [sorted([(1, 10, float(n)), *[(u, 10, 5.0) for u in range(2, n + 2)]]) for n in (1, 2, 3)]
+    assert [t for i, t in enumerate(seen) if t not in seen[:i]] == tables
