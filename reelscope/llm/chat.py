@@ -63,7 +63,8 @@ def format_conversations(turns: DataFrame, learn_role: str = "assistant") -> Dat
     def segments(block: Column) -> Column:
         role, no = block[0]["role"], F.lit(False)
         texts = F.transform(block, lambda t, i: F.array(
-            part(F.when(i == 0, F.concat(F.lit("<|"), escape(role), F.lit("|>"))).otherwise(F.lit(NEXT)), no),
+            part(F.when(i == 0, F.concat(F.lit("<"), escape(F.concat(F.lit("|"), role)), F.lit("|>")))
+                 .otherwise(F.lit(NEXT)), no),
             part(escape(t["text"]), role == learn_role)))
         return F.concat(F.flatten(texts), F.array(part(F.lit(END), no)))
 
@@ -76,18 +77,19 @@ def format_conversations(turns: DataFrame, learn_role: str = "assistant") -> Dat
 def read_conversations(formatted: DataFrame) -> DataFrame:
     """Restore (role, text) turns and the text under the loss mask from formatted conversations.
 
-    Returns conv_id, turns and loss_text.
+    Returns conv_id, formatted, turns and loss_text.
     """
     def turns(block: Column) -> Column:
-        # A block is the escaped role, the closing of its mark and the texts; marks occur in it only as marks.
+        # A block is the role, escaped with the stroke before it, the closing of its mark and the texts.
         head = F.substring_index(block, "|>", 1)
         body = F.substr(block, F.length(head) + 3)
+        role = F.substr(unescape(F.substr(head, F.lit(2))), F.lit(2))
         return F.transform(F.split(body, r"<\|\+\|>", -1), lambda text: F.struct(
-            unescape(F.substr(head, F.lit(3))).alias("role"), unescape(text).alias("text")))
+            role.alias("role"), unescape(text).alias("text")))
 
     blocks = F.split("formatted", r"<\|end\|>\n", -1)
     return formatted.select(
-        "conv_id",
+        "conv_id", "formatted",
         F.flatten(F.transform(F.slice(blocks, 1, F.size(blocks) - 1), turns)).alias("turns"),
         F.array_join(F.transform(F.filter("segments", lambda s: s["in_loss"]), lambda s: unescape(s["text"])), "")
         .alias("loss_text"))

@@ -36,14 +36,12 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     turns_sha256 covers role, line break, text and line break of each turn;
     loss_chars and loss_sha256 the text that training learns to write.
     """
-    formatted = chat.format_conversations(turns)
-    back = chat.read_conversations(formatted).join(
-        formatted.select("conv_id", F.length("formatted").cast("long").alias("formatted_chars")), "conv_id")
+    back = chat.read_conversations(chat.format_conversations(turns))
     written = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return back.select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(written, 256).alias("turns_sha256"),
         F.length("loss_text").cast("long").alias("loss_chars"), F.sha2("loss_text", 256).alias("loss_sha256"),
-        "formatted_chars")
+        F.length("formatted").cast("long").alias("formatted_chars"))
 
 
 def lines_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,6 +107,17 @@ def test_chat_round_trip(spark):
         assert got[conv].loss_sha256 == hashlib.sha256(loss.encode()).hexdigest()
 
 
+def test_chat_with_unnamed_conversation_and_odd_roles(spark):
+    # Made-up roles that look like parts of marks.
+    roles = [">", "|>", "\\>x", "<|", "a|", "", "|"]
+    rows = [(None, i, role, f"text {i} <") for i, role in enumerate(roles)]
+    (got,) = chat.read_conversations(chat.format_conversations(spark.createDataFrame(
+        rows, "conv_id long, turn long, role string, text string"))).collect()
+    assert [tuple(t) for t in got.turns] == [(role, text) for _, _, role, text in rows]
+    (digest,) = chat_digests(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert digest.conv_id is None and digest.formatted_chars == len(got.formatted)
+
+
 def near(a, b):
     """Whether one edit, or one for every ten words, turns one list of words into the other."""
     row = np.arange(len(b) + 1)
@@ -288,6 +299,26 @@ def test_stages_keep_rows_with_null_and_repeated_ids_apart(spark):
     assert all(n <= 3 * rows.count(r) for r, n in Counter(mixed).items())
 
 
+def test_pipeline_from_documents_to_sequences(spark, tmp_path):
+    rng = np.random.default_rng(8)
+    good = [sentence(rng, 60) for _ in range(80)]
+    # Made-up junk, labelled as such, then copies and a near copy of the first good texts.
+    junk = [" ".join(f"%{n}$" for n in rng.integers(0, 999, 60)) for _ in range(40)]
+    copies = [good[0], good[0], good[1], f"{good[2]} end"]
+    rows = [(i, t, "s", i * 10) for i, t in enumerate([*good, *junk, *copies])]
+    spark.createDataFrame(rows, "doc_id long, text string, source string, row_key long").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(i, int(i < 80)) for i in range(120)], "doc_id long, quality int").write.parquet(
+        str(tmp_path / "labels.parquet"))
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert Counter(r.doc_id for r in packed) == Counter(range(80))
+    ends = defaultdict(int)
+    for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == ends[r.sequence_id]
+        ends[r.sequence_id] += r.length
+    assert max(ends.values()) <= 4096
+
+
 def test_vector_search_matches_brute_force(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(400, 6)) * 0.2
