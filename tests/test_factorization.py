@@ -1,3 +1,5 @@
+import time
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -79,6 +81,24 @@ def test_als_learns_planted_taste(spark):
     assert all(len(r.features) == 10 for r in factors.collect())
 
 
+def test_shuffle_files_do_not_pile_up_over_iterations(spark):
+    df = planted_ratings(spark).persist()
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def names():
+        return set(files.getAllFiles().mkString(" ").split())
+
+    def left_behind(iterations):
+        before = names()
+        model = fz.fit_als(df, rank=4, max_iter=iterations, blocks=4)
+        time.sleep(3)  # Files are deleted in the background.
+        assert model.userFactors.count() == 60
+        return len(names() - before)
+
+    assert left_behind(10) <= left_behind(2) + 30
+    df.unpersist()
+
+
 def test_fitted_factors_learn_planted_taste(spark):
     df = planted_ratings(spark)
     (cut,) = splits.locate_cuts(df, [0.8])
