@@ -2,9 +2,10 @@
 
 Exact top-N scores every user against every item, but the pairs never become
 rows.  Users and items are dealt into blocks by hash; each pair of blocks is
-one task, which scores a slice of users at a time with one matrix product,
-masks the items they have rated and keeps each user's best N.  The winners of
-all item blocks are then ranked per user.
+one task, which scores a slice of users at a time with matrix products in
+single precision, masks the items they have rated and scores exactly what may
+be among each user's best N.  The winners of all item blocks are then ranked
+per user.
 """
 
 from __future__ import annotations
@@ -17,36 +18,96 @@ from pyspark.sql.window import Window
 
 from reelscope.session import ship_with_tasks
 
-USERS_PER_BLOCK = 4096
-ITEMS_PER_BLOCK = 8192
+# Users and items travel once per block of the other side, so blocks are as large as a task can hold.
+USERS_PER_BLOCK = 131_072
+ITEMS_PER_BLOCK = 262_144
+# Where there are fewer users, blocks shrink to this size to keep all cores busy.
+LEAST_USERS_PER_BLOCK = 4096
+# Items scored at once, and items that share one highest score when the best are looked for.
+ITEMS_AT_ONCE = 8192
+ITEMS_PER_GROUP = 64
 # Scores held at once in a task.
 MAX_CELLS = 4_000_000
 TIE_SCALE = 1e12
 
 
+def seen_places(seen: pd.Series, ids: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and item place of everything seen, sorted by place; ids are sorted and place tells where each one is."""
+    lists = [() if one is None else one for one in seen]
+    rows = np.repeat(np.arange(len(lists)), [len(one) for one in lists])
+    if not len(rows):
+        return rows, rows
+    found = np.concatenate([one for one in lists if len(one)])
+    at = np.minimum(np.searchsorted(ids, found), len(ids) - 1)
+    known = ids[at] == found
+    rows, at = rows[known], place[at[known]]
+    order = np.argsort(at, kind="stable")
+    return rows[order], at[order]
+
+
+def candidates(users: np.ndarray, items: np.ndarray, seen: tuple[np.ndarray, np.ndarray],
+               n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and item place of all pairs that can be among a user's best n; items are sorted by falling length.
+
+    Scores are taken in single precision, and whatever lies within its error
+    of the n-th best stays.  No score exceeds the product of both lengths, so
+    users leave as soon as the items still to come are too short for them.
+    """
+    lengths, item_lengths = np.linalg.norm(users, axis=1), np.linalg.norm(items, axis=1)
+    slack = lengths * item_lengths[0] * (users.shape[1] + 4) * 2.0 ** -22 + 2 / TIE_SCALE
+    least = np.full(len(users), -np.inf)
+    small_users, small_items = users.astype(np.float32), items.astype(np.float32)
+    rows, places = [], []
+    for first in range(0, len(items), ITEMS_AT_ONCE):
+        active = np.flatnonzero(lengths * item_lengths[first] >= least - slack)
+        if not len(active):
+            break
+        part = small_items[first:first + ITEMS_AT_ONCE]
+        groups = -(-len(part) // ITEMS_PER_GROUP)
+        scores = np.empty((len(active), groups * ITEMS_PER_GROUP), dtype=np.float32)
+        np.matmul(small_users[active], part.T, out=scores[:, :len(part)])
+        scores[:, len(part):] = -np.inf
+        a, b = np.searchsorted(seen[1], [first, first + len(part)])
+        to_active = np.full(len(users), -1)
+        to_active[active] = np.arange(len(active))
+        row, place = to_active[seen[0][a:b]], seen[1][a:b] - first
+        scores[row[row >= 0], place[row >= 0]] = -np.inf
+        # Items of a group lie apart, so that whole stretches of groups are compared at once.
+        grouped = scores.reshape(len(active), ITEMS_PER_GROUP, groups)
+        highest = grouped.max(axis=1)
+        if groups >= n:
+            # n groups reach this score, hence n items do.
+            least[active] = np.maximum(least[active], np.partition(highest, -n, axis=1)[:, -n])
+        bound = (least - slack)[active]
+        row, group = np.nonzero((highest >= bound[:, None]) & (highest > -np.inf))
+        near = grouped[row, :, group]
+        at, place = np.nonzero((near >= bound[row, None]) & (near > -np.inf))
+        rows.append(active[row[at]])
+        places.append(first + place * groups + group[at])
+    return np.concatenate(rows), np.concatenate(places)
+
+
 def best_of_block(users: pd.DataFrame, items: pd.DataFrame, n: int, max_cells: int = MAX_CELLS) -> pd.DataFrame:
     """user_id, item_id, score and tied (the score on the scale that ties are judged by) of each user's best n."""
     items = items.sort_values("item_id")
     ids = items["item_id"].to_numpy()
     factors = np.stack(items["features"].map(np.asarray)).astype(float)
-    step, parts = max(1, max_cells // len(ids)), []
+    by_length = np.argsort(-np.linalg.norm(factors, axis=1), kind="stable")
+    place = np.empty(len(ids), dtype=np.int64)
+    place[by_length] = np.arange(len(ids))
+    factors, placed_ids = factors[by_length], ids[by_length]
+    step, parts = max(1, max_cells // min(len(ids), ITEMS_AT_ONCE)), []
     for first in range(0, len(users), step):
         part = users.iloc[first:first + step]
-        scores = np.stack(part["features"].map(np.asarray)).astype(float) @ factors.T
-        for row, seen in enumerate(part["seen"]):
-            if seen is not None and len(seen):
-                at = np.minimum(np.searchsorted(ids, np.asarray(seen)), len(ids) - 1)
-                scores[row, at[ids[at] == seen]] = -np.inf
+        vectors = np.stack(part["features"].map(np.asarray)).astype(float)
+        rows, at = candidates(vectors, factors, seen_places(part["seen"], ids, place), n)
+        scores = np.einsum("ij,ij->i", vectors[rows], factors[at])
         tied = np.round(scores * TIE_SCALE)
-        # Everything that ties with the n-th best stays until ids decide.
-        nth = np.partition(tied, -n, axis=1)[:, -n, None] if n < len(ids) else -np.inf
-        rows, at = np.nonzero((tied >= nth) & np.isfinite(scores))
-        order = np.lexsort((at, -tied[rows, at], rows))
-        rows, at = rows[order], at[order]
-        place = np.arange(len(rows)) - np.searchsorted(rows, rows)
-        rows, at = rows[place < n], at[place < n]
-        parts.append(pd.DataFrame({"user_id": part["user_id"].to_numpy()[rows], "item_id": ids[at],
-                                   "score": scores[rows, at], "tied": tied[rows, at]}))
+        order = np.lexsort((placed_ids[at], -tied, rows))
+        rows, at, scores, tied = rows[order], at[order], scores[order], tied[order]
+        best = np.arange(len(rows)) - np.searchsorted(rows, rows) < n
+        parts.append(pd.DataFrame({"user_id": part["user_id"].to_numpy()[rows[best]], "item_id": placed_ids[at[best]],
+                                   "score": scores[best], "tied": tied[best]}))
     return pd.concat(parts)
 
 
@@ -59,7 +120,9 @@ def recommend_unseen(user_vectors: DataFrame, item_vectors: DataFrame, rated: Da
     items (item_id, features), ``rated`` the (user_id, item_id) rows to
     exclude.  Ties in score (within 1e-12) go to the lower item id.
     """
-    user_blocks = max(1, -(-user_vectors.count() // USERS_PER_BLOCK))
+    n_users = user_vectors.count()
+    busy = min(2 * user_vectors.sparkSession.sparkContext.defaultParallelism, -(-n_users // LEAST_USERS_PER_BLOCK))
+    user_blocks = max(1, busy, -(-n_users // USERS_PER_BLOCK))
     item_blocks = max(1, -(-item_vectors.count() // items_per_block))
 
     def share(key: str, blocks: int):

@@ -1,5 +1,7 @@
 import numpy as np
+import pandas as pd
 
+from reelscope.operators import recommend
 from reelscope.operators.recommend import recommend_unseen
 
 
@@ -49,3 +51,19 @@ def test_many_tied_items_go_by_lowest_id(spark):
     for per_block in (1000, 30):
         got = recommend_unseen(users, items, rated, items_per_block=per_block).orderBy("rank").collect()
         assert [r.item_id for r in got] == list(range(1, 11))
+
+
+def test_users_leave_once_the_items_to_come_are_too_short():
+    rng = np.random.default_rng(4)
+    items = pd.DataFrame({"item_id": np.arange(20_000), "features": list(rng.uniform(0, 1e-3, (20_000, 3)))})
+    for i in range(10):
+        items.at[19_000 + i, "features"] = np.array([1.0, 1.0, 1.0 + i])
+    seen = (np.zeros(0, int), np.zeros(0, int))
+    factors = np.stack(items["features"])
+    by_length = factors[np.argsort(-np.linalg.norm(factors, axis=1))]
+    rows, places = recommend.candidates(rng.uniform(1, 2, (50, 3)), by_length, seen, 5)
+    # A part of 8,192 items decides; the two after it are never scored.
+    assert places.max() < recommend.ITEMS_AT_ONCE and len(rows) < 50 * 128
+    users = pd.DataFrame({"user_id": [1, 2], "features": [np.ones(3)] * 2, "seen": [None, [19_009, 5, 40_000]]})
+    best = recommend.best_of_block(users, items, 3)
+    assert best["item_id"].to_list() == [19_009, 19_008, 19_007, 19_008, 19_007, 19_006]
