@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelscope.session import scratch, write_table
+from reelscope.session import scratch, write_small_text, write_table
 from reelscope.sources.tables import RATING_COLUMNS
 
 SPLIT_ORDER = ("ts", "user_id", "item_id", "rating")
@@ -313,9 +313,9 @@ def train_set(valid: DataFrame, cut: Cut, order=SPLIT_ORDER) -> DataFrame:
 def test_set(valid: DataFrame, cut: Cut, order=SPLIT_ORDER) -> DataFrame:
     """Distinct rows after the cut that equal no training row."""
     cols = list(RATING_COLUMNS)
-    if cut.k == 0:
-        return valid.select(*cols).distinct()
-    return valid.filter(_lex_compare(order, cut.key, False)).select(*cols).distinct()
+    after = valid if cut.k == 0 else valid.filter(_lex_compare(order, cut.key, False))
+    # Dealt out first: few rows repeat, so a task would otherwise hold nearly all rows that it reads in a hash table.
+    return after.select(*cols).repartition(*cols).distinct()
 
 
 def labelled_splits(valid: DataFrame, cuts: list[Cut], order=SPLIT_ORDER) -> DataFrame:
@@ -345,6 +345,25 @@ def temporal_splits(valid: DataFrame, ratios=DEFAULT_RATIOS) -> DataFrame:
     return labelled_splits(valid, locate_cuts(valid, ratios))
 
 
+def write_splits(valid: DataFrame, cuts: list[Cut], path: str, order=SPLIT_ORDER) -> None:
+    """Write the train and test set of every cut as the table that ``read_splits`` reads.
+
+    Each set goes straight to its own partition, so no task sorts rows by
+    partition.  Test sets are suffixes of the same order: later ones are taken
+    from the first, which alone needs a shuffle.
+    """
+    def keep(rows: DataFrame, cut: Cut, name: str) -> DataFrame:
+        return write_table(rows, f"{path}/train_ratio={cut.ratio}/subset={name}")
+
+    first, *later = sorted(cuts, key=lambda c: c.k)
+    tests = keep(test_set(valid, first, order), first, "test")
+    for cut in later:
+        keep(tests.filter(_lex_compare(order, cut.key, False)) if cut.k else tests, cut, "test")
+    for cut in cuts:
+        keep(train_set(valid, cut, order), cut, "train")
+    write_small_text(valid.sparkSession, f"{path}/_SUCCESS", "")
+
+
 def read_splits(spark: SparkSession, path: str) -> DataFrame:
     """Read a persisted split table; train_ratio and subset are partition columns."""
     return spark.read.schema(SPLITS_SCHEMA).parquet(path)

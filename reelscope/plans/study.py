@@ -130,8 +130,7 @@ class Study:
         """All train and test sets, persisted as a table partitioned by ratio and subset."""
         path = f"{self.root}/splits"
         if not path_exists(self.spark, path + "/_SUCCESS"):
-            labelled = splits.labelled_splits(self.valid(), self.cuts())
-            labelled.write.mode("overwrite").partitionBy("train_ratio", "subset").parquet(path)
+            splits.write_splits(self.valid(), self.cuts(), path)
         return splits.read_splits(self.spark, path)
 
     def train(self, ratio: float) -> DataFrame:

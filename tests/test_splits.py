@@ -135,3 +135,20 @@ def test_split_plan_has_no_single_task_step_or_python(spark, sf_small):
     assert "SinglePartition" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_written_splits_equal_the_labelled_ones_and_are_never_sorted(spark, scratch, monkeypatch):
+    plans = []
+    write = splits.write_table
+    monkeypatch.setattr(splits, "write_table", lambda df, path: plans.append(
+        df._jdf.queryExecution().executedPlan().toString()) or write(df, path))
+    rng = random.Random(3)
+    log = [(rng.randint(1, 9), rng.randint(1, 5), rng.choice([1.0, 2.5, 4.0]), rng.randint(0, 40)) for _ in range(200)]
+    for rows in (log + log[:30], SMALL[:2], []):
+        df = ratings_df(spark, rows)
+        cuts = splits.locate_cuts(df, (0.4, 0.6, 0.8))
+        path = f"{scratch}/{len(rows)}"
+        splits.write_splits(df, cuts, path)
+        labelled = splits.labelled_splits(df, cuts)
+        assert sorted(splits.read_splits(spark, path).collect()) == sorted(labelled.collect())
+    assert len(plans) == 18 and not any("Sort " in plan for plan in plans)
