@@ -396,3 +396,13 @@ def test_empty_tables(spark, docs, vocabulary):
                    passage_quality.classify_quality(none, labels), language.identify_languages(none),
                    vector_search.top_inner_products(vectors, F.col("vec_id") % 50 == 0)):
         assert result.count() == 0
+
+
+def test_every_trusted_document_is_counted(spark, monkeypatch):
+    counted, ratios = [], quality_rules.log_ratios
+    monkeypatch.setattr(quality_rules, "log_ratios", lambda counts, targets: counted.append(
+        counts.agg(F.sum("target")).first()[0]) or ratios(counts, targets))
+    docs = spark.range(24_000).select(F.col("id").alias("doc_id"), F.lit("two words").alias("text"))
+    quality_rules.keep_trusted_like(docs, docs.select("doc_id"))
+    # Two words and two pairs, the last of them of a single word.
+    assert counted == [24_000 * 4]
