@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelscope.functions.metrics import regression_metrics
 from reelscope.operators import factorization as fz
 from reelscope.operators import splits
+from reelscope.plans import study
 from tests.conftest import ratings_df
 
 
@@ -99,6 +100,27 @@ def test_shuffle_files_do_not_pile_up_over_iterations(spark):
     df.unpersist()
 
 
+def test_shuffle_files_of_a_kept_model_are_gone_after_the_next_fit(spark, scratch):
+    df = planted_ratings(spark)
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def fit(name):
+        model = study.kept_model(df, study.ModelConfig(name, 4, max_iter=2), f"{scratch}/{name}")
+        assert model.users.count() == 60
+        time.sleep(3)  # Files are deleted in the background.
+        return {f for f in files.getAllFiles().mkString(" ").split() if "shuffle_" in f}
+
+    before = fit("first")
+    assert not before & fit("second")
+
+
+def test_fits_over_a_large_log_run_in_turn(spark, sf_small, monkeypatch):
+    fits = study.Study(spark, sf_small)
+    assert fits.fits_at_once() == study.FIT_PARALLELISM
+    monkeypatch.setattr(study, "LARGE_LOG", fits.n_valid())
+    assert fits.fits_at_once() == 1
+
+
 def test_fitted_factors_learn_planted_taste(spark):
     df = planted_ratings(spark)
     (cut,) = splits.locate_cuts(df, [0.8])
