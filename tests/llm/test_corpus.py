@@ -163,6 +163,21 @@ def test_line_dedup_finds_lines_with_several_changed_words(spark):
     assert len(gone) >= 0.9 * sum(is_near.values()) > 150
 
 
+def test_line_dedup_finds_near_lines_wherever_they_differ(spark):
+    # Numbered words made up for the test.
+    line = [f"a{k}" for k in range(60)]
+    both_ends = [*line]
+    for at in (1, 5, 54, 58):
+        both_ends[at] = "new"
+    first, last = [f"b{k}" for k in range(30)], [f"c{k}" for k in range(30)]
+    # The last line has its opening from one line and its ending from another, and is near the third only.
+    lines = [line, both_ends, first + [f"d{k}" for k in range(30)], [f"e{k}" for k in range(30)] + last,
+             [*first[:-1], "other", *last], first + last]
+    got = {r.doc_id: r.removed_lines for r in line_dedup.dedup_lines(spark.createDataFrame(
+        [(i, " ".join(words)) for i, words in enumerate(lines)], "doc_id long, text string")).collect()}
+    assert got == {0: 0, 1: 1, 2: 0, 3: 0, 4: 0, 5: 1}
+
+
 def test_near_duplicates_match_brute_force(docs, texts):
     prints = {i: simhash.simhash(t or "") for i, t in texts.items()}
     root = {i: i for i in texts}
