@@ -114,6 +114,17 @@ def test_shuffle_files_of_a_kept_model_are_gone_after_the_next_fit(spark, scratc
     assert not before & fit("second")
 
 
+def test_a_large_fit_leaves_no_shuffle_files(spark, scratch, monkeypatch):
+    df = planted_ratings(spark)
+    monkeypatch.setattr(study, "LARGE_LOG", 1)
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    names = lambda: {f for f in files.getAllFiles().mkString(" ").split() if "shuffle_" in f}
+    before = names()
+    study.kept_model(df, study.ModelConfig("large", 4, max_iter=2), f"{scratch}/large")
+    time.sleep(3)  # Files are deleted in the background.
+    assert not names() - before
+
+
 def test_fits_over_a_large_log_run_in_turn(spark, sf_small, monkeypatch):
     fits = study.Study(spark, sf_small)
     assert fits.fits_at_once() == study.FIT_PARALLELISM
