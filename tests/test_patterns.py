@@ -1,12 +1,14 @@
 """Similar accounts, doubled titles, liked paths and audience groups against plain Python versions."""
 
 import os
+import random
 from collections import Counter, defaultdict
 from itertools import combinations, permutations
 
 import pyarrow.parquet as pq
 import pytest
 
+from reelscope.operators import similar_sets
 from reelscope.operators.audiences import audience_groups
 from reelscope.operators.paths import frequent_paths
 from reelscope.operators.titles import duplicate_titles
@@ -50,6 +52,17 @@ def test_similar_accounts_of_made_up_sets(spark):
     assert len(found) == 6
 
 
+def test_sketches_rule_out_unlike_sets_only(spark):
+    draw = random.Random(3)
+    sets = [draw.sample(range(10 ** 6), 60)]
+    # Each shares its first elements with the first set.
+    sets += [sets[0][:n] + draw.sample(range(10 ** 6, 10 ** 7), 60 - n) for n in range(60)]
+    drawn = similar_sets.sketches(spark.createDataFrame(list(enumerate(sets)), "class long, items array<long>")).cache()
+    left = {r["class"] for r in drawn.alias("x").filter("class = 0").join(drawn.alias("y")).filter(
+        similar_sets.may_agree("x", "y", 0.5)).select("y.class").collect()}
+    assert left >= {n + 1 for n in range(60) if n / (120 - n) >= 0.5} and not left & set(range(1, 11))
+
+
 def test_duplicate_movies(spark):
     titles = ["The Long Road (1999)", " the long  road (1999) ", "The Long Road (2000)", "The Lang Road (1999)", "Up (1999)",
               "UP (1999)", "Us (1999)", "aaaaaaaaaa", "aaaaaaaaa", "aaaabaaaaa", "(1999)", " (1999)", "", "Été à la mer", "Ete à la mer",
